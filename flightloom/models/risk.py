@@ -57,8 +57,8 @@ class Risk:
 
     def _features(self, rows: DataFrame) -> DataFrame:
         factors = list(self.factors)
-        hasher = FeatureHasher(inputCols=factors, categoricalCols=factors, outputCol="features", numFeatures=_HASH_SLOTS)
-        return hasher.transform(rows)
+        hasher = FeatureHasher(inputCols=factors, categoricalCols=factors, numFeatures=_HASH_SLOTS)
+        return hasher.setOutputCol("features").transform(rows)
 
 
 LATE_ARRIVAL = Risk("is_late", ("airline_code", "origin_airport", "departure_hour", "day_of_week"), penalty=20)

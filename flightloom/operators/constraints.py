@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightloom.operators.lookups import Lookup, lookup_keys
-from flightloom.operators.profiling import union_all
 from flightloom.schema import Table
 
+# How a quarantine table words the reason for each kind of declared rule.
+_REASONS = {"not_null": "null_required", "max_length": "too_long", "range": "bad_value", "domain": "bad_value"}
+
 
 class ConstraintError(ValueError):
     """Data breaks a declared rule, so it must not be published."""
@@ -21,32 +21,32 @@ class ConstraintError(ValueError):
 
 @dataclass(frozen=True)
 class Rule:
-    """A test of single rows. `broken` is true where it fails, and `evidence` is the offending figure.
+    """A test of single rows, as SQL: `broken` is true where it fails, and `evidence` is the figure at fault.
 
-    As in SQL, a rule passes when its test is null.
+    Like a CHECK constraint, a rule passes when its test is null.
     """
 
     name: str
     column: str
-    broken: Column
-    evidence: Column
+    broken: str
+    evidence: str = "NULL"
 
 
 def not_null(column: str) -> Rule:
-    return Rule("not_null", column, F.col(column).isNull(), F.lit(None))
+    return Rule("not_null", column, f"`{column}` IS NULL")
 
 
 def max_length(column: str, limit: int) -> Rule:
     """At most `limit` Unicode code points, outer spaces included."""
-    return Rule("max_length", column, F.length(column) > limit, F.length(column))
+    return Rule("max_length", column, f"length(`{column}`) > {limit}", f"length(`{column}`)")
 
 
 def in_range(column: str, low: int, high: int, name: str = "range") -> Rule:
-    return Rule(name, column, ~F.col(column).between(low, high), F.col(column))
+    return Rule(name, column, f"`{column}` NOT BETWEEN {low} AND {high}", f"`{column}`")
 
 
 def in_domain(column: str, values: Sequence[int], name: str = "domain") -> Rule:
-    return Rule(name, column, ~F.col(column).isin(*values), F.col(column))
+    return Rule(name, column, f"`{column}` NOT IN ({', '.join(map(str, values))})", f"`{column}`")
 
 
 def declared_rules(table: Table) -> list[Rule]:
@@ -59,29 +59,18 @@ def declared_rules(table: Table) -> list[Rule]:
     ]
 
 
-# How a quarantine table words the reason for each kind of declared rule.
-_REASONS = {"not_null": "null_required", "max_length": "too_long", "range": "bad_value", "domain": "bad_value"}
-
-
 def rejection_reason(table: Table) -> Column:
     """Why a row can't enter `table`, going by the first declared rule that it breaks; null if it can."""
-    reasons = (F.when(rule.broken, _REASONS[rule.name]) for rule in declared_rules(table))
-    return F.coalesce(*reasons, F.lit(None).cast("string"))
+    cases = " ".join(f"WHEN {rule.broken} THEN '{_REASONS[rule.name]}'" for rule in declared_rules(table))
+    return F.expr(f"CASE {cases} END" if cases else "CAST(NULL AS STRING)")
 
 
 def check_rules(rows: DataFrame, rules: Sequence[Rule], identity: Sequence[str]) -> DataFrame:
     """One row per input row and broken rule: `identity`, `column_name`, `rule` and `evidence`."""
-    outcomes = [
-        F.struct(
-            F.lit(rule.column).alias("column_name"),
-            F.lit(rule.name).alias("rule"),
-            rule.evidence.alias("evidence"),
-            rule.broken.alias("_broken"),
-        )
-        for rule in rules
-    ]
-    offenders = rows.where(reduce(or_, (rule.broken for rule in rules)))
-    return offenders.select(*identity, F.inline(F.array(*outcomes))).where("_broken").drop("_broken")
+    offenders = rows.where(" OR ".join(f"({rule.broken})" for rule in rules))
+    outcomes = ", ".join(f"'{rule.column}', '{rule.name}', {rule.evidence}, {rule.broken}" for rule in rules)
+    per_rule = f"stack({len(rules)}, {outcomes}) AS (column_name, rule, evidence, _broken)"
+    return offenders.selectExpr(*identity, per_rule).where("_broken").drop("_broken")
 
 
 def check_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -97,50 +86,53 @@ def check_foreign_keys(rows: DataFrame, lookups: Sequence[Lookup], identity: Seq
 
 
 def count_violations(table: Table, rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per declared constraint: `table_name`, `rule`, `column_name` and its `violations`.
+    """Check all of a table's declared constraints in one scan.
 
-    `parents` holds, by name, the tables that foreign keys point to. Row rules and foreign keys share
-    one scan, and each unique key reads only its own columns.
+    Gives one row per constraint: `table_name`, `rule`, `column_name`, `violations` and `rows_checked`.
+    `parents` holds, by name, the tables that foreign keys point to.
     """
-    rules, linked = declared_rules(table), rows
+    counts = {(rule.name, rule.column): f"count_if({rule.broken})" for rule in declared_rules(table)}
     for field in table.fields:
         if field.references:
             (key,) = field.references.primary_key
-            lookup = Lookup(f"_parent_{field.name}", parents[field.references.name], {field.name: key}, key)
-            linked = lookup_keys(linked, [lookup])
-            orphaned = F.col(field.name).isNotNull() & F.col(lookup.name).isNull()
-            rules.append(Rule("foreign_key", field.name, orphaned, F.col(field.name)))
-
-    def tally(rule: str, column: str, violations: Column) -> Column:
-        return F.struct(
-            F.lit(table.name).alias("table_name"),
-            F.lit(rule).alias("rule"),
-            F.lit(column).alias("column_name"),
-            violations.alias("violations"),
+            found = Lookup(f"_parent_{field.name}", parents[field.references.name], {field.name: key}, key)
+            rows = lookup_keys(rows, [found])
+            counts["foreign_key", field.name] = f"count(`{field.name}`) - count({found.name})"
+
+    buckets = []
+    if not table.unique and [field.type for field in table.pick(*table.primary_key)] == ["bigint"]:
+        # A large table's ids are told apart in bitmaps, which shuffles a bit for each instead of a row.
+        (key,) = table.primary_key
+        buckets = [F.bitmap_bucket_number(key)]
+        counts["unique", key] = f"count(`{key}`) - bitmap_count(bitmap_construct_agg(bitmap_bit_position(`{key}`)))"
+    else:
+        for key in table.unique_keys:
+            columns = ", ".join(f"`{name}`" for name in key)
+            counts["unique", ", ".join(key)] = f"count({columns}) - count(DISTINCT {columns})"
+
+    per_bucket = F.expr(f"array({', '.join(counts.values())}) AS counts")
+    totals = ", ".join(
+        f"'{rule}', '{column}', coalesce(sum(counts[{place}]), 0)" for place, (rule, column) in enumerate(counts)
+    )
+    return (
+        rows.groupBy(buckets)
+        .agg(per_bucket, F.count("*").alias("size"))
+        .selectExpr(
+            f"'{table.name}' AS table_name",
+            f"stack({len(counts)}, {totals}) AS (rule, column_name, violations)",
+            "coalesce(sum(size), 0) AS rows_checked",
         )
+    )
 
-    per_rule = [tally(rule.name, rule.column, F.count_if(rule.broken)) for rule in rules]
-    tallies = [linked.select(F.inline(F.array(*per_rule)))] if rules else []
-    for key in table.unique_keys:
-        surplus = tally("unique", ", ".join(key), F.coalesce(F.sum("surplus"), F.lit(0)))
-        tallies.append(_surplus_rows(rows, key).select(F.inline(F.array(surplus))))
-    return union_all(tallies)
-
-
-def _surplus_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Rows whose `surplus` adds up to the number of rows that repeat an earlier one's key."""
-    if [kind for _, kind in rows.select(*key).dtypes] != ["bigint"]:
-        return check_unique(rows, key).select((F.col("occurrences") - 1).alias("surplus"))
-    # Row numbers are checked as bitmaps, which shuffles one bit for each instead of one row.
-    number = F.col(key[0])
-    different = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(number)))
-    return rows.groupBy(F.bitmap_bucket_number(number)).agg((F.count(number) - different).alias("surplus"))
 
-
-def require_no_violations(tallies: DataFrame) -> None:
-    """Raise if `count_violations` found any. It has one row per constraint, whatever the data's size."""
-    broken = sorted(tallies.where(F.col("violations") > 0).collect())
+def require_no_violations(tallies: DataFrame) -> dict[str, int]:
+    """Raise if `count_violations` found any. Otherwise return how many rows each table has."""
+    checks = tallies.collect()
+    broken = [
+        f"{check.table_name}({check.column_name}) breaks {check.rule} {check.violations} times"
+        for check in checks
+        if check.violations
+    ]
     if broken:
-        raise ConstraintError(
-            "; ".join(f"{r.table_name}({r.column_name}) breaks {r.rule} {r.violations} times" for r in broken)
-        )
+        raise ConstraintError("; ".join(broken))
+    return {check.table_name: check.rows_checked for check in checks}

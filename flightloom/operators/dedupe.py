@@ -22,10 +22,13 @@ def dedupe_keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str
 
 
 def collapse_copies(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
-    """The row with the lowest `position` of each key, and in `copies` how many rows had that key."""
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    groups = rows.groupBy(*keys).agg(F.min_by(values, position).alias("_first"), F.count("*").alias("copies"))
-    return groups.select(*keys, "_first.*", "copies").select(*rows.columns, "copies")
+    """The row with the lowest unique `position` of each key, and in `copies` how many rows had that key.
+
+    Each column is its own aggregate, so Spark drops those that nobody reads. If only numbers remain
+    it needs no sort, which makes this faster than `dedupe_keep_first` for all but wide rows.
+    """
+    firsts = (F.expr(f"min_by(`{name}`, `{position}`) AS `{name}`") for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*firsts, F.count("*").alias("copies"))
 
 
 def duplicate_count(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

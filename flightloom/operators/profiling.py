@@ -19,6 +19,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), parts)
 
 
+def row_count(rows: DataFrame) -> Column:
+    """The number of rows, as a scalar subquery for use in any other query."""
+    return rows.select(F.count("*")).scalar()
+
+
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per named table: `table_name` and `row_count`."""
     return union_all(

@@ -17,9 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightloom.functions.dates import assemble_date, is_real_date
+from flightloom.functions.dates import assemble_date
 from flightloom.operators.cleaning import fill_nulls_where, nan_to_null, normalize_flags
-from flightloom.operators.dedupe import dedupe_keep_first
+from flightloom.operators.dedupe import collapse_copies, dedupe_keep_first
 from flightloom.operators.lookups import Lookup, any_unresolved, keep_valid_references, lookup_keys
 from flightloom.sources.store import Version, scan_tables
 from flightloom.tables import (
@@ -36,6 +36,10 @@ from flightloom.tables import (
 INVALID = "invalid"
 BROKEN = "broken"
 
+# Conditions on a record that has its `flight_date`. Null, like false, means that it fails.
+HAS_CALENDAR_DAY = "flight_date IS NOT NULL AND day_of_week BETWEEN 1 AND 7"
+IS_SOUND = f"{HAS_CALENDAR_DAY} AND cancelled IN (0, 1)"
+
 # Measures where a gap means zero for a flight that operated. An unknown distance stays unknown.
 ZERO_FILLED = ("departure_delay", "arrival_delay", "air_time", "weather_delay", "airline_delay")
 
@@ -92,26 +96,16 @@ def flight_date() -> Column:
     return assemble_date(*map(F.col, DATE_PARTS))
 
 
-def is_datable() -> Column:
-    """Whether a record has a real date and a weekday from 1 to 7."""
-    return is_real_date(*map(F.col, DATE_PARTS)) & F.col("day_of_week").between(1, 7)
-
-
-def is_sound() -> Column:
-    """Whether a record isn't broken. Null, like false, means that it is."""
-    return is_datable() & F.col("cancelled").isin(0, 1)
-
-
 def first_records(flights: DataFrame) -> DataFrame:
-    """The earliest record of each flight, however far apart its copies lie."""
-    return dedupe_keep_first(flights, NATURAL_KEY, ["src_seq"])
+    """The earliest record of each flight and its number of `copies`, however far apart they lie."""
+    return collapse_copies(flights, NATURAL_KEY, "src_seq")
 
 
 def screen(records: DataFrame, lists: CodeLists) -> DataFrame:
     """Add the airline and airport keys, `flight_date`, and the `reason` why a record can't be loaded."""
     lookups = lists.lookups
-    reason = F.when(any_unresolved(lookups), INVALID).when(is_sound(), None).otherwise(BROKEN)
-    return lookup_keys(records, lookups).withColumns({"flight_date": flight_date(), "reason": reason})
+    reason = F.when(any_unresolved(lookups), INVALID).when(F.expr(IS_SOUND), None).otherwise(BROKEN)
+    return lookup_keys(records, lookups).withColumn("flight_date", flight_date()).withColumn("reason", reason)
 
 
 def fill_operated(records: DataFrame) -> DataFrame:
@@ -128,7 +122,7 @@ def accepted_flights(staging: Staging) -> DataFrame:
     """The records that the load keeps, with all their columns as staged, and `flight_date`."""
     # The codes are part of the natural key, so checking them first changes nothing and shuffles less.
     listed = keep_valid_references(staging.flights, staging.code_lists.lookups)
-    return first_records(listed).where(is_sound()).withColumn("flight_date", flight_date())
+    return first_records(listed).drop("copies").withColumn("flight_date", flight_date()).where(IS_SOUND)
 
 
 def loaded_flights(staging: Staging) -> DataFrame:

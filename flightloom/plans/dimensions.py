@@ -11,11 +11,11 @@ from flightloom.operators.constraints import rejection_reason
 from flightloom.operators.dedupe import dedupe_keep_first
 from flightloom.operators.keys import assign_dimension_keys, extend_dimension
 from flightloom.operators.lookups import Lookup
-from flightloom.plans.cleaning import flight_date, is_datable
+from flightloom.plans.cleaning import HAS_CALENDAR_DAY, flight_date
 from flightloom.plans.gates import enforce_constraints, quarantine
 from flightloom.schema import Table
 from flightloom.session import run_together
-from flightloom.sources.store import Draft, TableStore, Version
+from flightloom.sources.store import Draft, TableStore
 from flightloom.tables import (
     AIRLINES,
     AIRPORTS,
@@ -33,15 +33,15 @@ def observed_dates(records: DataFrame) -> DataFrame:
     The weekday is the supplier's, not the calendar's. Where records disagree the commonest wins,
     and of those the lowest.
     """
-    votes = records.groupBy(*DATE_PARTS, "day_of_week").count().where(is_datable())
-    weekday = F.min_by("day_of_week", F.struct(-F.col("count"), "day_of_week"))
-    dates = votes.groupBy(*DATE_PARTS).agg(weekday.alias("day_of_week"))
+    votes = records.groupBy(*DATE_PARTS, "day_of_week").count().withColumn("flight_date", flight_date())
+    weekday = F.min_by("day_of_week", F.struct(-F.col("count"), "day_of_week")).alias("day_of_week")
+    dates = votes.where(HAS_CALENDAR_DAY).groupBy(*DATE_PARTS, "flight_date").agg(weekday)
     return dates.select(
         "year",
         quarter_of(F.col("month")).alias("quarter"),
         "month",
         month_name(F.col("month")).alias("month_name"),
-        iso_week(flight_date()).alias("week"),
+        iso_week(F.col("flight_date")).alias("week"),
         "day",
         "day_of_week",
         day_name(F.col("day_of_week")).alias("day_name"),

@@ -36,7 +36,7 @@ def audit_constraints(
 
 
 def enforce_constraints(
-    draft: Draft, tables: Sequence[Table], partitions: Collection[Partition] | None = None
-) -> None:
-    """Raise `ConstraintError` unless the tables, as written, meet their declarations."""
-    require_no_violations(audit_constraints(draft, tables, partitions))
+    version: Version, tables: Sequence[Table], partitions: Collection[Partition] | None = None
+) -> dict[str, int]:
+    """Raise `ConstraintError` unless the tables, as written, meet their declarations. Returns row counts."""
+    return require_no_violations(audit_constraints(version, tables, partitions))

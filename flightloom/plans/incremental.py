@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from flightloom.operators.constraints import ConstraintError
 from flightloom.operators.dedupe import dedupe_keep_first, join_on_key
+from flightloom.operators.keys import assign_fact_keys
 from flightloom.plans.cleaning import CodeLists, latest_reports, loadable, screen, screen_reports
 from flightloom.plans.dimensions import add_dates
 from flightloom.plans.gates import enforce_constraints, quarantine
 from flightloom.plans.summaries import DAILY_SUMMARY, update_daily_summary
-from flightloom.plans.warehouse import as_facts, number_facts
+from flightloom.plans.warehouse import LAST_FLIGHT_ID, as_facts
 from flightloom.session import cached, run_together
 from flightloom.sources.store import Draft, TableStore, Version, partitions_of
 from flightloom.tables import (
@@ -40,7 +41,7 @@ def append_new_flights(feed: DataFrame, warehouse: TableStore) -> Version:
     first = dedupe_keep_first(_admit_reports(draft, feed), NATURAL_KEY, ["report_id"])
     with _matched_to_facts(draft, first) as reports:
         new = reports.where(F.col("flight_id").isNull())
-        draft.append_table(FACT_FLIGHTS, as_facts(draft, number_facts(draft, new, "report_id")))
+        draft.append_table(FACT_FLIGHTS, as_facts(draft, _number_facts(draft, new, "report_id")))
         return _publish_changes(draft, new)
 
 
@@ -53,8 +54,7 @@ def merge_flight_corrections(feed: DataFrame, warehouse: TableStore) -> Version:
     with _matched_to_facts(draft, latest_reports(_admit_reports(draft, feed))) as reports:
         changes = reports.where(F.col("_stored.report_id").isNull() | (_report_version() > F.col("_stored")))
         updates = changes.where(F.col("flight_id").isNotNull())
-        inserts = number_facts(draft, changes.where(F.col("flight_id").isNull()), "report_id")
-        draft.replace_rows(FACT_FLIGHTS, outgoing=updates, incoming=as_facts(draft, updates.unionByName(inserts)))
+        draft.replace_rows(FACT_FLIGHTS, outgoing=updates, incoming=_facts_from(draft, changes))
         return _publish_changes(draft, changes)
 
 
@@ -73,12 +73,11 @@ def reload_month(feed: DataFrame, warehouse: TableStore, year: int, month: int,
     """
     draft = warehouse.draft()
     delivery = feed.where((F.col("year") == year) & (F.col("month") == month))
-    with cached(latest_reports(_admit_reports(draft, delivery))) as reports:
+    with _matched_to_facts(draft, latest_reports(_admit_reports(draft, delivery))) as reports:
         if not allow_empty and reports.isEmpty():
             raise ConstraintError(f"The delivery has no usable report for {year}-{month:02d}")
         removed = draft.scan_table(FACT_FLIGHTS, [(year, month)])
-        facts = as_facts(draft, number_facts(draft, reports, "report_id"))
-        draft.replace_partitions(FACT_FLIGHTS, facts, [(year, month)])
+        draft.replace_partitions(FACT_FLIGHTS, _facts_from(draft, reports), [(year, month)])
         return _publish_changes(draft, reports.unionByName(removed, allowMissingColumns=True))
 
 
@@ -92,7 +91,7 @@ def readmit_excluded_flights(warehouse: TableStore) -> Version:
     draft.replace_table(EXCLUDED_FLIGHTS, screened.where(F.col("reason").isNotNull()))
     with cached(loadable(screened)) as admitted:
         with cached(join_on_key(admitted, _facts_for(draft, admitted), FACT_KEY, "left_anti")) as new:
-            draft.append_table(FACT_FLIGHTS, as_facts(draft, number_facts(draft, new, "src_seq")))
+            draft.append_table(FACT_FLIGHTS, as_facts(draft, _number_facts(draft, new, "src_seq")))
             return _publish_changes(draft, new)
 
 
@@ -123,6 +122,19 @@ def _matched_to_facts(draft: Draft, reports: DataFrame) -> Iterator[DataFrame]:
             yield matched
 
 
+def _facts_from(draft: Draft, matched: DataFrame) -> DataFrame:
+    """The facts for matched reports. A known flight keeps its id, and new ones take the next ids."""
+    is_new = F.col("flight_id").isNull()
+    return as_facts(draft, matched.where(~is_new).unionByName(_number_facts(draft, matched.where(is_new), "report_id")))
+
+
+def _number_facts(draft: Draft, flights: DataFrame, position: str) -> DataFrame:
+    """Give cached flights the next ids in `position` order. An id is never given out twice."""
+    last = draft.marks.get(LAST_FLIGHT_ID, 0)
+    draft.marks[LAST_FLIGHT_ID] = last + flights.count()
+    return assign_fact_keys(flights, position, "flight_id", after=last)
+
+
 def _report_version() -> Column:
     return F.struct("reported_at", "report_id")
 

@@ -99,7 +99,7 @@ def build_fact_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit of a full refresh: rows read, rows removed by cause, and rows per written table."""
     version = warehouse.refresh_warehouse(spark, data_dir, scratch_location(spark, "warehouse"))
-    return version.scan_table(warehouse.LOAD_AUDIT)
+    return warehouse.refresh_counts(version)
 
 
 def export_extract(spark: SparkSession, data_dir: str) -> DataFrame:

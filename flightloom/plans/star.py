@@ -55,13 +55,15 @@ class Star:
     """Facts and dimensions. Reports treat the keys as opaque, so they run on a stored or a virtual star."""
 
     facts: DataFrame
-    dates: DataFrame
+    # Most reports never look at the date dimension, so it is only planned when one does.
+    dates: Callable[[], DataFrame]
     lists: CodeLists
 
     @classmethod
     def stored(cls, version: Version) -> Star:
         """One published version of the warehouse."""
-        return cls(version.scan_table(FACT_FLIGHTS), version.scan_table(DIM_DATE), CodeLists.of_warehouse(version))
+        facts = version.scan_table(FACT_FLIGHTS)
+        return cls(facts, lambda: version.scan_table(DIM_DATE), CodeLists.of_warehouse(version))
 
     @classmethod
     def virtual(cls, staging: Staging) -> Star:
@@ -77,7 +79,9 @@ class Star:
             "flight_date",
             *MONTH,
         )
-        return cls(facts, observed_dates(staging.flights).withColumn("date_id", flight_date()), staging.code_lists)
+        return cls(
+            facts, lambda: observed_dates(staging.flights).withColumn("date_id", flight_date()), staging.code_lists
+        )
 
     @classmethod
     def read(cls, spark: SparkSession, location: str) -> Star:
@@ -114,12 +118,12 @@ class Star:
         return self.with_facts(self.facts.join(chosen, key, "left_semi"))
 
     def _members(self, key: str, attributes: Iterable[str]) -> DataFrame:
-        dimension, own_key = {
-            "date_id": (self.dates, "date_id"),
-            "airline_id": (self.lists.airlines, "airline_id"),
-            "airport_dep_id": (self.lists.airports, "airport_id"),
-            "airport_arr_id": (self.lists.airports, "airport_id"),
-        }[key]
+        if key == "date_id":
+            dimension, own_key = self.dates(), key
+        elif key == "airline_id":
+            dimension, own_key = self.lists.airlines, key
+        else:
+            dimension, own_key = self.lists.airports, "airport_id"
         columns = (F.col(_DIMENSION_ATTRIBUTES[key][name]).alias(name) for name in attributes)
         return dimension.select(F.col(own_key).alias(key), *columns)
 

@@ -20,13 +20,13 @@ from flightloom.plans.dimensions import airline_dimension, airport_dimension, da
 from flightloom.plans.gates import enforce_constraints
 from flightloom.plans.star import Star
 from flightloom.plans.summaries import DAILY_SUMMARY, daily_summary
-from flightloom.schema import Field, Table
 from flightloom.session import cached, run_together
 from flightloom.sources.store import Draft, TableStore, Version
 from flightloom.tables import (
     DIM_AIRLINES,
     DIM_AIRPORTS,
     DIM_DATE,
+    DIMENSIONS,
     EXCLUDED_FLIGHTS,
     FACT_FLIGHTS,
     FACT_SOURCE,
@@ -36,55 +36,62 @@ from flightloom.tables import (
 
 log = logging.getLogger(__name__)
 
-# The mark that holds the highest flight_id given out so far.
+# Marks: the highest flight_id given out so far, and how many staged records the last refresh read.
 LAST_FLIGHT_ID = "last_flight_id"
+ROWS_READ = "rows_read"
 
-LOAD_AUDIT = Table("load_audit", (Field("figure", "string"), Field("row_count", "bigint")))
-
-MISSING_VALUES = Table(
-    "missing_values",
-    (
-        Field("column_name", "string"),
-        Field("missing_count", "bigint"),
-        Field("missing_percent", "double"),
-        Field("total_rows", "bigint"),
-    ),
-)
+_EXCLUSIONS = {"invalid_removed": INVALID, "broken_removed": BROKEN}
 
 
 def refresh_warehouse(spark: SparkSession, staging_location: str, warehouse_location: str) -> Version:
     """Report the missing values in staging, then rebuild the warehouse from it."""
     staging = Staging.read(spark, staging_location)
-    warehouse = TableStore(spark, warehouse_location)
-    report = warehouse.replace_table(MISSING_VALUES, missing_columns_report(staging.flights, FLIGHT_RECORD.columns))
-    for column in report.collect():
+    for column in missing_columns_report(staging.flights, FLIGHT_RECORD.columns).collect():
         log.info("%s lacks %d values (%.2f%%)", column.column_name, column.missing_count, column.missing_percent)
-    return build_star(staging, warehouse)
+    return build_star(staging, TableStore(spark, warehouse_location))
 
 
 def build_star(staging: Staging, warehouse: TableStore) -> Version:
     """Replace the three dimensions and the facts, with keys starting again at 1.
 
-    Records that aren't loaded go to `excluded_flights`, and the counts to `load_audit`.
+    Invalid and broken records are quarantined in `excluded_flights`.
     """
     draft = warehouse.draft()
-    run_together(
-        draft.spark,
-        lambda: draft.replace_table(DIM_DATE, date_dimension(staging.flights)),
-        lambda: draft.replace_table(DIM_AIRLINES, airline_dimension(staging.airlines)),
-        lambda: draft.replace_table(DIM_AIRPORTS, airport_dimension(staging.airports)),
-    )
-    distinct_flights = _load_facts(draft, staging.flights)
-    run_together(
-        draft.spark,
-        lambda: enforce_constraints(draft, STAR_TABLES),
-        lambda: _audit_counts(draft, staging.flights, distinct_flights),
-    )
+    with cached(first_records(staging.flights.select("src_seq", *FACT_SOURCE))) as first:
+        rows_read, distinct_flights, *_ = run_together(
+            draft.spark,
+            staging.flights.count,
+            first.count,
+            lambda: draft.replace_table(DIM_DATE, date_dimension(staging.flights)),
+            lambda: draft.replace_table(DIM_AIRLINES, airline_dimension(staging.airlines)),
+            lambda: draft.replace_table(DIM_AIRPORTS, airport_dimension(staging.airports)),
+        )
+        screened = screen(first, CodeLists.of_warehouse(draft))
+        dimension_rows, facts, excluded = run_together(
+            draft.spark,
+            lambda: enforce_constraints(draft, DIMENSIONS),
+            lambda: _write_facts(draft, screened),
+            lambda: _write_excluded(draft, screened),
+        )
+    removed = {"duplicates_removed": rows_read - distinct_flights, **excluded}
+    log.info("Read %d records, removed %s, wrote %d facts and %s", rows_read, removed, facts, dimension_rows)
+    if facts + sum(removed.values()) != rows_read:
+        raise ConstraintError(f"{facts} facts and {removed} don't add up to the {rows_read} records read")
+
+    draft.marks.update({LAST_FLIGHT_ID: facts, ROWS_READ: rows_read, **removed})
     if draft.has(DAILY_SUMMARY):
         draft.replace_table(DAILY_SUMMARY, daily_summary(Star.stored(draft)))
     return draft.publish()
 
 
+def refresh_counts(version: Version) -> DataFrame:
+    """`figure` and `row_count` for what the last refresh read and removed, and for each star table."""
+    recorded = {figure: version.marks[figure] for figure in (ROWS_READ, "duplicates_removed", *_EXCLUSIONS)}
+    written = table_counts({table.name: version.scan_table(table) for table in STAR_TABLES})
+    figures = F.map_from_arrays(F.lit(list(recorded)), F.lit(list(recorded.values())))
+    return version.spark.tvf.explode(figures).union(written).toDF("figure", "row_count")
+
+
 def scratch_warehouse(spark: SparkSession, staging_location: str) -> TableStore:
     """A new warehouse in the shared folder, holding the star built from the staged tables."""
     warehouse = TableStore.scratch(spark, "warehouse")
@@ -120,45 +127,14 @@ def as_facts(version: Version, flights: DataFrame) -> DataFrame:
     return lookup_keys(flights.withColumns(absent), [date_lookup(version.scan_table(DIM_DATE))])
 
 
-def number_facts(draft: Draft, flights: DataFrame, position: str) -> DataFrame:
-    """Give cached flights the next ids in `position` order. An id is never given out twice."""
-    last = draft.marks[LAST_FLIGHT_ID]
-    draft.marks[LAST_FLIGHT_ID] = last + flights.count()
-    return assign_fact_keys(flights, position, "flight_id", after=last)
+def _write_facts(draft: Draft, screened: DataFrame) -> int:
+    """Write and check the facts, and return how many the written table holds."""
+    draft.replace_table(FACT_FLIGHTS, as_facts(draft, assign_fact_keys(loadable(screened), "src_seq", "flight_id")))
+    return enforce_constraints(draft, [FACT_FLIGHTS])[FACT_FLIGHTS.name]
 
 
-def _load_facts(draft: Draft, flights: DataFrame) -> int:
-    """Write the facts and the excluded flights. Returns the number of records left by deduplication."""
-    draft.marks[LAST_FLIGHT_ID] = 0
-    first = first_records(flights.select("src_seq", *FACT_SOURCE))
-    with cached(screen(first, CodeLists.of_warehouse(draft))) as screened:
-        facts = as_facts(draft, number_facts(draft, loadable(screened), "src_seq"))
-        excluded = screened.where(F.col("reason").isNotNull()).hint("rebalance")
-        *_, distinct_flights = run_together(
-            draft.spark,
-            lambda: draft.replace_table(FACT_FLIGHTS, facts),
-            lambda: draft.replace_table(EXCLUDED_FLIGHTS, excluded),
-            screened.count,
-        )
-    return distinct_flights
-
-
-def _audit_counts(draft: Draft, flights: DataFrame, distinct_flights: int) -> None:
-    """Store the row counts, and raise unless the written tables account for every record read."""
-    excluded = draft.scan_table(EXCLUDED_FLIGHTS)
-    counted = {
-        "rows_read": flights,
-        "duplicates_removed": flights,
-        "invalid_removed": excluded.where(F.col("reason") == INVALID),
-        "broken_removed": excluded.where(F.col("reason") == BROKEN),
-        **{table.name: draft.scan_table(table) for table in STAR_TABLES},
-    }
-    kept = F.when(F.col("table_name") == "duplicates_removed", distinct_flights).otherwise(0)
-    audit = table_counts(counted).withColumn("row_count", F.col("row_count") - kept)
-    draft.replace_table(LOAD_AUDIT, audit.withColumnRenamed("table_name", "figure").hint("rebalance"))
-
-    figures = dict(draft.scan_table(LOAD_AUDIT).collect())
-    log.info("Warehouse counts: %s", figures)
-    outcomes = ("duplicates_removed", "invalid_removed", "broken_removed", FACT_FLIGHTS.name)
-    if figures["rows_read"] != sum(figures[outcome] for outcome in outcomes):
-        raise ConstraintError(f"The written rows don't add up to the rows read: {figures}")
+def _write_excluded(draft: Draft, screened: DataFrame) -> dict[str, int]:
+    """Write the excluded flights, and return how many the written table holds for each reason."""
+    draft.replace_table(EXCLUDED_FLIGHTS, screened.where(F.col("reason").isNotNull()).hint("rebalance"))
+    counts = (F.count_if(F.col("reason") == reason).alias(figure) for figure, reason in _EXCLUSIONS.items())
+    return draft.scan_table(EXCLUDED_FLIGHTS).select(*counts).first().asDict()

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightloom.operators.dedupe import dedupe_keep_first
 from flightloom.operators.lookups import invalid_references
-from flightloom.plans.cleaning import Staging, first_records, flight_date
+from flightloom.plans.cleaning import Staging, flight_date
 from flightloom.schema import Field, Table
 from flightloom.session import materialize, scratch_location
 from flightloom.sources.store import TableStore, scan_tables
-from flightloom.tables import AIRPORTS, CODES, FLIGHTS
+from flightloom.tables import AIRPORTS, CODES, FLIGHTS, NATURAL_KEY
 
 # Per role: the code column, and the key that its lookup gives.
 _ROLES = {
@@ -31,7 +32,7 @@ def invalid_flights(staging: Staging) -> DataFrame:
     # Copies share their codes, so it is enough to deduplicate the few records that fail.
     invalid = invalid_references(staging.flights, staging.code_lists.lookups)
     flags = (F.col(key).isNull().alias(f"bad_{role}") for role, (_, key) in _ROLES.items())
-    return first_records(invalid.select(*FLIGHTS.columns, *flags))
+    return dedupe_keep_first(invalid.select(*FLIGHTS.columns, *flags), NATURAL_KEY, ["src_seq"])
 
 
 def invalid_code_flights(spark: SparkSession, location: str, quarantine_location: str | None = None) -> DataFrame:

@@ -27,14 +27,14 @@ def check_delay_arithmetic(spark: SparkSession, location: str, tolerance_minutes
     def sum_gap(total: str, *parts: str) -> Column:
         return F.abs(F.col(total) - sum(map(F.col, parts)))
 
-    gaps = [
-        ("departure", "departure_delay", delay_gap("departure")),
-        ("arrival", "arrival_delay", delay_gap("arrival")),
-        ("elapsed", "elapsed_time", sum_gap("elapsed_time", "taxi_out", "air_time", "taxi_in")),
-        ("causes", "arrival_delay", sum_gap("arrival_delay", *DELAY_CAUSES)),
-    ]
-    rules = [Rule(name, column, gap > tolerance_minutes, gap) for name, column, gap in gaps]
-    violations = check_rules(scan_table(spark, location, FLIGHTS), rules, ["src_seq"])
+    gaps = {
+        "departure": delay_gap("departure"),
+        "arrival": delay_gap("arrival"),
+        "elapsed": sum_gap("elapsed_time", "taxi_out", "air_time", "taxi_in"),
+        "causes": sum_gap("arrival_delay", *DELAY_CAUSES),
+    }
+    rules = [Rule(gap, column=gap, broken=f"{gap} > {tolerance_minutes}", evidence=gap) for gap in gaps]
+    violations = check_rules(scan_table(spark, location, FLIGHTS).withColumns(gaps), rules, ["src_seq"])
     return violations.select("src_seq", "rule", F.col("evidence").alias("gap_minutes"))
 
 

@@ -5,19 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightloom.operators.dedupe import collapse_copies
 from flightloom.plans.cleaning import BROKEN, INVALID, Staging, fill_operated, first_records, screen
 from flightloom.plans.olap import airport_totals
 from flightloom.plans.star import Star
-from flightloom.tables import MONTH, NATURAL_KEY
+from flightloom.tables import MONTH
 
 _AVERAGED = ("departure_delay", "arrival_delay", "air_time")
 
 
 def load_outcomes(staging: Staging, by: tuple[str, ...] = ()) -> DataFrame:
     """Records read and what a load makes of them, in all or by columns of the natural key."""
-    needed = staging.flights.select("src_seq", *NATURAL_KEY, "day_of_week", "cancelled")
-    flights = screen(collapse_copies(needed, NATURAL_KEY, "src_seq"), staging.code_lists)
+    flights = screen(first_records(staging.flights), staging.code_lists)
     rows_read = F.coalesce(F.sum("copies"), F.lit(0))
     outcomes = flights.groupBy(*by).agg(
         rows_read.alias("rows_read"),

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightloom.operators.dedupe import collapse_copies, duplicate_count, duplicate_groups
+from flightloom.operators.dedupe import duplicate_count, duplicate_groups
 from flightloom.operators.profiling import cardinality_profile, missing_columns_report, null_profile, table_counts
-from flightloom.plans.cleaning import Staging
+from flightloom.plans.cleaning import Staging, first_records
 from flightloom.sources.store import scan_table
 from flightloom.tables import FLIGHT_RECORD, FLIGHTS, NATURAL_KEY
 
@@ -37,7 +37,10 @@ def approx_column_cardinality(spark: SparkSession, location: str) -> DataFrame:
 
 def dedupe_flights(spark: SparkSession, location: str) -> DataFrame:
     """The first record of each flight, unchanged, with the number of `copies` that were staged."""
-    return collapse_copies(scan_table(spark, location, FLIGHTS), NATURAL_KEY, "src_seq")
+    # All the columns are wanted, and they move faster as one value than as two dozen.
+    details = F.struct(*(name for name in FLIGHT_RECORD.columns if name not in NATURAL_KEY)).alias("details")
+    first = first_records(scan_table(spark, location, FLIGHTS).select("src_seq", *NATURAL_KEY, details))
+    return first.select("*", "details.*").select(*FLIGHTS.columns, "copies")
 
 
 def count_duplicate_flights(spark: SparkSession, location: str) -> DataFrame:

@@ -27,20 +27,19 @@ def check_staging_rules(spark: SparkSession, location: str) -> DataFrame:
 
 def check_star_rules(spark: SparkSession, location: str) -> DataFrame:
     """Every range, calendar or value rule of the star that a staged record would break."""
-    month, day, weekday = (
-        in_range(field.name, *field.bounds, name=f"{label}_range")
-        for label, field in zip(("month", "day", "weekday"), DIM_DATE.pick("month", "day", "day_of_week"))
-    )
-    no_such_day = ~month.broken & ~day.broken & ~is_real_date(*map(F.col, DATE_PARTS))
-    (flag,) = FACT_FLIGHTS.pick("cancelled")
+    month, day, weekday = DIM_DATE.pick("month", "day", "day_of_week")
+    (cancelled,) = FACT_FLIGHTS.pick("cancelled")
+    month_range = in_range(month.name, *month.bounds, name="month_range")
+    day_range = in_range(day.name, *day.bounds, name="day_range")
     rules = [
-        month,
-        day,
-        weekday,
-        Rule("impossible_date", "day", no_such_day, F.col("day")),
-        in_domain(flag.name, flag.domain, name="cancelled_domain"),
+        month_range,
+        day_range,
+        in_range(weekday.name, *weekday.bounds, name="weekday_range"),
+        Rule("impossible_date", day.name, f"NOT (is_real OR {month_range.broken} OR {day_range.broken})", day.name),
+        in_domain(cancelled.name, cancelled.domain, name="cancelled_domain"),
     ]
-    violations = check_rules(scan_table(spark, location, FLIGHTS), rules, ["src_seq"])
+    flights = scan_table(spark, location, FLIGHTS).withColumn("is_real", is_real_date(*map(F.col, DATE_PARTS)))
+    violations = check_rules(flights, rules, ["src_seq"])
     return violations.select("src_seq", "rule", F.col("evidence").alias("bad_value"))
 
 
@@ -53,7 +52,9 @@ def check_unique_keys(spark: SparkSession, location: str) -> DataFrame:
         "report_id": (feed, ["report_id"]),
     }
     return union_all(
-        check_unique(rows, key).select(F.lit(rule).alias("rule"), F.concat_ws("-", *key).alias("key_text"), "occurrences")
+        check_unique(rows, key).select(
+            F.lit(rule).alias("rule"), F.concat_ws("-", *key).alias("key_text"), "occurrences"
+        )
         for rule, (rows, key) in keyed.items()
     )
 

@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightloom.functions.numbers import correlation
-from flightloom.plans.cleaning import Staging
+from flightloom.operators.profiling import row_count
 from flightloom.plans.olap import aggregate_many, aggregate_measures, airport_totals
 from flightloom.plans.star import Star
+from flightloom.plans.warehouse import ROWS_READ
+from flightloom.sources.store import TableStore, scan_table
+from flightloom.tables import FLIGHTS
 
 _AIRLINE = ["airline_code", "airline_name"]
 _MONTH = ["year", "month", "month_name"]
@@ -20,16 +23,20 @@ _MONTH = ["year", "month", "month_name"]
 
 def kpi_summary(spark: SparkSession, location: str) -> DataFrame:
     """One row: raw and loaded flights, average departure delay, cancellation rate, airlines, airports."""
-    staging = Staging.read(spark, location)
-    raw_flights, airlines, airports = (
-        rows.select(F.count("*")).scalar() for rows in (staging.flights, staging.airlines, staging.airports)
-    )
-    loaded = Star.virtual(staging).facts.agg(
+    star = Star.read(spark, location)
+    recorded = TableStore(spark, location).latest().marks.get(ROWS_READ)
+    raw_flights = row_count(scan_table(spark, location, FLIGHTS)) if recorded is None else F.lit(recorded)
+    loaded = star.facts.agg(
         F.count("*").alias("loaded_flights"),
         F.avg("departure_delay").alias("avg_departure_delay"),
         F.avg("cancelled").alias("cancellation_rate"),
     )
-    return loaded.select(raw_flights.alias("raw_flights"), "*", airlines.alias("airlines"), airports.alias("airports"))
+    return loaded.select(
+        raw_flights.cast("bigint").alias("raw_flights"),
+        "*",
+        row_count(star.lists.airlines).alias("airlines"),
+        row_count(star.lists.airports).alias("airports"),
+    )
 
 
 def top_airlines_by_flights(spark: SparkSession, location: str, top: int = 10) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightloom.operators.profiling import union_all
+from flightloom.operators.profiling import row_count, union_all
 from flightloom.plans.olap import add_up, aggregate_many
 from flightloom.plans.star import Star
 from flightloom.plans.warehouse import stored_star
@@ -49,7 +49,7 @@ def refresh_overview(star: Star, store: TableStore) -> DataFrame:
             F.coalesce("flights", F.lit(0)).alias("flights"),
             "avg_departure_delay",
             "cancellation_rate",
-            star.lists.airlines.select(F.count("*")).scalar().alias("airlines"),
+            row_count(star.lists.airlines).alias("airlines"),
         )
         charts = {
             "kpi": cards.unpivot([], cards.columns, "label", "value"),
@@ -58,8 +58,8 @@ def refresh_overview(star: Star, store: TableStore) -> DataFrame:
             "month_flights": months.select("year_month", "flights"),
             "airport_flights": airports.dropna(subset=views["airport"]).select("origin_code", "flights"),
         }
-        points = union_all(rows.toDF("label", "value").withColumn("chart", F.lit(name)) for name, rows in charts.items())
-        return store.replace_table(OVERVIEW, points.hint("rebalance"))
+        points = (rows.toDF("label", "value").withColumn("chart", F.lit(name)) for name, rows in charts.items())
+        return store.replace_table(OVERVIEW, union_all(points).hint("rebalance"))
 
 
 def refresh_delays(star: Star, store: TableStore) -> DataFrame:

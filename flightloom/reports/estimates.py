@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightloom.operators.profiling import distinct_sketch
+from flightloom.operators.profiling import distinct_sketch, row_count
 from flightloom.plans.cleaning import Staging, loaded_flights
 from flightloom.plans.star import Star
 from flightloom.sources.store import scan_table
@@ -57,5 +57,5 @@ def approx_busiest_routes(spark: SparkSession, location: str, min_share: float =
     """
     flights = scan_table(spark, location, FLIGHTS)
     routes = flights.groupBy("origin_airport", "destination_airport").agg(F.count("*").alias("rows_estimate"))
-    routes = routes.withColumn("total_rows", flights.select(F.count("*")).scalar())
+    routes = routes.withColumn("total_rows", row_count(flights))
     return routes.where(F.col("rows_estimate") >= min_share * F.col("total_rows"))

@@ -22,6 +22,8 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM doesn't compile longer methods, so wide stages are better off split by operator.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A refresh has more stages than the default cache of generated classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

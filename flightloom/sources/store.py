@@ -14,9 +14,12 @@ location at a time; a second one fails when it publishes.
 from __future__ import annotations
 
 import json
+import re
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Collection, Sequence
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,10 +87,6 @@ class Draft(Version):
     # Lets several threads replace different partitions of one table.
     _listing_lock = threading.Lock()
 
-    def create_table(self, table: Table) -> None:
-        """Start a table afresh, typed and empty."""
-        self.folders[table.name] = []
-
     def ensure_table(self, table: Table) -> None:
         """Create a table unless it exists."""
         self.folders.setdefault(table.name, [])
@@ -168,6 +167,38 @@ class TableStore:
         draft.replace_table(table, rows)
         return draft.publish().scan_table(table)
 
+    def create_tables(self, tables: Sequence[Table]) -> Version:
+        """Publish the tables afresh, typed and empty."""
+        draft = self.draft()
+        draft.folders.update({table.name: [] for table in tables})
+        return draft.publish()
+
+    def compact(self, table: Table, max_folders: int = 8) -> Version:
+        """Rewrite the partitions that appends, such as a stream's, have spread over many folders."""
+        draft = self.draft()
+        spread = Counter(tuple(re.findall("=([^/]*)", folder)[1:]) for folder in draft.folders[table.name])
+        crowded = [partition for partition, folders in spread.items() if folders > max_folders]
+        if crowded:
+            draft.replace_partitions(table, draft.scan_table(table, crowded), crowded)
+        return draft.publish()
+
+    def unused_folders(self, keep_versions: int = 2) -> list[str]:
+        """The paths that none of the last versions reads: old data, and what stopped jobs left behind.
+
+        Removing them is left to the operator, at a time when no job is writing here.
+        """
+        kept = [self.version(number) for number in self.version_numbers()[-keep_versions:]]
+        used = {folder for version in kept for folders in version.folders.values() for folder in folders}
+        above_used = {str(parent) for folder in used for parent in PurePosixPath(folder).parents}
+        unused, pending = [], self.root.glob("*/write=*")
+        while pending:
+            folder = pending.pop()
+            if folder in above_used:
+                pending += self.root.glob(f"{folder}/*=*")
+            elif folder not in used:
+                unused.append(self.root.path(folder))
+        return sorted(unused)
+
 
 def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"

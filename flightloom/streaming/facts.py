@@ -32,7 +32,9 @@ def start_fact_load(
     flights: DataFrame, lists: CodeLists, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the facts equal to a batch load of all the records so far, whatever order they arrive in."""
-    return publish_batches(flights, store, "fact_load", partial(_load_batch, lists), interval)
+    # Spark can't prune columns inside a batch, so they are chosen before it.
+    needed = flights.select("src_seq", *FACT_SOURCE)
+    return publish_batches(needed, store, "fact_load", partial(_load_batch, lists), interval)
 
 
 def streamed_facts(version: Version) -> DataFrame:

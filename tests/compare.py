@@ -6,9 +6,12 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from flightloom.specs import with_definitions
+
 TABLES = "flights airlines airports flight_lines airline_lines airport_lines flight_feed airport_updates".split()
 
 
@@ -20,6 +23,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def definition(name: str, data_dir: str) -> pd.DataFrame:
+    """An input table, or one of the shared SQL definitions."""
+    return run_sql(with_definitions(f"SELECT * FROM {name}"), data_dir).to_pandas()
+
+
 def assert_same_result(result: DataFrame, expected: pa.Table) -> None:
     """The same columns, types and rows. Row order is free, and floats may differ by rounding."""
     actual = result.toArrow()
