@@ -1,4 +1,4 @@
-"""The reports that can be run by name."""
+"""The reports and stored tables that can be asked for by name."""
 
 from __future__ import annotations
 
@@ -11,6 +11,19 @@ from flightloom.models import air_time, anomalies, arrival_delay, clustering, fo
 from flightloom.network import connections, rotations, routes
 from flightloom.quality import codes, consistency, load_impact, profiles, rules
 from flightloom.reports import charts, cube_views, dashboards, estimates, operations
+from flightloom.streaming.facts import STREAMED_FLIGHTS
+from flightloom.streaming.monitors import COUNTED_REPORTS
+from flightloom.streaming.reports import CURRENT_FLIGHTS
+from flightloom.tables import FACT_FLIGHTS, REJECTED_AIRPORT_UPDATES, REJECTED_LINES, REJECTED_REPORTS, TRACED_FLIGHTS
+
+# The tables that grow by appends, and so need compacting now and then.
+GROWING_TABLES = {
+    table.name: table
+    for table in (
+        *(TRACED_FLIGHTS, FACT_FLIGHTS, STREAMED_FLIGHTS, CURRENT_FLIGHTS, COUNTED_REPORTS),
+        *(REJECTED_LINES, REJECTED_REPORTS, REJECTED_AIRPORT_UPDATES),
+    )
+}
 
 _MODULES = (
     *(profiles, codes, rules, consistency, load_impact),

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from flightloom.catalog import REPORTS
+from flightloom.catalog import GROWING_TABLES, REPORTS
 from flightloom.plans import database, dimensions, end_to_end, exports, incremental, summaries
 from flightloom.plans.cleaning import CodeLists, Staging
 from flightloom.plans.gates import enforce_constraints
@@ -29,6 +29,7 @@ from flightloom.streaming.staging import start_flight_staging
 from flightloom.tables import AIRLINES, AIRPORTS, FLIGHT_FEED, FLIGHTS, STAR_TABLES
 
 _COMMANDS: dict[str, Callable[..., None]] = {}
+_CHOICES = {"name": sorted(REPORTS), "table": sorted(GROWING_TABLES)}
 
 
 def command(function: Callable[..., None]) -> Callable[..., None]:
@@ -188,6 +189,12 @@ def stream_reports(spark: SparkSession, landing: str, staging: str, target: str,
         continue
 
 
+@command
+def compact(spark: SparkSession, location: str, table: str, max_folders: int = 8) -> None:
+    """Merge the many small folders that appends leave in a table. No other job may be writing there."""
+    TableStore(spark, location).compact(GROWING_TABLES[table], max_folders)
+
+
 @command
 def list_unused(spark: SparkSession, location: str, keep_versions: int = 2) -> None:
     """Print the data folders that the last versions no longer read, for a retention job to remove."""
@@ -205,7 +212,7 @@ def build_parser() -> argparse.ArgumentParser:
                 type=parameter.annotation,
                 required=parameter.default is parameter.empty,
                 default=parameter.default,
-                choices=sorted(REPORTS) if (function, parameter.name) == (report, "name") else None,
+                choices=_CHOICES.get(parameter.name),
             )
     return parser
 

@@ -41,6 +41,11 @@ def month_label(year: Column, month: Column) -> Column:
     return F.concat(F.lpad(year.cast("string"), 4, "0"), F.lit("-"), F.lpad(month.cast("string"), 2, "0"))
 
 
+def month_number(date: Column) -> Column:
+    """A date's month as the number yyyymm."""
+    return F.year(date) * 100 + F.month(date)
+
+
 def day_name(day_of_week: Column) -> Column:
     return _nth(DAY_NAMES, day_of_week)
 

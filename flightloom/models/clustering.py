@@ -14,7 +14,8 @@ from flightloom.session import checkpoint
 
 _TRAITS = ("ln(departures)", "avg_departure_delay", "cancellation_rate")
 
-# A start can leave a cluster empty; then the next seed is tried.
+# Other seeds are tried if a start leaves a cluster empty, or more than this share of the variance within clusters.
+_GOOD_ENOUGH = 0.5
 _MAX_STARTS = 10
 
 
@@ -38,11 +39,16 @@ def cluster_profiles(profiles: DataFrame, clusters: int, seed: int) -> DataFrame
 
     point = ((trait - mean) / spread if spread else F.lit(0.0) for trait, (mean, spread) in zip(traits, scales))
     points = profiles.withColumn("features", array_to_vector(F.array(*point)))
+    tried = []
     for start in range(_MAX_STARTS):
         model = KMeans(k=clusters, seed=seed + start, maxIter=100, predictionCol="cluster").fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+        sizes = model.summary.clusterSizes
+        unused = clusters - sum(size > 0 for size in sizes)
+        unexplained = model.summary.trainingCost / (sum(sizes) * sum(bool(spread) for _, spread in scales))
+        tried.append((unused, unexplained, start, model))
+        if not unused and unexplained <= _GOOD_ENOUGH:
             break
-    return model.transform(points).drop("features")
+    return min(tried)[-1].transform(points).drop("features")
 
 
 def cluster_airports(spark: SparkSession, location: str, clusters: int = 5, seed: int = 1) -> DataFrame:

@@ -18,6 +18,7 @@ from flightloom.models import HOLDOUT_START
 from flightloom.operators.keys import total_before
 from flightloom.plans.cleaning import Staging, accepted_flights
 from flightloom.session import cached, materialize, scratch_location
+from flightloom.sources.files import Folder
 from flightloom.tables import LATE_MINUTES
 
 log = logging.getLogger(__name__)
@@ -47,7 +48,9 @@ class Risk:
             learner = LogisticRegression(
                 weightCol="count", regParam=self.penalty / total, standardization=False, tol=1e-5
             )
-            learner.fit(examples).write().overwrite().save(f"{model_location}/{self.outcome}")
+            model = learner.fit(examples)
+        with Folder(flights.sparkSession, model_location).replacing(self.outcome) as folder:
+            model.save(folder.location)
 
     def score(self, flights: DataFrame, model_location: str) -> DataFrame:
         """Add the stored model's `probability` to flights."""
@@ -80,7 +83,7 @@ def prediction_quality(scored: DataFrame, outcome: str) -> DataFrame:
         F.sum(1 - happened).cast("double").alias("negatives"),
         F.sum("probability").alias("expected"),
     )
-    outranked = bands.withColumn("outranked", total_before("negatives", "band") + F.col("negatives") / 2)
+    outranked = bands.withColumn("outranked", total_before("negatives", ["band"]) + F.col("negatives") / 2)
     return outranked.selectExpr(
         "bigint(sum(positives + negatives)) AS flights",
         "sum(positives) / sum(positives + negatives) AS observed_rate",

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightloom.operators.lookups import Lookup, lookup_keys
+from flightloom.operators.profiling import union_all
 from flightloom.schema import Table
 
 # How a quarantine table words the reason for each kind of declared rule.
@@ -86,43 +87,31 @@ def check_foreign_keys(rows: DataFrame, lookups: Sequence[Lookup], identity: Seq
 
 
 def count_violations(table: Table, rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Check all of a table's declared constraints in one scan.
+    """One row per declared constraint: `table_name`, `rule`, `column_name`, `violations`, `rows_checked`.
 
-    Gives one row per constraint: `table_name`, `rule`, `column_name`, `violations` and `rows_checked`.
-    `parents` holds, by name, the tables that foreign keys point to.
+    `parents` holds, by name, the tables that foreign keys point to. Row rules and foreign keys share
+    one scan. Unique keys take another, so that only their own columns are shuffled.
     """
-    counts = {(rule.name, rule.column): f"count_if({rule.broken})" for rule in declared_rules(table)}
+    linked = rows
+    row_checks = {(rule.name, rule.column): f"count_if({rule.broken})" for rule in declared_rules(table)}
     for field in table.fields:
         if field.references:
             (key,) = field.references.primary_key
             found = Lookup(f"_parent_{field.name}", parents[field.references.name], {field.name: key}, key)
-            rows = lookup_keys(rows, [found])
-            counts["foreign_key", field.name] = f"count(`{field.name}`) - count({found.name})"
-
-    buckets = []
-    if not table.unique and [field.type for field in table.pick(*table.primary_key)] == ["bigint"]:
-        # A large table's ids are told apart in bitmaps, which shuffles a bit for each instead of a row.
-        (key,) = table.primary_key
-        buckets = [F.bitmap_bucket_number(key)]
-        counts["unique", key] = f"count(`{key}`) - bitmap_count(bitmap_construct_agg(bitmap_bit_position(`{key}`)))"
-    else:
-        for key in table.unique_keys:
-            columns = ", ".join(f"`{name}`" for name in key)
-            counts["unique", ", ".join(key)] = f"count({columns}) - count(DISTINCT {columns})"
-
-    per_bucket = F.expr(f"array({', '.join(counts.values())}) AS counts")
-    totals = ", ".join(
-        f"'{rule}', '{column}', coalesce(sum(counts[{place}]), 0)" for place, (rule, column) in enumerate(counts)
-    )
-    return (
-        rows.groupBy(buckets)
-        .agg(per_bucket, F.count("*").alias("size"))
-        .selectExpr(
-            f"'{table.name}' AS table_name",
-            f"stack({len(counts)}, {totals}) AS (rule, column_name, violations)",
-            "coalesce(sum(size), 0) AS rows_checked",
-        )
-    )
+            linked = lookup_keys(linked, [found])
+            row_checks["foreign_key", field.name] = f"count(`{field.name}`) - count({found.name})"
+
+    key_checks = {}
+    for key in table.unique_keys:
+        columns = ", ".join(f"`{name}`" for name in key)
+        key_checks["unique", ", ".join(key)] = f"count({columns}) - count(DISTINCT {columns})"
+
+    def tally(checked: DataFrame, checks: dict[tuple[str, str], str]) -> DataFrame:
+        counts = ", ".join(f"'{rule}', '{column}', {count}" for (rule, column), count in checks.items())
+        per_check = f"stack({len(checks)}, {counts}) AS (rule, column_name, violations)"
+        return checked.selectExpr(f"'{table.name}' AS table_name", per_check, "count(*) AS rows_checked")
+
+    return union_all(tally(*scan) for scan in ((linked, row_checks), (rows, key_checks)) if scan[1])
 
 
 def require_no_violations(tallies: DataFrame) -> dict[str, int]:

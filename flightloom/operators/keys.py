@@ -33,23 +33,25 @@ def assign_fact_keys(rows: DataFrame, position: str, key: str, after: int = 0) -
 
     `rows` is read twice, once to count and once to number, so cache it if it is costly.
     """
-    numbered = number_in_blocks(rows, position, block_offsets(rows, position), key)
+    numbered = number_in_blocks(rows, position, block_offsets(rows, position).select("_block", "_offset"), key)
     return numbered.withColumn(key, F.col(key) + after)
 
 
 def block_offsets(rows: DataFrame, position: str, within: Sequence[str] = ()) -> DataFrame:
     """For each block of positions in each `within` group, how many of the group's rows precede it.
 
-    The running total is taken in two levels, blocks within a stretch and then stretches, so no task
+    `rows_in_earlier_groups` comes with it, for numbering straight through the groups in their order.
+    The running totals are taken in two levels, blocks within a stretch and then stretches, so no task
     has to see all the blocks.
     """
-    stretch = F.shiftright("_block", STRETCH_BITS)
-    blocks = rows.groupBy(*within, _block_of(position)).count().withColumn("_stretch", stretch)
-    stretches = blocks.groupBy(*within, "_stretch").agg(F.sum("count").alias("count"))
-    stretches = stretches.select(*within, "_stretch", total_before("count", "_stretch", within).alias("_base"))
-    blocks = blocks.withColumn("_inside", total_before("count", "_block", [*within, "_stretch"]))
-    offset = (F.col("_base") + F.col("_inside")).alias("_offset")
-    return blocks.join(stretches, [*within, "_stretch"]).select(*within, "_block", offset)
+    stretch = [*within, "_stretch"]
+    blocks = rows.groupBy(*within, _block_of(position)).count()
+    blocks = blocks.withColumn("_stretch", F.shiftright("_block", STRETCH_BITS))
+    in_group, in_all = total_before("count", ["_stretch"], within), total_before("count", stretch)
+    stretches = blocks.groupBy(stretch).agg(F.sum("count").alias("count"))
+    stretches = stretches.select(*stretch, in_group.alias("_base"), (in_all - in_group).alias("rows_in_earlier_groups"))
+    blocks = blocks.withColumn("_inside", total_before("count", ["_block"], stretch)).join(stretches, stretch)
+    return blocks.selectExpr(*within, "_block", "_base + _inside AS _offset", "rows_in_earlier_groups")
 
 
 def number_in_blocks(
@@ -66,11 +68,12 @@ def number_in_blocks(
     return placed.withColumn(name, F.col("_offset") + F.col(name)).drop("_block", "_offset")
 
 
-def total_before(amount: str, order: str, within: Sequence[str] = ()) -> Column:
+def total_before(amount: str, order: Sequence[str], within: Sequence[str] = ()) -> Column:
     """The sum of `amount` over the earlier rows of the group. Meant for rows that are already counts."""
-    so_far = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum(amount).over(so_far) - F.col(amount)
 
 
 def _block_of(position: str) -> Column:
-    return F.shiftright(F.col(position).cast("bigint"), BLOCK_BITS).alias("_block")
+    # A block that can't be null gets no filters from the joins, so Spark sees that it can count only once.
+    return F.shiftright(F.coalesce(position, F.lit(0)).cast("bigint"), BLOCK_BITS).alias("_block")

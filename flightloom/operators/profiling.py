@@ -57,17 +57,19 @@ def missing_columns_report(rows: DataFrame, columns: Sequence[str]) -> DataFrame
 
 def cardinality_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each column, its exact `present_count` and a `distinct_estimate` from a fixed-size sketch."""
-    figures = {
-        "present_count": F.count,
-        "distinct_estimate": lambda value: F.hll_sketch_estimate(distinct_sketch(value)),
-    }
-    return _per_column(rows, columns, (), figures).drop("total_rows")
+    hashed = rows.select(*(value_hash(F.col(name)).alias(name) for name in columns))
+    figures = {"present_count": F.count, "distinct_estimate": lambda hashes: F.hll_sketch_estimate(sketch(hashes))}
+    return _per_column(hashed, columns, (), figures).drop("total_rows")
 
 
-def distinct_sketch(value: Column) -> Column:
-    """Aggregate: a HyperLogLog sketch of the non-null values, which can be merged with others."""
-    # Hashing first admits doubles and empty text, which the sketch would refuse or skip.
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
+def value_hash(value: Column) -> Column:
+    """A value in a form that can be sketched. Sketches themselves refuse doubles and skip empty text."""
+    return F.when(value.isNotNull(), F.xxhash64(value))
+
+
+def sketch(hashes: Column) -> Column:
+    """Aggregate: a HyperLogLog sketch of the different non-null values, which can be merged with others."""
+    return F.hll_sketch_agg(hashes, _SKETCH_BITS)
 
 
 def _per_column(

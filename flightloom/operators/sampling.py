@@ -31,7 +31,7 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], identity: str, one
     buckets = buckets.withColumns(
         {
             "_size": F.sum("count").over(Window.partitionBy(*strata)),
-            "_before": total_before("count", "_bucket", strata),
+            "_before": total_before("count", ["_bucket"], strata),
         }
     ).withColumn("_quota", F.ceil(F.col("_size") / one_in))
     places_left = F.col("_quota") - F.col("_before")

@@ -135,10 +135,11 @@ def screen_reports(feed: DataFrame, lists: CodeLists) -> DataFrame:
     return screen(normalize_flags(nan_to_null(feed), FLIGHT_RECORD), lists)
 
 
-def latest_first() -> list[Column]:
-    """The order that puts a flight's current report first: the latest issued, then the last to arrive."""
-    return [F.desc("reported_at"), F.desc("report_id")]
+def report_version() -> Column:
+    """A value that is highest for a flight's current report: the latest issued, then the last to arrive."""
+    return F.struct("reported_at", "report_id")
 
 
 def latest_reports(reports: DataFrame) -> DataFrame:
-    return dedupe_keep_first(reports, NATURAL_KEY, latest_first())
+    """The current report of each flight."""
+    return dedupe_keep_first(reports, NATURAL_KEY, [report_version().desc()])

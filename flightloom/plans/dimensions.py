@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightloom.functions.dates import day_name, is_weekend, iso_week, month_name, quarter_of
-from flightloom.operators.cleaning import nan_to_null
 from flightloom.operators.constraints import rejection_reason
 from flightloom.operators.dedupe import dedupe_keep_first
 from flightloom.operators.keys import assign_dimension_keys, extend_dimension
@@ -92,7 +91,7 @@ def upsert_airports(updates: DataFrame, warehouse: TableStore) -> DataFrame:
     """
     draft = warehouse.draft()
     before = draft.scan_table(DIM_AIRPORTS)
-    judged = nan_to_null(updates).withColumn("reason", rejection_reason(AIRPORTS))
+    judged = updates.withColumn("reason", rejection_reason(AIRPORTS))
     usable = judged.where(F.col("reason").isNull())
     latest = dedupe_keep_first(usable, ["iata_code"], [F.desc("changed_at"), F.desc("change_id")])
     latest = latest.select(AIRPORTS.columns)

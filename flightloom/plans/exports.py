@@ -7,10 +7,9 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightloom.operators.constraints import ConstraintError
 from flightloom.operators.sampling import stratified_sample
 from flightloom.plans.cleaning import Staging, loaded_flights
 from flightloom.plans.star import Star
@@ -53,12 +52,7 @@ def export_dashboard_extract(star: Star, output_location: str) -> DataFrame:
     wide = star.denormalize(
         "flight_id", "flight_date", "is_weekend", "airline_code", "airline_name", *places, *MEASURES, "cancelled"
     )
-    written = Observation()
-    exported = write_csv(wide.observe(written, F.count("*").alias("rows")), output_location, "dashboard_extract")
-    facts = star.facts.count()
-    if written.get["rows"] != facts:
-        raise ConstraintError(f"Exported {written.get['rows']} rows for {facts} facts")
-    return exported
+    return write_csv(wide, output_location, "dashboard_extract", expected_rows=star.facts.count())
 
 
 def export_sample(staging: Staging, output_location: str, seed: int, one_in: int = 50) -> DataFrame:

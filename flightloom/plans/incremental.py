@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flightloom.operators.constraints import ConstraintError
 from flightloom.operators.dedupe import dedupe_keep_first, join_on_key
 from flightloom.operators.keys import assign_fact_keys
-from flightloom.plans.cleaning import CodeLists, latest_reports, loadable, screen, screen_reports
+from flightloom.plans.cleaning import CodeLists, latest_reports, loadable, report_version, screen, screen_reports
 from flightloom.plans.dimensions import add_dates
 from flightloom.plans.gates import enforce_constraints, quarantine
 from flightloom.plans.summaries import DAILY_SUMMARY, update_daily_summary
@@ -52,7 +52,7 @@ def merge_flight_corrections(feed: DataFrame, warehouse: TableStore) -> Version:
     """
     draft = warehouse.draft()
     with _matched_to_facts(draft, latest_reports(_admit_reports(draft, feed))) as reports:
-        changes = reports.where(F.col("_stored.report_id").isNull() | (_report_version() > F.col("_stored")))
+        changes = reports.where(F.col("_stored.report_id").isNull() | (report_version() > F.col("_stored")))
         updates = changes.where(F.col("flight_id").isNotNull())
         draft.replace_rows(FACT_FLIGHTS, outgoing=updates, incoming=_facts_from(draft, changes))
         return _publish_changes(draft, changes)
@@ -117,7 +117,7 @@ def _facts_for(draft: Draft, flights: DataFrame) -> DataFrame:
 def _matched_to_facts(draft: Draft, reports: DataFrame) -> Iterator[DataFrame]:
     """One report per flight, with the `flight_id`, `src_seq` and `_stored` version of its fact, if any."""
     with cached(reports):
-        facts = _facts_for(draft, reports).select(*FACT_KEY, "flight_id", "src_seq", _report_version().alias("_stored"))
+        facts = _facts_for(draft, reports).select(*FACT_KEY, "flight_id", "src_seq", report_version().alias("_stored"))
         with cached(join_on_key(reports, facts, FACT_KEY, "left")) as matched:
             yield matched
 
@@ -135,10 +135,6 @@ def _number_facts(draft: Draft, flights: DataFrame, position: str) -> DataFrame:
     return assign_fact_keys(flights, position, "flight_id", after=last)
 
 
-def _report_version() -> Column:
-    return F.struct("reported_at", "report_id")
-
-
 def _publish_changes(draft: Draft, changed_facts: DataFrame) -> Version:
     steps = [lambda: enforce_constraints(draft, [DIM_DATE, FACT_FLIGHTS], partitions_of(changed_facts, FACT_FLIGHTS))]
     if draft.has(DAILY_SUMMARY):

@@ -1,6 +1,5 @@
 WITH after AS (
-    SELECT * REPLACE (if(isnan(latitude), NULL, latitude) AS latitude, if(isnan(longitude), NULL, longitude) AS longitude)
-    FROM current_airport_updates
+    SELECT * FROM current_airport_updates
     UNION ALL
     SELECT * FROM airports ANTI JOIN current_airport_updates USING (iata_code)
 )

@@ -137,6 +137,8 @@ def append_to_staging(delivery: DataFrame, staging: TableStore) -> Version:
     reports = nan_to_null(conform_types(normalize_flags(delivery, FLIGHT_RECORD), FLIGHT_FEED))
     reports = dedupe_keep_first(reports, ["report_id"], ["report_id"])
     draft = staging.draft()
+    if not draft.has(FLIGHTS):
+        raise LookupError(f"Stage or import flights at {staging.root.location} before appending to them")
     last = draft.marks.get(LAST_SRC_SEQ, 0)
     with cached(reports.withColumn("reason", rejection_reason(FLIGHT_RECORD))) as judged:
         accepted = accepted_rows(judged)

@@ -26,7 +26,6 @@ DAILY_SUMMARY = Table(
     ),
     primary_key=_DAY_AND_AIRLINE,
     partition_by=MONTH,
-    sort_by=_DAY_AND_AIRLINE,
 )
 
 SUMMARY_CUBE = Table(

@@ -57,23 +57,26 @@ def build_star(staging: Staging, warehouse: TableStore) -> Version:
     Invalid and broken records are quarantined in `excluded_flights`.
     """
     draft = warehouse.draft()
-    with cached(first_records(staging.flights.select("src_seq", *FACT_SOURCE))) as first:
-        rows_read, distinct_flights, *_ = run_together(
+    run_together(
+        draft.spark,
+        lambda: draft.replace_table(DIM_AIRLINES, airline_dimension(staging.airlines)),
+        lambda: draft.replace_table(DIM_AIRPORTS, airport_dimension(staging.airports)),
+    )
+    first = first_records(staging.flights.select("src_seq", *FACT_SOURCE))
+    with cached(screen(first, CodeLists.of_warehouse(draft))) as screened:
+        (duplicates,), rows_read, _ = run_together(
             draft.spark,
+            screened.select(F.coalesce(F.sum("copies") - F.count("*"), F.lit(0))).first,
             staging.flights.count,
-            first.count,
             lambda: draft.replace_table(DIM_DATE, date_dimension(staging.flights)),
-            lambda: draft.replace_table(DIM_AIRLINES, airline_dimension(staging.airlines)),
-            lambda: draft.replace_table(DIM_AIRPORTS, airport_dimension(staging.airports)),
         )
-        screened = screen(first, CodeLists.of_warehouse(draft))
         dimension_rows, facts, excluded = run_together(
             draft.spark,
             lambda: enforce_constraints(draft, DIMENSIONS),
             lambda: _write_facts(draft, screened),
             lambda: _write_excluded(draft, screened),
         )
-    removed = {"duplicates_removed": rows_read - distinct_flights, **excluded}
+    removed = {"duplicates_removed": duplicates, **excluded}
     log.info("Read %d records, removed %s, wrote %d facts and %s", rows_read, removed, facts, dimension_rows)
     if facts + sum(removed.values()) != rows_read:
         raise ConstraintError(f"{facts} facts and {removed} don't add up to the {rows_read} records read")
@@ -99,10 +102,14 @@ def scratch_warehouse(spark: SparkSession, staging_location: str) -> TableStore:
     return warehouse
 
 
-def stored_star(spark: SparkSession, location: str) -> Star:
-    """The latest star of a warehouse. Given staged tables instead, it builds a scratch warehouse first."""
+def stored_version(spark: SparkSession, location: str) -> Version:
+    """The latest version of a warehouse. Given staged tables instead, it builds a scratch warehouse first."""
     version = TableStore(spark, location).latest()
-    return Star.stored(version if version.has(FACT_FLIGHTS) else scratch_warehouse(spark, location).latest())
+    return version if version.has(FACT_FLIGHTS) else scratch_warehouse(spark, location).latest()
+
+
+def stored_star(spark: SparkSession, location: str) -> Star:
+    return Star.stored(stored_version(spark, location))
 
 
 def fact_control_totals(version: Version) -> DataFrame:

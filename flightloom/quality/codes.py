@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightloom.operators.dedupe import dedupe_keep_first
-from flightloom.operators.lookups import invalid_references
+from flightloom.operators.lookups import Lookup, invalid_references, lookup_keys
 from flightloom.plans.cleaning import Staging, flight_date
+from flightloom.quality.load_impact import load_outcomes
 from flightloom.schema import Field, Table
 from flightloom.session import materialize, scratch_location
 from flightloom.sources.store import TableStore, scan_tables
-from flightloom.tables import AIRPORTS, CODES, FLIGHTS, NATURAL_KEY
+from flightloom.tables import AIRPORTS, CODES, FLIGHTS, MONTH, NATURAL_KEY
 
 # Per role: the code column, and the key that its lookup gives.
 _ROLES = {
@@ -78,3 +81,22 @@ def propose_airports(flights: DataFrame, airports: DataFrame) -> DataFrame:
 def infer_airport_codes(spark: SparkSession, location: str) -> DataFrame:
     """Propose an airport for each numeric code, so that its flights can be recovered."""
     return propose_airports(*scan_tables(spark, location, FLIGHTS, AIRPORTS))
+
+
+def with_inferred_airports(staging: Staging, min_share: float = 0.5) -> Staging:
+    """Staging with each numeric code replaced by its proposed airport, ready for any load or report.
+
+    A proposal is used only if it has more than `min_share` of its code's votes.
+    """
+    proposals = propose_airports(staging.flights, staging.airports)
+    trusted = materialize(proposals.where(F.col("votes") > min_share * F.col("total_votes")))
+    ends = ("origin_airport", "destination_airport")
+    lookups = [Lookup(f"inferred_{end}", trusted, {end: "numeric_code"}, "iata_code") for end in ends]
+    codes = {end: F.coalesce(f"inferred_{end}", end) for end in ends}
+    flights = lookup_keys(staging.flights, lookups).withColumns(codes)
+    return replace(staging, flights=flights.select(staging.flights.columns))
+
+
+def load_audit_with_inferred_airports(spark: SparkSession, location: str) -> DataFrame:
+    """The monthly load audit as it would be with inferred airports, to show what they would recover."""
+    return load_outcomes(with_inferred_airports(Staging.read(spark, location)), MONTH)

@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightloom.functions.clock import gap_within_day, minute_of_day
+from flightloom.functions.dates import iso_weekday
 from flightloom.functions.geo import great_circle_miles
 from flightloom.operators.constraints import Rule, check_rules
+from flightloom.plans.cleaning import flight_date
+from flightloom.plans.dimensions import observed_dates
 from flightloom.plans.olap import base_totals
 from flightloom.plans.star import Star
 from flightloom.sources.store import scan_table
-from flightloom.tables import DELAY_CAUSES, FLIGHTS
+from flightloom.tables import DATE_PARTS, DELAY_CAUSES, FLIGHTS
 
 
 def check_delay_arithmetic(spark: SparkSession, location: str, tolerance_minutes: float = 0.5) -> DataFrame:
@@ -52,3 +55,21 @@ def check_route_distances(spark: SparkSession, location: str, tolerance_miles: f
         F.max("distance").alias("max_distance"),
         F.sum(F.when(is_suspect, F.col("flights")).otherwise(0)).alias("suspect_flights"),
     )
+
+
+def check_weekdays(spark: SparkSession, location: str) -> DataFrame:
+    """The dates of the dimension that some records give a weekday other than the calendar's.
+
+    The date dimension takes the supplier's word, so `in_dimension` marks where a wrong one reaches reports.
+    """
+    flights = scan_table(spark, location, FLIGHTS)
+    supplied = flights.groupBy(*DATE_PARTS, "day_of_week").agg(F.count("*").alias("records"))
+    chosen = observed_dates(flights).select(*DATE_PARTS, F.col("day_of_week").alias("chosen"))
+    compared = supplied.join(chosen, list(DATE_PARTS)).select(
+        flight_date().alias("flight_date"),
+        "day_of_week",
+        iso_weekday(flight_date()).alias("calendar_weekday"),
+        "records",
+        (F.col("day_of_week") == F.col("chosen")).alias("in_dimension"),
+    )
+    return compared.where(F.col("day_of_week") != F.col("calendar_weekday"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightloom.plans.cleaning import BROKEN, INVALID, Staging, fill_operated, first_records, screen
@@ -66,3 +66,14 @@ def missing_coordinates(spark: SparkSession, location: str) -> DataFrame:
     unplaced = star.lists.airports.where(F.col("latitude").isNull()).join(traffic, "iata_code", "left")
     counts = (F.coalesce(role, F.lit(0)).alias(f"{role}s") for role in ("departure", "arrival"))
     return unplaced.select("iata_code", "airport_name", *counts)
+
+
+def calendar_gaps(spark: SparkSession, location: str) -> DataFrame:
+    """The runs of days without a loaded flight, which charts by day or month would pass over in silence."""
+    dates = Star.read(spark, location).facts.select("flight_date").distinct()
+    # A gap opens after a date and closes before one, unless its neighbour cancels that out.
+    edges = dates.selectExpr("stack(2, date_add(flight_date, 1), 1, flight_date, -1) AS (first_date, opens)")
+    edges = edges.groupBy("first_date").agg(F.sum("opens").alias("opens")).where(F.col("opens") != 0)
+    resumes = F.lead("first_date").over(Window.orderBy("first_date"))
+    gaps = edges.withColumns({"last_date": F.date_sub(resumes, 1), "days": F.datediff(resumes, "first_date")})
+    return gaps.where("opens > 0 AND days IS NOT NULL").drop("opens")

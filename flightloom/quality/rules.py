@@ -12,9 +12,20 @@ from flightloom.operators.constraints import Rule, check_rules, check_unique, de
 from flightloom.operators.profiling import union_all
 from flightloom.plans.cleaning import Staging
 from flightloom.plans.dimensions import date_dimension, date_lookup
+from flightloom.plans.gates import audit_constraints
+from flightloom.plans.warehouse import stored_version
 from flightloom.session import materialize
 from flightloom.sources.store import scan_table, scan_tables
-from flightloom.tables import AIRPORT_UPDATES, DATE_PARTS, DIM_DATE, FACT_FLIGHTS, FLIGHT_FEED, FLIGHT_RECORD, FLIGHTS
+from flightloom.tables import (
+    AIRPORT_UPDATES,
+    DATE_PARTS,
+    DIM_DATE,
+    FACT_FLIGHTS,
+    FLIGHT_FEED,
+    FLIGHT_RECORD,
+    FLIGHTS,
+    STAR_TABLES,
+)
 
 
 def check_staging_rules(spark: SparkSession, location: str) -> DataFrame:
@@ -65,3 +76,8 @@ def check_foreign_keys(spark: SparkSession, location: str) -> DataFrame:
     lookups = [date_lookup(materialize(date_dimension(staging.flights))), *staging.code_lists.lookups]
     feed = scan_table(spark, location, FLIGHT_FEED)
     return constraints.check_foreign_keys(feed, lookups, ["report_id"]).distinct()
+
+
+def audit_star(spark: SparkSession, location: str) -> DataFrame:
+    """Every declared constraint of the four stored star tables, with the rows checked and its violations."""
+    return audit_constraints(stored_version(spark, location), STAR_TABLES)

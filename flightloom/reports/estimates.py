@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightloom.operators.profiling import distinct_sketch, row_count
+from flightloom.operators.profiling import row_count, sketch, value_hash
 from flightloom.plans.cleaning import Staging, loaded_flights
 from flightloom.plans.star import Star
 from flightloom.sources.store import scan_table
@@ -39,7 +39,7 @@ def approx_active_aircraft(spark: SparkSession, location: str) -> DataFrame:
     flown = loaded_flights(Staging.read(spark, location)).where("cancelled = 0 AND tail_number IS NOT NULL")
     period = ["airline_code", "year", "month"]
     months = flown.groupBy(period).agg(
-        F.count("*").alias("flights"), distinct_sketch(F.col("tail_number")).alias("aircraft")
+        F.count("*").alias("flights"), sketch(value_hash(F.col("tail_number"))).alias("aircraft")
     )
     periods = months.groupingSets([period, period[:2], period[:1]], *period).agg(
         F.sum("flights").alias("flights"),

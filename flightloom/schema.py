@@ -29,7 +29,7 @@ class Field:
 class Table:
     """A flat table with its keys and its layout on disk.
 
-    `partition_by` gives the folder levels and `sort_by` the order within a file. Together they let
+    `partition_by` gives the folder levels and `sort_by` the order within a folder. Together they let
     Spark skip data in the way that an index would.
     """
 

@@ -12,6 +12,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from flightloom.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SESSION_SETTINGS = {
@@ -20,8 +22,6 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM doesn't compile longer methods, so wide stages are better off split by operator.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A refresh has more stages than the default cache of generated classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
@@ -53,8 +53,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_location(spark: SparkSession, label: str) -> str:
-    """A new, unused location inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    """A new, unused location in the shared folder. It lasts as long as the application."""
+    shared = Folder(spark, shared_folder(spark))
+    return f"{shared.own_temporary_folder()}/{label}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from flightloom.functions.numbers import parse_double, parse_whole
 from flightloom.operators.cleaning import normalize_flags
 from flightloom.operators.constraints import rejection_reason
-from flightloom.operators.keys import block_offsets, number_in_blocks, total_before
+from flightloom.operators.keys import block_offsets, number_in_blocks
 from flightloom.schema import Field, Table
 from flightloom.session import checkpoint
 
@@ -121,19 +121,17 @@ def _data_lines(lines: DataFrame, table: Table, null_tokens: Sequence[str]) -> D
     blocks = block_offsets(lines, "line_id", ["file_name"]).join(_headers(lines, table, null_tokens), "file_name")
     numbered = number_in_blocks(lines, "line_id", blocks, "_line_no", ["file_name"])
     row_no = F.col("_line_no") - 1
-    return numbered.where(row_no > 0).withColumns({"row_no": row_no, "src_seq": F.col("_start") + row_no})
+    positions = {"row_no": row_no, "src_seq": F.col("rows_in_earlier_groups") + row_no}
+    return numbered.where(row_no > 0).withColumns(positions)
 
 
 def _headers(lines: DataFrame, table: Table, null_tokens: Sequence[str]) -> DataFrame:
     """One row per file, with what is needed to read its lines.
 
     `_indexes` locates each declared column, and is null if one is absent. `_types` has the type of
-    each column in the file, `_plain_line` is the pattern of a line that can be cast as it stands,
-    and `_start` counts the lines of earlier files.
+    each column in the file, and `_plain_line` is the pattern of a line that can be cast as it stands.
     """
-    files = lines.groupBy("file_name").agg(
-        split_fields(F.min_by("line_text", "line_id")).alias("_names"), F.count("*").alias("_lines")
-    )
+    files = lines.groupBy("file_name").agg(split_fields(F.min_by("line_text", "line_id")).alias("_names"))
     declared = F.lit([field.csv_header for field in table.fields])
     indexes = F.transform(declared, lambda name: (F.array_position("_names", name) - 1).cast("int"))
 
@@ -152,7 +150,6 @@ def _headers(lines: DataFrame, table: Table, null_tokens: Sequence[str]) -> Data
         F.when(F.array_min(indexes) >= 0, indexes).alias("_indexes"),
         by_header([field.type for field in table.fields], "string").alias("_types"),
         F.concat(F.lit("^"), F.array_join(plain_fields, ","), F.lit(r"\z")).alias("_plain_line"),
-        total_before("_lines", "file_name").alias("_start"),
     )
 
 

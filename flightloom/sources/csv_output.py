@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
+from flightloom.operators.constraints import ConstraintError
 from flightloom.sources.files import Folder
 
 # Quotes are doubled, as other tools expect, and text keeps its outer spaces.
@@ -20,29 +20,33 @@ _FORMAT = {
 MAX_ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, location: str, name: str) -> DataFrame:
+def write_csv(rows: DataFrame, location: str, name: str, expected_rows: int | None = None) -> DataFrame:
     """Replace the folder `name` under `location` with headed CSV files, and read them back.
 
+    An earlier export stays in place if writing fails, or if the files don't hold `expected_rows`.
     Null and empty text are both written as an empty field, and come back as null.
     """
-    folder = Folder(rows.sparkSession, f"{location}/{name}")
-    _write(rows, folder, MAX_ROWS_PER_FILE)
-    return _read(folder, rows.schema)
+    output = Folder(rows.sparkSession, location)
+    with output.replacing(name) as folder:
+        _write(rows, folder.location, MAX_ROWS_PER_FILE)
+        if expected_rows is not None and (found := _read_like(rows, folder.location).count()) != expected_rows:
+            raise ConstraintError(f"The files of {name} hold {found} rows instead of {expected_rows}")
+    return _read_like(rows, output.path(name))
 
 
 def write_single_csv(rows: DataFrame, location: str, name: str, order: str) -> DataFrame:
     """Like `write_csv`, but as the one sorted file `<name>/<name>.csv`. Only for a bounded extract."""
-    folder = Folder(rows.sparkSession, f"{location}/{name}")
-    _write(rows.repartition(1).sortWithinPartitions(order), folder, rows_per_file=0)
-    (written,) = folder.glob("part-*.csv")
-    folder.rename(written, f"{name}.csv")
-    return _read(folder, rows.schema)
+    output = Folder(rows.sparkSession, location)
+    with output.replacing(name) as folder:
+        _write(rows.repartition(1).sortWithinPartitions(order), folder.location, rows_per_file=0)
+        (written,) = folder.glob("part-*.csv")
+        folder.rename(written, f"{name}.csv")
+    return _read_like(rows, output.path(name))
 
 
-def _write(rows: DataFrame, folder: Folder, rows_per_file: int) -> None:
-    writer = rows.write.mode("overwrite").options(**_FORMAT, emptyValue="", maxRecordsPerFile=rows_per_file)
-    writer.csv(folder.location)
+def _write(rows: DataFrame, path: str, rows_per_file: int) -> None:
+    rows.write.options(**_FORMAT, emptyValue="", maxRecordsPerFile=rows_per_file).csv(path)
 
 
-def _read(folder: Folder, schema: StructType) -> DataFrame:
-    return folder.spark.read.schema(schema).options(**_FORMAT, multiLine=True, mode="FAILFAST").csv(folder.location)
+def _read_like(rows: DataFrame, path: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).options(**_FORMAT, multiLine=True, mode="FAILFAST").csv(path)

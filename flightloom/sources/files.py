@@ -1,11 +1,15 @@
-"""Small file operations on any file system that Spark can reach. Nothing here deletes."""
+"""Small file operations on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_OWN_FOLDER = f"flightloom-{uuid.uuid4().hex}"
+
 
 class Folder:
     """A folder on a local disk, HDFS or an object store. Names are relative to it."""
@@ -45,8 +49,27 @@ class Folder:
             stream.close()
         self.rename(pending, name)
 
+    @contextmanager
+    def replacing(self, name: str) -> Iterator[Folder]:
+        """Yield a new subfolder to fill, which takes the place of `name` only if the block succeeds.
+
+        What was there before is kept under `_replaced/`.
+        """
+        unique = f"{name}-{uuid.uuid4().hex[:12]}"
+        yield Folder(self.spark, self.path(f"_pending/{unique}"))
+        if self.exists(name):
+            self._system.mkdirs(self._at("_replaced"))
+            self.rename(name, f"_replaced/{unique}")
+        self.rename(f"_pending/{unique}", name)
+
+    def own_temporary_folder(self) -> str:
+        """The path of a subfolder that only this process uses, and that goes when its JVM ends."""
+        self._system.mkdirs(self._at(_OWN_FOLDER))
+        self._system.deleteOnExit(self._at(_OWN_FOLDER))
+        return self.path(_OWN_FOLDER)
+
     def rename(self, old: str, new: str) -> None:
-        """Give a file a name that is still free."""
+        """Give a file or folder a name that is still free."""
         if self.exists(new) or not self._system.rename(self._at(old), self._at(new)):
             raise FileExistsError(self.path(new))
 

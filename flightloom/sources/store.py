@@ -17,6 +17,7 @@ import json
 import re
 import threading
 import uuid
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection, Sequence
 from pathlib import PurePosixPath
@@ -74,7 +75,8 @@ class Version:
         reader = self.spark.read.schema(table.schema)
         if folders:
             reader = reader.option("basePath", self._root.path(table.name))
-        return reader.parquet(*map(self._root.path, folders)).select(table.columns)
+        rows = reader.parquet(*map(self._root.path, folders)).drop("write")
+        return rows if rows.columns == table.columns else rows.select(table.columns)
 
     def _folders_of(self, table: Table, partitions: Collection[Partition]) -> list[str]:
         endings = tuple(_partition_path(table, values) for values in partitions)
@@ -125,9 +127,8 @@ class Draft(Version):
         folder = f"{table.name}/write=v{self.number}-{uuid.uuid4().hex[:12]}"
         rows = conform_types(rows, table)
         if table.partition_by:
-            # Rebalancing gathers small partitions and splits large ones, which gives evenly sized files.
-            rows = rows.hint("rebalance", *table.partition_by)
-            rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
+            # Sorting by ranges splits a large partition over many tasks and gives a small one few files.
+            rows = rows.orderBy(*dict.fromkeys((*table.partition_by, *table.sort_by, *table.primary_key)))
         rows.write.partitionBy(*table.partition_by).parquet(self._root.path(folder))
         return self._root.glob(folder + _partition_path(table, ["*"] * len(table.partition_by)))
 
@@ -144,9 +145,16 @@ class TableStore:
         """A new, empty store in the cluster's shared folder."""
         return cls(spark, scratch_location(spark, label))
 
-    def version_numbers(self) -> list[int]:
-        names = self.root.glob("_versions/*.json")
-        return [int(name.removeprefix("_versions/").removesuffix(".json")) for name in names]
+    def version_numbers(self) -> range:
+        """Versions are numbered without gaps, so the last is found by bisection, however many there are."""
+
+        def is_unused(number: int) -> bool:
+            return not self.root.exists(_version_file(number))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return range(1, bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused))
 
     def version(self, number: int) -> Version:
         return Version(self.root, number, **json.loads(self.root.read_text(_version_file(number))))

@@ -8,20 +8,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flightloom.plans.cleaning import CodeLists, fill_operated, screen
+from flightloom.functions.dates import month_number
+from flightloom.plans.cleaning import CodeLists, fill_operated, first_records, screen
 from flightloom.schema import Field, Table
 from flightloom.sources.store import Draft, TableStore, Version
 from flightloom.streaming.runner import publish_batches
 from flightloom.streaming.upsert import upserted
-from flightloom.tables import FACT_SOURCE, FLIGHT_DETAILS, FLIGHTS, MONTH
+from flightloom.tables import FACT_SOURCE, FLIGHT_DETAILS, FLIGHTS
 
 # The first record of every flight seen. Those with a reason aren't facts, but they are kept so that
 # a later copy can't take their place.
 STREAMED_FLIGHTS = Table(
     "streamed_flights",
-    (*FLIGHTS.pick("src_seq", *FACT_SOURCE), Field("flight_date", "date"), Field("reason", "string")),
+    (
+        *FLIGHTS.pick("src_seq", *FACT_SOURCE),
+        Field("flight_date", "date"),
+        Field("reason", "string"),
+        Field("flight_month", "int"),
+    ),
     primary_key=("src_seq",),
-    partition_by=MONTH,
+    partition_by=("flight_month",),
     sort_by=("reason", "flight_date"),
 )
 
@@ -49,7 +55,16 @@ def running_counts(version: Version) -> dict[str, int]:
 
 
 def _load_batch(lists: CodeLists, draft: Draft, batch: DataFrame) -> None:
-    with upserted(draft, STREAMED_FLIGHTS, fill_operated(screen(batch, lists)), ["src_seq"]) as changes:
-        net = dict(changes.groupBy(F.col("reason").isNull()).sum("change").collect())
-    for name, amount in zip(_COUNTS, (batch.count(), net.get(False, 0), net.get(True, 0))):
-        draft.marks[name] = draft.marks.get(name, 0) + amount
+    # All impossible dates share month 0, so garbage can't multiply the table's folders.
+    month = F.coalesce(month_number(F.col("flight_date")), F.lit(0))
+    arrived = fill_operated(screen(first_records(batch), lists)).withColumn("flight_month", month)
+    earliest_wins = F.bitwise_not("src_seq")
+    with upserted(draft, STREAMED_FLIGHTS, arrived, earliest_wins) as upsert:
+        outcome = F.when(F.col("reason").isNull(), "rows_loaded").otherwise("rows_excluded")
+        changes = (
+            arrived.select(F.lit("rows_read").alias("figure"), "copies")
+            .union(upsert.added.select(outcome, F.lit(1)))
+            .union(upsert.displaced.select(outcome, F.lit(-1)))
+        )
+        for figure, change in changes.groupBy("figure").sum().collect():
+            draft.marks[figure] = draft.marks.get(figure, 0) + change

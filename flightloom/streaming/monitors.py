@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flightloom.functions.dates import utc_date
+from flightloom.functions.dates import month_number, utc_date
 from flightloom.operators.lookups import any_unresolved, lookup_keys
 from flightloom.operators.profiling import null_profile
 from flightloom.plans.cleaning import CodeLists
@@ -74,7 +74,7 @@ def _count_mismatches(lists: CodeLists, draft: Draft, batch: DataFrame) -> None:
     reports = lookup_keys(batch, lookups).select(
         "report_id",
         day.alias("report_date"),
-        (F.year(day) * 100 + F.month(day)).alias("report_month"),
+        month_number(day).alias("report_month"),
         F.lit(1).alias("reports"),
         any_unresolved(lookups).cast("int").alias("invalid_reports"),
     )

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flightloom.plans.cleaning import CodeLists, latest_first, loadable, screen_reports
+from flightloom.plans.cleaning import CodeLists, latest_reports, loadable, report_version, screen_reports
 from flightloom.plans.gates import quarantine
 from flightloom.schema import Field, Table
 from flightloom.session import run_together
-from flightloom.sources.store import Draft, Partition, TableStore, Version, partitions_of
+from flightloom.sources.store import Draft, Partition, TableStore, Version
 from flightloom.streaming.runner import publish_batches
 from flightloom.streaming.upsert import upserted
 from flightloom.tables import FLIGHT_DETAILS, FLIGHT_FEED, MEASURES, MONTH, NATURAL_KEY, REJECTED_REPORTS
@@ -56,19 +56,19 @@ def current_flights(version: Version) -> DataFrame:
 
 
 def _upsert_reports(lists: CodeLists, draft: Draft, batch: DataFrame) -> list[Partition]:
-    """Apply a batch to the current flights, and return the months that it changed."""
+    """Apply a batch to the current flights, and return the months that it touched."""
     screened = screen_reports(batch, lists)
 
     def upsert() -> list[Partition]:
-        with upserted(draft, CURRENT_FLIGHTS, loadable(screened), latest_first()) as changes:
-            return partitions_of(changes, CURRENT_FLIGHTS)
+        with upserted(draft, CURRENT_FLIGHTS, latest_reports(loadable(screened)), report_version()) as done:
+            return done.months
 
     months, _ = run_together(draft.spark, upsert, lambda: quarantine(draft, REJECTED_REPORTS, screened))
     return months
 
 
 def _update_kpis(lists: CodeLists, draft: Draft, batch: DataFrame) -> None:
-    """Work out the changed months again from their flights, so a replaced version leaves no trace."""
+    """Work out the touched months again from their flights, so a replaced version leaves no trace."""
     months = _upsert_reports(lists, draft, batch)
     kpis = (
         draft.scan_table(CURRENT_FLIGHTS, months)

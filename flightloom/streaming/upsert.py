@@ -2,33 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightloom.operators.dedupe import dedupe_keep_first, join_on_key
+from flightloom.operators.dedupe import join_on_key
 from flightloom.schema import Table
 from flightloom.session import cached
-from flightloom.sources.store import Draft, partitions_of
+from flightloom.sources.store import Draft, Partition, partitions_of
 from flightloom.tables import NATURAL_KEY
 
 
+class Upsert(NamedTuple):
+    """What a batch did: the months it had flights in, the rows it added, and the rows that they displaced."""
+
+    months: list[Partition]
+    added: DataFrame
+    displaced: DataFrame
+
+
 @contextmanager
-def upserted(draft: Draft, table: Table, batch: DataFrame, order: Sequence[str | Column]) -> Iterator[DataFrame]:
-    """Store each flight of the batch unless the stored row for it comes no later in `order`.
+def upserted(draft: Draft, table: Table, arrived: DataFrame, precedence: Column) -> Iterator[Upsert]:
+    """Store the arrived rows, one per flight, except where the stored row's `precedence` is as high.
 
-    Only the batch's months are read, and only those in which a stored row loses are rewritten.
-    Yields what changed, with `change` 1 for a row that was added and -1 for one that it displaced.
+    Only the batch's months are read, and only those in which a stored row is displaced are rewritten.
+    `arrived` and the yielded rows are cheap to read inside the block.
     """
     draft.ensure_table(table)
-    with cached(dedupe_keep_first(batch.select(table.columns), NATURAL_KEY, order)) as arrived:
-        stored = draft.scan_table(table, partitions_of(arrived, table))
-        rivals = join_on_key(stored, arrived.select(*NATURAL_KEY), NATURAL_KEY, "left_semi")
-        contest = arrived.withColumn("_was_stored", F.lit(0)).unionByName(rivals.withColumn("_was_stored", F.lit(1)))
-        place = F.row_number().over(Window.partitionBy(*NATURAL_KEY).orderBy(*order, F.desc("_was_stored")))
-        decided = contest.withColumn("change", (place == 1).cast("int") - F.col("_was_stored")).drop("_was_stored")
-        with cached(decided.where(F.col("change") != 0)) as changes:
-            draft.replace_rows(table, outgoing=changes.where("change < 0"), incoming=changes.where("change > 0"))
-            yield changes
+    with cached(arrived):
+        months = partitions_of(arrived, table)
+        challengers = arrived.select(*NATURAL_KEY, precedence.alias("_challenge"))
+        rivals = join_on_key(draft.scan_table(table, months), challengers, NATURAL_KEY, "inner")
+        with cached(rivals):
+            displaced = rivals.where(precedence < F.col("_challenge"))
+            holding = rivals.where(precedence >= F.col("_challenge")).select(*NATURAL_KEY)
+            added = join_on_key(arrived, holding, NATURAL_KEY, "left_anti")
+            draft.replace_rows(table, outgoing=displaced, incoming=added)
+            yield Upsert(months, added, displaced)

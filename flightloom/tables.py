@@ -89,6 +89,7 @@ REJECTED_LINES = Table(
     "rejected_lines",
     (Field("table_name", "string"), *_CSV_POSITION, Field("reason", "string"), Field("line_text", "string")),
     partition_by=("table_name",),
+    sort_by=("file_name", "row_no"),
 )
 
 # Later deliveries: typed, but not yet checked. Rows with the same id are copies of each other.

@@ -6,6 +6,9 @@ import csv
 import gzip
 import random
 
+import pytest
+
+from flightloom.operators.constraints import ConstraintError
 from flightloom.plans.staging import FLIGHT_FILES
 from flightloom.schema import Field, Table
 from flightloom.sources.csv_input import parse_csv, scan_csv_lines
@@ -90,3 +93,10 @@ def test_an_export_replaces_only_its_own_folder(spark, tmp_path):
     write_csv(spark.range(100), str(tmp_path), "ids")
     assert tuples(write_csv(spark.range(2), str(tmp_path), "ids")) == [(0,), (1,)]
     assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
+def test_an_incomplete_export_leaves_the_earlier_one_in_place(spark, tmp_path):
+    earlier = write_csv(spark.range(3), str(tmp_path), "ids", expected_rows=3)
+    with pytest.raises(ConstraintError, match="5 rows instead of 6"):
+        write_csv(spark.range(5), str(tmp_path), "ids", expected_rows=6)
+    assert earlier.count() == 3

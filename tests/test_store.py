@@ -40,6 +40,12 @@ def test_the_second_of_two_concurrent_writers_fails(store):
         second.publish()
 
 
+def test_the_latest_version_is_found_among_many(store):
+    for number in range(2, 20):
+        store.draft().publish()
+        assert store.latest().number == number
+
+
 def test_replacing_rows_rewrites_only_their_partitions(spark, store):
     untouched = store.latest().scan_table(READINGS, [(11,)]).inputFiles()
     draft = store.draft()

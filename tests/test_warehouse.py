@@ -84,7 +84,7 @@ def test_a_repeated_code_stops_the_refresh_before_anything_is_published(spark, s
     store, staging = TableStore(spark, str(tmp_path)), Staging.read(spark, small_dir)
     with pytest.raises(ConstraintError, match=r"dim_airlines\(iata_code\) breaks unique"):
         build_star(replace(staging, airlines=staging.airlines.union(staging.airlines)), store)
-    assert store.version_numbers() == []
+    assert not store.version_numbers()
 
 
 def test_a_fact_without_its_airport_fails_the_audit_but_is_still_exported(warehouse):
