@@ -28,6 +28,8 @@ _SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # Every adaptive step describes its plan again, and the default form of that is long.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
