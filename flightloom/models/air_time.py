@@ -13,7 +13,7 @@ from flightloom.functions.regression import fit_plane
 from flightloom.models import HOLDOUT_START
 from flightloom.plans.cleaning import Staging, accepted_flights
 from flightloom.schema import Field, Table
-from flightloom.session import cached
+from flightloom.session import temporary_table
 from flightloom.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -71,7 +71,7 @@ def estimate_air_time(
     store = TableStore(spark, model_location) if model_location else TableStore.scratch(spark, "models")
     operated = accepted_flights(Staging.read(spark, location)).where(F.col("cancelled") == 0)
     is_later = F.col("flight_date") >= holdout_start
-    with cached(operated.select("src_seq", "flight_date", "air_time", *_INPUTS)) as flights:
+    with temporary_table(operated.select("src_seq", "flight_date", "air_time", *_INPUTS)) as flights:
         model = store.replace_table(AIR_TIME_MODEL, fit_air_time(flights.where(~is_later)))
         wanted = flights.where(is_later | F.col("air_time").isNull())
         estimates = store.replace_table(AIR_TIME_ESTIMATES, wanted.withColumn("estimate", air_time_estimate(model)))

@@ -17,7 +17,7 @@ from flightloom.functions.dates import quarter_of
 from flightloom.models import HOLDOUT_START
 from flightloom.operators.keys import total_before
 from flightloom.plans.cleaning import Staging, accepted_flights
-from flightloom.session import cached, materialize, scratch_location
+from flightloom.session import checkpoint, materialize, scratch_location
 from flightloom.sources.files import Folder
 from flightloom.tables import LATE_MINUTES
 
@@ -43,14 +43,11 @@ class Risk:
         cells = flights.groupBy(*self.factors, F.col(self.outcome).cast("double").alias("label")).count()
         # Half a flight of each outcome keeps the fit finite even if one of them never occurs.
         prior = flights.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "0.5D AS count")
-        with cached(self._features(cells.unionByName(prior, allowMissingColumns=True))) as examples:
-            (total,) = examples.select(F.sum("count")).first()
-            learner = LogisticRegression(
-                weightCol="count", regParam=self.penalty / total, standardization=False, tol=1e-5
-            )
-            model = learner.fit(examples)
+        examples = self._features(checkpoint(cells.unionByName(prior, allowMissingColumns=True).hint("rebalance")))
+        (total,) = examples.select(F.sum("count")).first()
+        learner = LogisticRegression(weightCol="count", regParam=self.penalty / total, standardization=False, tol=1e-5)
         with Folder(flights.sparkSession, model_location).replacing(self.outcome) as folder:
-            model.save(folder.location)
+            learner.fit(examples).save(folder.location)
 
     def score(self, flights: DataFrame, model_location: str) -> DataFrame:
         """Add the stored model's `probability` to flights."""
@@ -96,10 +93,10 @@ def backtest(risk: Risk, flights: DataFrame, model_location: str, holdout_start:
     """Train and store a model on the earlier flights, score the later ones with it, and log how it did."""
     needed = with_factors(flights).select("src_seq", "flight_date", risk.outcome, *risk.factors)
     is_later = F.col("flight_date") >= holdout_start
-    with cached(needed):
-        risk.train(needed.where(~is_later), model_location)
-        scored = risk.score(needed.where(is_later), model_location)
-        scored = materialize(scored.select("src_seq", risk.outcome, "probability"))
+    # The date is part of the natural key, so each half deduplicates only its own flights.
+    risk.train(needed.where(~is_later), model_location)
+    scored = risk.score(needed.where(is_later), model_location)
+    scored = materialize(scored.select("src_seq", risk.outcome, "probability"))
     log.info("Quality of %s on the later flights: %s", risk.outcome, prediction_quality(scored, risk.outcome).first())
     return scored
 

@@ -31,7 +31,7 @@ def extend_dimension(dimension: DataFrame, members: DataFrame, natural_key: Sequ
 def assign_fact_keys(rows: DataFrame, position: str, key: str, after: int = 0) -> DataFrame:
     """Number any amount of rows from `after` + 1, without gaps, in the order of a unique integer.
 
-    `rows` is read twice, once to count and once to number, so cache it if it is costly.
+    `rows` is read twice, once to count and once to number, so materialize it if it is costly.
     """
     numbered = number_in_blocks(rows, position, block_offsets(rows, position).select("_block", "_offset"), key)
     return numbered.withColumn(key, F.col(key) + after)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flightloom.operators.sampling import stratified_sample
 from flightloom.plans.cleaning import Staging, loaded_flights
 from flightloom.plans.star import Star
-from flightloom.session import cached
+from flightloom.session import temporary_table
 from flightloom.sources.csv_output import write_csv, write_single_csv
 from flightloom.sources.store import TableStore
 from flightloom.tables import MEASURES, MONTH
@@ -62,6 +62,6 @@ def export_sample(staging: Staging, output_location: str, seed: int, one_in: int
     """
     strata = ["airline_code", *MONTH]
     columns = ["src_seq", *strata, "departure_delay", "arrival_delay", "distance", "cancelled"]
-    with cached(loaded_flights(staging).select(columns)) as flights:
+    with temporary_table(loaded_flights(staging).select(columns)) as flights:
         sample = stratified_sample(flights, strata, "src_seq", one_in, seed)
         return write_csv(sample, output_location, "sample_extract")

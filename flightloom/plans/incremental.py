@@ -20,7 +20,7 @@ from flightloom.plans.dimensions import add_dates
 from flightloom.plans.gates import enforce_constraints, quarantine
 from flightloom.plans.summaries import DAILY_SUMMARY, update_daily_summary
 from flightloom.plans.warehouse import LAST_FLIGHT_ID, as_facts
-from flightloom.session import cached, run_together
+from flightloom.session import run_together, temporary_table
 from flightloom.sources.store import Draft, TableStore, Version, partitions_of
 from flightloom.tables import (
     DIM_DATE,
@@ -89,8 +89,8 @@ def readmit_excluded_flights(warehouse: TableStore) -> Version:
     draft = warehouse.draft()
     screened = screen(draft.scan_table(EXCLUDED_FLIGHTS), CodeLists.of_warehouse(draft))
     draft.replace_table(EXCLUDED_FLIGHTS, screened.where(F.col("reason").isNotNull()))
-    with cached(loadable(screened)) as admitted:
-        with cached(join_on_key(admitted, _facts_for(draft, admitted), FACT_KEY, "left_anti")) as new:
+    with temporary_table(loadable(screened)) as admitted:
+        with temporary_table(join_on_key(admitted, _facts_for(draft, admitted), FACT_KEY, "left_anti")) as new:
             draft.append_table(FACT_FLIGHTS, as_facts(draft, _number_facts(draft, new, "src_seq")))
             return _publish_changes(draft, new)
 
@@ -104,21 +104,21 @@ def _admit_reports(draft: Draft, feed: DataFrame) -> DataFrame:
 
 
 def _facts_for(draft: Draft, flights: DataFrame) -> DataFrame:
-    """The stored facts of some cached flights.
+    """The stored facts of the flights in a temporary table.
 
-    Listing their months fills the cache, so Spark knows their size. A small delivery is then
-    broadcast and the stored facts are only scanned; a large one is joined by shuffle.
+    Spark knows that table's size. A small delivery is broadcast and the stored facts are only scanned;
+    a large one is joined by shuffle.
     """
     stored = draft.scan_table(FACT_FLIGHTS, partitions_of(flights, FACT_FLIGHTS))
     return join_on_key(stored, flights.select(*FACT_KEY), FACT_KEY, "left_semi")
 
 
 @contextmanager
-def _matched_to_facts(draft: Draft, reports: DataFrame) -> Iterator[DataFrame]:
-    """One report per flight, with the `flight_id`, `src_seq` and `_stored` version of its fact, if any."""
-    with cached(reports):
+def _matched_to_facts(draft: Draft, one_per_flight: DataFrame) -> Iterator[DataFrame]:
+    """Reports, each with the `flight_id`, `src_seq` and `_stored` version of its fact, if any."""
+    with temporary_table(one_per_flight) as reports:
         facts = _facts_for(draft, reports).select(*FACT_KEY, "flight_id", "src_seq", report_version().alias("_stored"))
-        with cached(join_on_key(reports, facts, FACT_KEY, "left")) as matched:
+        with temporary_table(join_on_key(reports, facts, FACT_KEY, "left")) as matched:
             yield matched
 
 
@@ -129,7 +129,7 @@ def _facts_from(draft: Draft, matched: DataFrame) -> DataFrame:
 
 
 def _number_facts(draft: Draft, flights: DataFrame, position: str) -> DataFrame:
-    """Give cached flights the next ids in `position` order. An id is never given out twice."""
+    """Give flights the next ids in `position` order. An id is never given out twice."""
     last = draft.marks.get(LAST_FLIGHT_ID, 0)
     draft.marks[LAST_FLIGHT_ID] = last + flights.count()
     return assign_fact_keys(flights, position, "flight_id", after=last)

@@ -17,7 +17,7 @@ from flightloom.operators.keys import assign_fact_keys
 from flightloom.operators.profiling import union_all
 from flightloom.plans.gates import quarantine
 from flightloom.schema import Table
-from flightloom.session import cached, run_together
+from flightloom.session import run_together, temporary_table
 from flightloom.sources.csv_input import LINE_FIELDS, parse_csv, scan_csv_lines
 from flightloom.sources.files import Folder
 from flightloom.sources.store import Draft, TableStore, Version, scan_table
@@ -107,7 +107,7 @@ def rejected_lines(parsed: DataFrame, source: CsvSource) -> DataFrame:
 
 
 def _stage_source(draft: Draft, source: CsvSource, lines: DataFrame) -> None:
-    with cached(parse_csv(lines, source.record)) as parsed:
+    with temporary_table(parse_csv(lines, source.record)) as parsed:
         read, rejected, last = parsed.select(F.count("*"), F.count("reason"), F.max("src_seq")).first()
         run_together(
             draft.spark,
@@ -140,7 +140,7 @@ def append_to_staging(delivery: DataFrame, staging: TableStore) -> Version:
     if not draft.has(FLIGHTS):
         raise LookupError(f"Stage or import flights at {staging.root.location} before appending to them")
     last = draft.marks.get(LAST_SRC_SEQ, 0)
-    with cached(reports.withColumn("reason", rejection_reason(FLIGHT_RECORD))) as judged:
+    with temporary_table(reports.withColumn("reason", rejection_reason(FLIGHT_RECORD))) as judged:
         accepted = accepted_rows(judged)
         draft.marks[LAST_SRC_SEQ] = last + accepted.count()
         run_together(

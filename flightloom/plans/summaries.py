@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from flightloom.plans.olap import STANDARD_MEASURES, aggregate_measures, cube
 from flightloom.plans.star import Star
 from flightloom.schema import Field, Table
-from flightloom.session import cached
+from flightloom.session import temporary_table
 from flightloom.sources.store import Draft, TableStore, Version, partitions_of
 from flightloom.tables import FACT_FLIGHTS, MONTH
 
@@ -55,7 +55,7 @@ def update_daily_summary(draft: Draft, changed_facts: DataFrame) -> None:
 
     They are recomputed from their facts, not adjusted by differences, so no error can build up.
     """
-    with cached(changed_facts.select(*_DAY_AND_AIRLINE, *MONTH).distinct()) as affected:
+    with temporary_table(changed_facts.select(*_DAY_AND_AIRLINE, *MONTH).distinct()) as affected:
         facts = draft.scan_table(FACT_FLIGHTS, partitions_of(affected, FACT_FLIGHTS))
         star = Star.stored(draft).with_facts(facts.join(affected, list(_DAY_AND_AIRLINE), "left_semi"))
         draft.replace_rows(DAILY_SUMMARY, outgoing=affected, incoming=daily_summary(star))

@@ -20,7 +20,7 @@ from flightloom.plans.dimensions import airline_dimension, airport_dimension, da
 from flightloom.plans.gates import enforce_constraints
 from flightloom.plans.star import Star
 from flightloom.plans.summaries import DAILY_SUMMARY, daily_summary
-from flightloom.session import cached, run_together
+from flightloom.session import run_together, temporary_table
 from flightloom.sources.store import Draft, TableStore, Version
 from flightloom.tables import (
     DIM_AIRLINES,
@@ -57,26 +57,16 @@ def build_star(staging: Staging, warehouse: TableStore) -> Version:
     Invalid and broken records are quarantined in `excluded_flights`.
     """
     draft = warehouse.draft()
-    run_together(
+    rows_read, *_ = run_together(
         draft.spark,
+        staging.flights.count,
+        lambda: draft.replace_table(DIM_DATE, date_dimension(staging.flights)),
         lambda: draft.replace_table(DIM_AIRLINES, airline_dimension(staging.airlines)),
         lambda: draft.replace_table(DIM_AIRPORTS, airport_dimension(staging.airports)),
     )
-    first = first_records(staging.flights.select("src_seq", *FACT_SOURCE))
-    with cached(screen(first, CodeLists.of_warehouse(draft))) as screened:
-        (duplicates,), rows_read, _ = run_together(
-            draft.spark,
-            screened.select(F.coalesce(F.sum("copies") - F.count("*"), F.lit(0))).first,
-            staging.flights.count,
-            lambda: draft.replace_table(DIM_DATE, date_dimension(staging.flights)),
-        )
-        dimension_rows, facts, excluded = run_together(
-            draft.spark,
-            lambda: enforce_constraints(draft, DIMENSIONS),
-            lambda: _write_facts(draft, screened),
-            lambda: _write_excluded(draft, screened),
-        )
-    removed = {"duplicates_removed": duplicates, **excluded}
+    dimension_rows, (facts, removed) = run_together(
+        draft.spark, lambda: enforce_constraints(draft, DIMENSIONS), lambda: _load_flights(draft, staging.flights)
+    )
     log.info("Read %d records, removed %s, wrote %d facts and %s", rows_read, removed, facts, dimension_rows)
     if facts + sum(removed.values()) != rows_read:
         raise ConstraintError(f"{facts} facts and {removed} don't add up to the {rows_read} records read")
@@ -134,6 +124,19 @@ def as_facts(version: Version, flights: DataFrame) -> DataFrame:
     return lookup_keys(flights.withColumns(absent), [date_lookup(version.scan_table(DIM_DATE))])
 
 
+def _load_flights(draft: Draft, flights: DataFrame) -> tuple[int, dict[str, int]]:
+    """Write the facts and the excluded flights. Returns the number of facts, and of records removed by cause."""
+    first = first_records(flights.select("src_seq", *FACT_SOURCE))
+    with temporary_table(screen(first, CodeLists.of_warehouse(draft))) as screened:
+        facts, excluded, (duplicates,) = run_together(
+            draft.spark,
+            lambda: _write_facts(draft, screened),
+            lambda: _write_excluded(draft, screened),
+            screened.select(F.sum(F.col("copies") - 1)).first,
+        )
+    return facts, {"duplicates_removed": duplicates or 0, **excluded}
+
+
 def _write_facts(draft: Draft, screened: DataFrame) -> int:
     """Write and check the facts, and return how many the written table holds."""
     draft.replace_table(FACT_FLIGHTS, as_facts(draft, assign_fact_keys(loadable(screened), "src_seq", "flight_id")))

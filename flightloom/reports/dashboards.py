@@ -10,7 +10,7 @@ from flightloom.plans.olap import add_up, aggregate_many
 from flightloom.plans.star import Star
 from flightloom.plans.warehouse import stored_star
 from flightloom.schema import Field, Table
-from flightloom.session import cached
+from flightloom.session import temporary_table
 from flightloom.sources.store import TableStore
 
 _POINT = (Field("chart", "string"), Field("label", "string"))
@@ -43,7 +43,7 @@ def refresh_overview(star: Star, store: TableStore) -> DataFrame:
         "month": ["year_month"],
         "airport": ["origin_code", "origin_latitude", "origin_longitude"],
     }
-    with cached(aggregate_many(star, views)) as groups:
+    with temporary_table(aggregate_many(star, views)) as groups:
         airlines, months, airports = (groups.where(F.col("view") == view) for view in views)
         cards = add_up(months.groupBy()).select(
             F.coalesce("flights", F.lit(0)).alias("flights"),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,7 +11,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from flightloom.sources.files import Folder
+from flightloom.sources.files import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -24,7 +23,6 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A refresh has more stages than the default cache of generated classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -56,8 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_location(spark: SparkSession, label: str) -> str:
     """A new, unused location in the shared folder. It lasts as long as the application."""
-    shared = Folder(spark, shared_folder(spark))
-    return f"{shared.own_temporary_folder()}/{label}-{uuid.uuid4().hex}"
+    return ScratchFolder(spark, shared_folder(spark)).new_path(label)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -68,19 +65,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as a Parquet table, whose true size then decides whether it is broadcast."""
-    location = scratch_location(rows.sparkSession, "table")
-    rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    return _through_parquet(rows, scratch_location(rows.sparkSession, "table"))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors while several actions read them. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` rows that only the block needs. Unlike a cache, this outlives executors and spares their memory."""
+    with ScratchFolder(rows.sparkSession, shared_folder(rows.sparkSession)).temporary_path() as path:
+        yield _through_parquet(rows, path)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -88,3 +80,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -8,8 +8,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_OWN_FOLDER = f"flightloom-{uuid.uuid4().hex}"
-
 
 class Folder:
     """A folder on a local disk, HDFS or an object store. Names are relative to it."""
@@ -62,12 +60,6 @@ class Folder:
             self.rename(name, f"_replaced/{unique}")
         self.rename(f"_pending/{unique}", name)
 
-    def own_temporary_folder(self) -> str:
-        """The path of a subfolder that only this process uses, and that goes when its JVM ends."""
-        self._system.mkdirs(self._at(_OWN_FOLDER))
-        self._system.deleteOnExit(self._at(_OWN_FOLDER))
-        return self.path(_OWN_FOLDER)
-
     def rename(self, old: str, new: str) -> None:
         """Give a file or folder a name that is still free."""
         if self.exists(new) or not self._system.rename(self._at(old), self._at(new)):
@@ -75,3 +67,29 @@ class Folder:
 
     def _at(self, name: str):
         return self._path_class(self.path(name))
+
+
+class ScratchFolder(Folder):
+    """A folder that this process makes for itself inside a shared one. It goes when the JVM ends.
+
+    This is the only place where the library removes files.
+    """
+
+    _NAME = f"flightloom-{uuid.uuid4().hex}"
+
+    def __init__(self, spark: SparkSession, shared_location: str) -> None:
+        super().__init__(spark, f"{shared_location.rstrip('/')}/{self._NAME}")
+        self._system.mkdirs(self._at(""))
+        self._system.deleteOnExit(self._at(""))
+
+    def new_path(self, label: str) -> str:
+        return self.path(f"{label}-{uuid.uuid4().hex}")
+
+    @contextmanager
+    def temporary_path(self) -> Iterator[str]:
+        """A new path whose content is removed at the end of the block."""
+        path = self.new_path("temporary")
+        try:
+            yield path
+        finally:
+            self._system.delete(self._path_class(path), True)

@@ -7,8 +7,8 @@ the folders of each table, and creating that file publishes them all at once:
     <location>/_versions/0000000003.json
 
 So a job that stops halfway leaves the published tables as they were, readers never see a mix of two
-loads, and a job can read the table that it is replacing. Nothing is deleted. One job may write to a
-location at a time; a second one fails when it publishes.
+loads, and a job can read the table that it is replacing. Nothing is deleted, and the version files
+must all stay. One job may write to a location at a time; a second one fails when it publishes.
 """
 
 from __future__ import annotations
@@ -40,13 +40,16 @@ def scan_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
 
 def scan_tables(spark: SparkSession, location: str, *tables: Table) -> list[DataFrame]:
     """Read several tables like `scan_table`, all from the same version."""
-    version = TableStore(spark, location).latest()
-    return [
-        version.scan_table(table)
-        if version.has(table)
-        else spark.read.schema(table.schema).parquet(f"{location}/{table.name}.parquet")
-        for table in tables
-    ]
+    store = TableStore(spark, location)
+    version = store.latest()
+
+    def scan(table: Table) -> DataFrame:
+        delivered = f"{table.name}.parquet"
+        if version.has(table) or not store.root.exists(delivered):
+            return version.scan_table(table)
+        return spark.read.schema(table.schema).parquet(store.root.path(delivered))
+
+    return [scan(table) for table in tables]
 
 
 def partitions_of(rows: DataFrame, table: Table) -> list[Partition]:
@@ -70,7 +73,7 @@ class Version:
     def scan_table(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
         """Read a table, or only some of its partitions. Filters on partition columns prune as well."""
         if not self.has(table):
-            raise LookupError(f"{self._root.location} has no published table {table.name}")
+            raise LookupError(f"{self._root.location} has no table {table.name}")
         folders = self.folders[table.name] if partitions is None else self._folders_of(table, partitions)
         reader = self.spark.read.schema(table.schema)
         if folders:

@@ -62,7 +62,7 @@ def _load_batch(lists: CodeLists, draft: Draft, batch: DataFrame) -> None:
     with upserted(draft, STREAMED_FLIGHTS, arrived, earliest_wins) as upsert:
         outcome = F.when(F.col("reason").isNull(), "rows_loaded").otherwise("rows_excluded")
         changes = (
-            arrived.select(F.lit("rows_read").alias("figure"), "copies")
+            upsert.arrived.select(F.lit("rows_read").alias("figure"), "copies")
             .union(upsert.added.select(outcome, F.lit(1)))
             .union(upsert.displaced.select(outcome, F.lit(-1)))
         )

@@ -13,7 +13,7 @@ from flightloom.operators.lookups import any_unresolved, lookup_keys
 from flightloom.operators.profiling import null_profile
 from flightloom.plans.cleaning import CodeLists
 from flightloom.schema import Field, Table
-from flightloom.session import cached, run_together
+from flightloom.session import run_together, temporary_table
 from flightloom.sources.store import Draft, TableStore, partitions_of
 from flightloom.streaming.runner import publish_batches
 from flightloom.tables import FLIGHT_RECORD
@@ -78,10 +78,10 @@ def _count_mismatches(lists: CodeLists, draft: Draft, batch: DataFrame) -> None:
         F.lit(1).alias("reports"),
         any_unresolved(lookups).cast("int").alias("invalid_reports"),
     )
-    with cached(reports.distinct()) as arrived:
+    with temporary_table(reports.distinct()) as arrived:
         counted = draft.scan_table(COUNTED_REPORTS, partitions_of(arrived, COUNTED_REPORTS))
         repeats = counted.join(arrived.select("report_id"), "report_id", "left_semi")
-        with cached(arrived.join(repeats, "report_id", "left_anti")) as new:
+        with temporary_table(arrived.join(repeats, "report_id", "left_anti")) as new:
             days = (
                 new.unionByName(draft.scan_table(CODE_MISMATCHES), allowMissingColumns=True)
                 .groupBy("report_date")

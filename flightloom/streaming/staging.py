@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightloom.plans.staging import FLIGHT_FILES, LAST_SRC_SEQ, accepted_rows, rejected_lines
-from flightloom.session import cached, run_together
+from flightloom.session import run_together, temporary_table
 from flightloom.sources.csv_input import parse_csv, to_line_table
 from flightloom.sources.store import Draft, TableStore, Version
 from flightloom.streaming.runner import publish_batches
@@ -39,7 +39,7 @@ def staged_file_counts(version: Version) -> DataFrame:
 def _stage_batch(draft: Draft, batch: DataFrame) -> None:
     lines = batch if "line_id" in batch.columns else to_line_table(batch)
     last = draft.marks.get(LAST_SRC_SEQ, 0)
-    with cached(parse_csv(lines, FLIGHT_RECORD).withColumn("src_seq", F.col("src_seq") + last)) as parsed:
+    with temporary_table(parse_csv(lines, FLIGHT_RECORD).withColumn("src_seq", F.col("src_seq") + last)) as parsed:
         draft.marks[LAST_SRC_SEQ] = parsed.select(F.coalesce(F.max("src_seq"), F.lit(last))).first()[0]
         run_together(
             draft.spark,

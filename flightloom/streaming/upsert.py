@@ -11,34 +11,34 @@ from pyspark.sql import functions as F
 
 from flightloom.operators.dedupe import join_on_key
 from flightloom.schema import Table
-from flightloom.session import cached
+from flightloom.session import temporary_table
 from flightloom.sources.store import Draft, Partition, partitions_of
 from flightloom.tables import NATURAL_KEY
 
 
 class Upsert(NamedTuple):
-    """What a batch did: the months it had flights in, the rows it added, and the rows that they displaced."""
+    """What a batch did: its rows and their months, those of them that were added, and whom they displaced."""
 
+    arrived: DataFrame
     months: list[Partition]
     added: DataFrame
     displaced: DataFrame
 
 
 @contextmanager
-def upserted(draft: Draft, table: Table, arrived: DataFrame, precedence: Column) -> Iterator[Upsert]:
-    """Store the arrived rows, one per flight, except where the stored row's `precedence` is as high.
+def upserted(draft: Draft, table: Table, flights: DataFrame, precedence: Column) -> Iterator[Upsert]:
+    """Store the rows, one per flight, except where the stored row's `precedence` is as high.
 
     Only the batch's months are read, and only those in which a stored row is displaced are rewritten.
-    `arrived` and the yielded rows are cheap to read inside the block.
+    The yielded rows can be read until the block ends.
     """
     draft.ensure_table(table)
-    with cached(arrived):
+    with temporary_table(flights) as arrived:
         months = partitions_of(arrived, table)
         challengers = arrived.select(*NATURAL_KEY, precedence.alias("_challenge"))
-        rivals = join_on_key(draft.scan_table(table, months), challengers, NATURAL_KEY, "inner")
-        with cached(rivals):
+        with temporary_table(join_on_key(draft.scan_table(table, months), challengers, NATURAL_KEY, "inner")) as rivals:
             displaced = rivals.where(precedence < F.col("_challenge"))
             holding = rivals.where(precedence >= F.col("_challenge")).select(*NATURAL_KEY)
             added = join_on_key(arrived, holding, NATURAL_KEY, "left_anti")
             draft.replace_rows(table, outgoing=displaced, incoming=added)
-            yield Upsert(months, added, displaced)
+            yield Upsert(arrived, months, added, displaced)

@@ -4,7 +4,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from flightloom.session import SHARED_FOLDER_SETTING, cached, materialize, run_together, shared_folder
+from flightloom.session import SHARED_FOLDER_SETTING, materialize, run_together, shared_folder, temporary_table
+from flightloom.sources.files import Folder
 
 
 def session_like(master: str, folder: str | None) -> Mock:
@@ -32,8 +33,16 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
-def test_a_failure_among_parallel_actions_is_raised_and_frees_the_cache(spark):
-    rows = spark.range(3)
-    with pytest.raises(ZeroDivisionError), cached(rows):
-        run_together(spark, rows.count, lambda: 1 / 0)
-    assert not rows.is_cached
+def test_a_temporary_table_goes_at_the_end_of_its_block_and_takes_nothing_with_it(spark):
+    lasting = materialize(spark.range(3))
+    with temporary_table(spark.range(5)) as rows:
+        assert rows.count() == 5
+        folder, name = rows.inputFiles()[0].rsplit("/", 1)
+    assert not Folder(spark, folder).exists(name)
+    assert lasting.count() == 3
+
+
+def test_parallel_actions_give_their_results_in_order_or_raise(spark):
+    assert run_together(spark, spark.range(3).count, lambda: "quick") == [3, "quick"]
+    with pytest.raises(ZeroDivisionError):
+        run_together(spark, spark.range(3).count, lambda: 1 / 0)
