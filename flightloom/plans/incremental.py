@@ -130,9 +130,7 @@ def _facts_from(draft: Draft, matched: DataFrame) -> DataFrame:
 
 def _number_facts(draft: Draft, flights: DataFrame, position: str) -> DataFrame:
     """Give flights the next ids in `position` order. An id is never given out twice."""
-    last = draft.marks.get(LAST_FLIGHT_ID, 0)
-    draft.marks[LAST_FLIGHT_ID] = last + flights.count()
-    return assign_fact_keys(flights, position, "flight_id", after=last)
+    return assign_fact_keys(flights, position, "flight_id", after=draft.advance(LAST_FLIGHT_ID, flights.count()))
 
 
 def _publish_changes(draft: Draft, changed_facts: DataFrame) -> Version:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flightloom.operators.cleaning import conform_types, nan_to_null, normalize_flags
@@ -34,7 +34,9 @@ from flightloom.tables import (
 
 log = logging.getLogger(__name__)
 
-# The mark that holds the highest source position given out so far.
+# Counters that staging keeps for each kind of file: data lines, and the highest source position given out.
+LINES_READ = "lines_read"
+LINES_REJECTED = "lines_rejected"
 LAST_SRC_SEQ = "last_src_seq"
 
 
@@ -50,6 +52,10 @@ class CsvSource:
     def line_table(self) -> Table:
         return Table(f"{self.label}_lines", LINE_FIELDS)
 
+    def mark(self, counter: str) -> str:
+        """The name of the store's mark for one of this source's counters."""
+        return f"{self.label}_{counter}"
+
     def read_lines(self, spark: SparkSession, location: str) -> DataFrame:
         """The lines of, say, `flights*.csv` in a folder, or of its line table `flight_lines.parquet`."""
         if Folder(spark, location).exists(f"{self.line_table.name}.parquet"):
@@ -89,8 +95,8 @@ def staging_counts(version: Version, sources: Sequence[CsvSource] = ALL_FILES) -
         missing_gps = F.count_if(F.col("latitude").isNull()) if source is AIRPORT_FILES else F.lit(None)
         return version.scan_table(source.staged).select(
             F.lit(source.label).alias("table_name"),
-            F.lit(version.marks[f"{source.label}_lines_read"]).cast("bigint").alias("rows_read"),
-            F.lit(version.marks[f"{source.label}_lines_rejected"]).cast("bigint").alias("rows_rejected"),
+            F.lit(version.marks[source.mark(LINES_READ)]).cast("bigint").alias("rows_read"),
+            F.lit(version.marks[source.mark(LINES_REJECTED)]).cast("bigint").alias("rows_rejected"),
             F.count("*").alias("row_count"),
             missing_gps.cast("bigint").alias("missing_gps"),
         )
@@ -98,32 +104,35 @@ def staging_counts(version: Version, sources: Sequence[CsvSource] = ALL_FILES) -
     return union_all(counts(source) for source in sources)
 
 
-def accepted_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull())
-
-
-def rejected_lines(parsed: DataFrame, source: CsvSource) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull()).withColumn("table_name", F.lit(source.label))
+def append_lines(draft: Draft, source: CsvSource, lines: DataFrame) -> None:
+    """Stage whole files after those already staged, and quarantine the lines that are refused."""
+    last = draft.marks.get(source.mark(LAST_SRC_SEQ), 0)
+    seen = Observation()
+    parsed = parse_csv(lines, source.record).observe(
+        seen,
+        F.count("*").alias(LINES_READ),
+        F.count("reason").alias(LINES_REJECTED),
+        F.max("src_seq").alias(LAST_SRC_SEQ),
+    )
+    positioned = parsed.withColumn("src_seq", F.col("src_seq") + last)
+    refused = draft.append_where(source.staged, positioned, F.col("reason").isNull())
+    draft.append_table(REJECTED_LINES, refused.withColumn("table_name", F.lit(source.label)))
+    for counter, amount in seen.get.items():
+        draft.advance(source.mark(counter), amount or 0)
 
 
 def _stage_source(draft: Draft, source: CsvSource, lines: DataFrame) -> None:
-    with temporary_table(parse_csv(lines, source.record)) as parsed:
-        read, rejected, last = parsed.select(F.count("*"), F.count("reason"), F.max("src_seq")).first()
-        run_together(
-            draft.spark,
-            lambda: draft.replace_table(source.staged, accepted_rows(parsed)),
-            lambda: draft.replace_partitions(REJECTED_LINES, rejected_lines(parsed, source), [(source.label,)]),
-        )
-    draft.marks.update({f"{source.label}_lines_read": read, f"{source.label}_lines_rejected": rejected})
-    if source is FLIGHT_FILES:
-        draft.marks[LAST_SRC_SEQ] = last or 0
+    draft.truncate(source.staged)
+    draft.truncate(REJECTED_LINES, [(source.label,)])
+    draft.marks.update({source.mark(counter): 0 for counter in (LINES_READ, LINES_REJECTED, LAST_SRC_SEQ)})
+    append_lines(draft, source, lines)
 
 
 def import_flights(flights: DataFrame, staging: TableStore) -> Version:
     """Replace the staged flights with records that are already typed and positioned."""
     draft = staging.draft()
     draft.replace_table(FLIGHTS, flights)
-    draft.marks[LAST_SRC_SEQ] = draft.scan_table(FLIGHTS).select(F.max("src_seq")).first()[0] or 0
+    draft.marks[FLIGHT_FILES.mark(LAST_SRC_SEQ)] = draft.scan_table(FLIGHTS).select(F.max("src_seq")).first()[0] or 0
     return draft.publish()
 
 
@@ -139,10 +148,9 @@ def append_to_staging(delivery: DataFrame, staging: TableStore) -> Version:
     draft = staging.draft()
     if not draft.has(FLIGHTS):
         raise LookupError(f"Stage or import flights at {staging.root.location} before appending to them")
-    last = draft.marks.get(LAST_SRC_SEQ, 0)
     with temporary_table(reports.withColumn("reason", rejection_reason(FLIGHT_RECORD))) as judged:
-        accepted = accepted_rows(judged)
-        draft.marks[LAST_SRC_SEQ] = last + accepted.count()
+        accepted = judged.where(F.col("reason").isNull())
+        last = draft.advance(FLIGHT_FILES.mark(LAST_SRC_SEQ), accepted.count())
         run_together(
             draft.spark,
             lambda: draft.append_table(FLIGHTS, assign_fact_keys(accepted, "report_id", "src_seq", after=last)),

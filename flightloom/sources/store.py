@@ -22,7 +22,8 @@ from collections import Counter
 from collections.abc import Collection, Sequence
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightloom.operators.cleaning import conform_types
 from flightloom.schema import Table
@@ -74,42 +75,65 @@ class Version:
         """Read a table, or only some of its partitions. Filters on partition columns prune as well."""
         if not self.has(table):
             raise LookupError(f"{self._root.location} has no table {table.name}")
-        folders = self.folders[table.name] if partitions is None else self._folders_of(table, partitions)
+        folders = self._folders_of(table, partitions)
         reader = self.spark.read.schema(table.schema)
         if folders:
             reader = reader.option("basePath", self._root.path(table.name))
         rows = reader.parquet(*map(self._root.path, folders)).drop("write")
         return rows if rows.columns == table.columns else rows.select(table.columns)
 
-    def _folders_of(self, table: Table, partitions: Collection[Partition]) -> list[str]:
-        endings = tuple(_partition_path(table, values) for values in partitions)
+    def _folders_of(self, table: Table, partitions: Collection[Partition] | None) -> list[str]:
+        endings = "" if partitions is None else tuple(_partition_path(table, values) for values in partitions)
         return [folder for folder in self.folders[table.name] if folder.endswith(endings)]
 
 
 class Draft(Version):
     """The next version. It reads its own writes, and nobody else sees them before `publish`."""
 
-    # Lets several threads replace different partitions of one table.
+    # Lets several threads change different partitions of one table.
     _listing_lock = threading.Lock()
 
     def ensure_table(self, table: Table) -> None:
         """Create a table unless it exists."""
         self.folders.setdefault(table.name, [])
 
+    def truncate(self, table: Table, partitions: Collection[Partition] | None = None) -> None:
+        """Empty a table or some of its partitions. Rows that were read from them stay readable."""
+        with self._listing_lock:
+            self.ensure_table(table)
+            emptied = set(self._folders_of(table, partitions))
+            self.folders[table.name] = [folder for folder in self.folders[table.name] if folder not in emptied]
+
     def append_table(self, table: Table, rows: DataFrame) -> None:
         """Add rows, matching columns by name and applying declared defaults."""
-        self.replace_partitions(table, rows, [])
+        folder = f"{table.name}/write={self._new_write()}"
+        rows = conform_types(rows, table)
+        if table.partition_by:
+            # Sorting by ranges splits a large partition over many tasks and gives a small one few files.
+            rows = rows.orderBy(*dict.fromkeys((*table.partition_by, *table.sort_by, *table.primary_key)))
+        rows.write.partitionBy(*table.partition_by).parquet(self._root.path(folder))
+        self._add_folders(table, folder + _partition_path(table, ["*"] * len(table.partition_by)))
+
+    def append_where(self, table: Table, rows: DataFrame, accepted: Column) -> DataFrame:
+        """Add the accepted rows to an unpartitioned table and return the others, computing `rows` only once.
+
+        `rows` must have the declared columns and types already.
+        """
+        write = self._new_write()
+        routed = rows.withColumn("write", F.when(accepted, write).otherwise(f"{write}-refused"))
+        routed.write.mode("append").partitionBy("write").parquet(self._root.path(table.name))
+        self._add_folders(table, f"{table.name}/write={write}")
+        refused = self._root.glob(f"{table.name}/write={write}-refused")
+        return self.spark.read.schema(rows.schema).parquet(*map(self._root.path, refused))
 
     def replace_table(self, table: Table, rows: DataFrame) -> None:
-        self.folders[table.name] = self._write(table, rows)
+        self.truncate(table)
+        self.append_table(table, rows)
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Take out the given partitions and add `rows`. Files of the other partitions stay untouched."""
-        self.ensure_table(table)
-        written = self._write(table, rows)
-        with self._listing_lock:
-            replaced = set(self._folders_of(table, partitions))
-            self.folders[table.name] = [old for old in self.folders[table.name] if old not in replaced] + written
+        self.truncate(table, partitions)
+        self.append_table(table, rows)
 
     def replace_rows(self, table: Table, outgoing: DataFrame, incoming: DataFrame) -> None:
         """Take out the rows with the primary keys of `outgoing`, and add `incoming`.
@@ -121,19 +145,24 @@ class Draft(Version):
         staying = self.scan_table(table, partitions).join(outgoing.select(key), key, "left_anti")
         self.replace_partitions(table, staying.unionByName(conform_types(incoming, table)), partitions)
 
+    def advance(self, mark: str, amount: int) -> int:
+        """Add to a mark, and return its value from before."""
+        before = self.marks.get(mark, 0)
+        self.marks[mark] = before + amount
+        return before
+
     def publish(self) -> Version:
         listing = json.dumps({"folders": self.folders, "marks": self.marks}, indent=1, sort_keys=True)
         self._root.create_text(_version_file(self.number), listing)
         return Version(self._root, self.number, **json.loads(listing))
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = f"{table.name}/write=v{self.number}-{uuid.uuid4().hex[:12]}"
-        rows = conform_types(rows, table)
-        if table.partition_by:
-            # Sorting by ranges splits a large partition over many tasks and gives a small one few files.
-            rows = rows.orderBy(*dict.fromkeys((*table.partition_by, *table.sort_by, *table.primary_key)))
-        rows.write.partitionBy(*table.partition_by).parquet(self._root.path(folder))
-        return self._root.glob(folder + _partition_path(table, ["*"] * len(table.partition_by)))
+    def _new_write(self) -> str:
+        return f"v{self.number}-{uuid.uuid4().hex[:12]}"
+
+    def _add_folders(self, table: Table, pattern: str) -> None:
+        written = self._root.glob(pattern)
+        with self._listing_lock:
+            self.folders.setdefault(table.name, []).extend(written)
 
 
 class TableStore:
@@ -181,7 +210,8 @@ class TableStore:
     def create_tables(self, tables: Sequence[Table]) -> Version:
         """Publish the tables afresh, typed and empty."""
         draft = self.draft()
-        draft.folders.update({table.name: [] for table in tables})
+        for table in tables:
+            draft.truncate(table)
         return draft.publish()
 
     def compact(self, table: Table, max_folders: int = 8) -> Version:

@@ -67,4 +67,4 @@ def _load_batch(lists: CodeLists, draft: Draft, batch: DataFrame) -> None:
             .union(upsert.displaced.select(outcome, F.lit(-1)))
         )
         for figure, change in changes.groupBy("figure").sum().collect():
-            draft.marks[figure] = draft.marks.get(figure, 0) + change
+            draft.advance(figure, change)

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flightloom.plans.staging import FLIGHT_FILES, LAST_SRC_SEQ, accepted_rows, rejected_lines
-from flightloom.session import run_together, temporary_table
-from flightloom.sources.csv_input import parse_csv, to_line_table
+from flightloom.plans.staging import FLIGHT_FILES, append_lines
+from flightloom.sources.csv_input import to_line_table
 from flightloom.sources.store import Draft, TableStore, Version
 from flightloom.streaming.runner import publish_batches
-from flightloom.tables import FLIGHT_RECORD, REJECTED_LINES, TRACED_FLIGHTS
+from flightloom.tables import REJECTED_LINES, TRACED_FLIGHTS
 
 
 def start_flight_staging(files: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
@@ -37,12 +36,4 @@ def staged_file_counts(version: Version) -> DataFrame:
 
 
 def _stage_batch(draft: Draft, batch: DataFrame) -> None:
-    lines = batch if "line_id" in batch.columns else to_line_table(batch)
-    last = draft.marks.get(LAST_SRC_SEQ, 0)
-    with temporary_table(parse_csv(lines, FLIGHT_RECORD).withColumn("src_seq", F.col("src_seq") + last)) as parsed:
-        draft.marks[LAST_SRC_SEQ] = parsed.select(F.coalesce(F.max("src_seq"), F.lit(last))).first()[0]
-        run_together(
-            draft.spark,
-            lambda: draft.append_table(TRACED_FLIGHTS, accepted_rows(parsed)),
-            lambda: draft.append_table(REJECTED_LINES, rejected_lines(parsed, FLIGHT_FILES)),
-        )
+    append_lines(draft, FLIGHT_FILES, batch if "line_id" in batch.columns else to_line_table(batch))
