@@ -6,5 +6,5 @@ fitting doesn't grow with the number of flights, and no flight is left out to ke
 
 import datetime
 
-# Models learn from the flights before this day, and are judged on the rest.
+# Models learn from the flights before this day, and are evaluated on the rest.
 HOLDOUT_START = datetime.date(2015, 11, 1)

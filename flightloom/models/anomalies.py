@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flightloom.plans.star import Star
@@ -73,7 +73,7 @@ def detect_unusual_days(spark: SparkSession, location: str, threshold: float = 4
     return unusual_days(airport_days(Star.read(spark, location)), threshold)
 
 
-def _by_date(*group: Column | str):
+def _by_date(*group: Column | str) -> WindowSpec:
     return Window.partitionBy(*group).orderBy("flight_date")
 
 

@@ -13,51 +13,36 @@ from flightloom.session import materialize
 
 FORECAST_START = datetime.date(2016, 1, 4)
 
-# How far back the weekly pattern looks, and how fast a day's weight in the current level fades.
-_PATTERN_DAYS = 364
-_HALF_LIFE_DAYS = 10
+# Whole weeks, so that a year earlier is the same weekday.
+_YEAR_DAYS = 364
 
-# An airline's own pattern counts as much as the common one once a weekday has this many of its flights.
+# How fast a day's weight in the current level fades.
+_HALF_LIFE_DAYS = 4
+
+# Last year's season is smoothed over this many days on either side, which makes three whole weeks.
+_SEASON_REACH_DAYS = 10
+
+# An airline's own weekly pattern counts as much as the common one once a weekday has this many of its flights.
 _PATTERN_PRIOR_FLIGHTS = 2000
 
 
 def forecast_counts(daily: DataFrame, start: datetime.date, days: int) -> DataFrame:
     """From `flights` per airline and date before `start`, a `forecast` for each of the next `days`.
 
-    The forecast is the airline's current level times its factor for the weekday. A date on which no
-    airline has flights is taken for a gap in the data and skipped; any other absent day is a true zero.
+    The forecast is the airline's current level, times its factor for the weekday, times the change that
+    all traffic went through between the same days a year earlier, where that is known.
     """
     history = daily.where(F.col("flight_date") < start)
-    last_known = history.select(F.max("flight_date")).scalar()
-    airlines = history.groupBy("airline_code").agg(F.min("flight_date").alias("first_date"))
-    past = F.sequence(F.greatest("first_date", F.date_sub(last_known, _PATTERN_DAYS - 1)), last_known)
-    future = F.sequence(F.lit(start), F.date_add(F.lit(start), days - 1))
-    calendar = airlines.withColumn("dates", F.concat(past, future)).select(
-        "airline_code", F.explode("dates").alias("flight_date")
-    )
+    series = _with_weekday_factor(_series(history, start, days)).join(_season(history), "flight_date", "left")
 
-    reported = history.select("flight_date", F.lit(0).alias("if_absent")).distinct()
-    series = (
-        calendar.join(history, ["airline_code", "flight_date"], "left")
-        .join(reported, "flight_date", "left")
-        .withColumns({"flights": F.coalesce("flights", "if_absent"), "weekday": F.weekday("flight_date")})
-    )
-    is_known = F.col("flights").isNotNull()
-
-    def total(value: Column | str, *group: str) -> Column:
-        return F.sum(value).over(Window.partitionBy(*group))
-
-    usual = F.avg("flights").over(Window.partitionBy("airline_code"))
-    series = series.withColumn("usual", F.when(is_known, usual).otherwise(0))
-    common = F.coalesce(F.try_divide(total("flights", "weekday"), total("usual", "weekday")), F.lit(1.0))
-    own = F.coalesce(total("flights", "airline_code", "weekday"), F.lit(0))
-    prior = _PATTERN_PRIOR_FLIGHTS
-    series = series.withColumn("factor", (own + prior * common) / (total("usual", "airline_code", "weekday") + prior))
-
-    age = F.datediff(last_known, "flight_date")
-    series = series.withColumn("weight", F.when(is_known, F.pow(0.5, age / _HALF_LIFE_DAYS)))
-    level = F.try_divide(*(total(F.col("weight") * F.col(name), "airline_code") for name in ("flights", "factor")))
-    forecasts = series.withColumn("forecast", F.coalesce(level * F.col("factor"), F.lit(0.0)))
+    def recent(name: str) -> Column:
+        is_known = F.col("flights").isNotNull() & F.col(name).isNotNull()
+        weight = F.when(is_known, F.pow(0.5, F.col("age") / _HALF_LIFE_DAYS))
+        return F.try_divide(_total(weight * F.col(name), "airline_code"), _total(weight, "airline_code"))
+
+    level = F.coalesce(F.try_divide(recent("flights"), recent("factor")), F.lit(0.0))
+    seasonal_change = F.coalesce(F.try_divide("season", recent("season")), F.lit(1.0))
+    forecasts = series.withColumn("forecast", level * F.col("factor") * seasonal_change)
     return forecasts.where(F.col("flight_date") >= start).select("airline_code", "flight_date", "forecast")
 
 
@@ -69,3 +54,43 @@ def forecast_daily_flights(
     daily = materialize(base_totals(Star.read(spark, location), day).select(*day, "flights"))
     compared = forecast_counts(daily, start, days).join(daily, day, "left")
     return compared.select(*day, F.coalesce("flights", F.lit(0)).alias("actual_flights"), "forecast")
+
+
+def _series(history: DataFrame, start: datetime.date, days: int) -> DataFrame:
+    """Each airline's last year and the days to forecast, with their `age` and, where known, their `flights`.
+
+    A date on which no airline has flights is taken for a gap in the data; any other absent day is a true zero.
+    """
+    last_known = history.select(F.max("flight_date")).scalar()
+    airlines = history.groupBy("airline_code").agg(F.min("flight_date").alias("first")).withColumn("last", last_known)
+    past = F.sequence(F.greatest("first", F.date_sub("last", _YEAR_DAYS - 1)), "last")
+    future = F.sequence(F.lit(start), F.date_add(F.lit(start), days - 1))
+    reported = history.select("flight_date", F.lit(0).alias("if_absent")).distinct()
+    return (
+        airlines.withColumn("flight_date", F.explode(F.concat(past, future)))
+        .join(history, ["airline_code", "flight_date"], "left")
+        .join(reported, "flight_date", "left")
+        .withColumns({"flights": F.coalesce("flights", "if_absent"), "age": F.datediff("last", "flight_date")})
+    )
+
+
+def _with_weekday_factor(series: DataFrame) -> DataFrame:
+    """Add how busy each weekday is for the airline, leaning on all airlines where it has few flights."""
+    average = F.avg("flights").over(Window.partitionBy("airline_code"))
+    usual = F.when(F.col("flights").isNotNull(), average).otherwise(0)
+    series = series.withColumns({"usual": usual, "weekday": F.weekday("flight_date")})
+    common = F.coalesce(F.try_divide(_total("flights", "weekday"), _total("usual", "weekday")), F.lit(1.0))
+    flown = F.coalesce(_total("flights", "airline_code", "weekday"), F.lit(0)) + _PATTERN_PRIOR_FLIGHTS * common
+    return series.withColumn("factor", flown / (_total("usual", "airline_code", "weekday") + _PATTERN_PRIOR_FLIGHTS))
+
+
+def _season(history: DataFrame) -> DataFrame:
+    """Per date, all airlines' flights in the weeks around it a year earlier, unless those have a gap."""
+    nearby = F.explode(F.sequence(F.lit(-_SEASON_REACH_DAYS), F.lit(_SEASON_REACH_DAYS))).alias("shift")
+    totals = history.groupBy("flight_date").agg(F.sum("flights").alias("flights")).select("*", nearby)
+    weeks = totals.groupBy(F.date_add("flight_date", F.col("shift") + _YEAR_DAYS).alias("flight_date"))
+    return weeks.agg(F.when(F.count("*") == 2 * _SEASON_REACH_DAYS + 1, F.sum("flights")).alias("season"))
+
+
+def _total(value: Column | str, *group: str) -> Column:
+    return F.sum(value).over(Window.partitionBy(*group))

@@ -91,8 +91,8 @@ def upsert_airports(updates: DataFrame, warehouse: TableStore) -> DataFrame:
     """
     draft = warehouse.draft()
     before = draft.scan_table(DIM_AIRPORTS)
-    judged = updates.withColumn("reason", rejection_reason(AIRPORTS))
-    usable = judged.where(F.col("reason").isNull())
+    checked = updates.withColumn("reason", rejection_reason(AIRPORTS))
+    usable = checked.where(F.col("reason").isNull())
     latest = dedupe_keep_first(usable, ["iata_code"], [F.desc("changed_at"), F.desc("change_id")])
     latest = latest.select(AIRPORTS.columns)
 
@@ -102,7 +102,7 @@ def upsert_airports(updates: DataFrame, warehouse: TableStore) -> DataFrame:
     run_together(
         draft.spark,
         lambda: draft.replace_table(DIM_AIRPORTS, after.hint("rebalance")),
-        lambda: quarantine(draft, REJECTED_AIRPORT_UPDATES, judged),
+        lambda: quarantine(draft, REJECTED_AIRPORT_UPDATES, checked),
     )
     enforce_constraints(draft, [DIM_AIRPORTS])
     return _with_action(draft.publish().scan_table(DIM_AIRPORTS), before)

@@ -14,10 +14,10 @@ from flightloom.schema import Table
 from flightloom.sources.store import Draft, Partition, Version
 
 
-def quarantine(draft: Draft, table: Table, judged: DataFrame) -> None:
+def quarantine(draft: Draft, table: Table, checked: DataFrame) -> None:
     """Set aside the rows that have a `reason`, once each however often they are delivered."""
     key = list(table.primary_key)
-    refused = dedupe_keep_first(judged.where(F.col("reason").isNotNull()), key, key)
+    refused = dedupe_keep_first(checked.where(F.col("reason").isNotNull()), key, key)
     if draft.has(table):
         refused = refused.join(draft.scan_table(table), key, "left_anti")
     draft.append_table(table, refused)

@@ -148,13 +148,13 @@ def append_to_staging(delivery: DataFrame, staging: TableStore) -> Version:
     draft = staging.draft()
     if not draft.has(FLIGHTS):
         raise LookupError(f"Stage or import flights at {staging.root.location} before appending to them")
-    with temporary_table(reports.withColumn("reason", rejection_reason(FLIGHT_RECORD))) as judged:
-        accepted = judged.where(F.col("reason").isNull())
+    with temporary_table(reports.withColumn("reason", rejection_reason(FLIGHT_RECORD))) as checked:
+        accepted = checked.where(F.col("reason").isNull())
         last = draft.advance(FLIGHT_FILES.mark(LAST_SRC_SEQ), accepted.count())
         run_together(
             draft.spark,
             lambda: draft.append_table(FLIGHTS, assign_fact_keys(accepted, "report_id", "src_seq", after=last)),
-            lambda: quarantine(draft, REJECTED_REPORTS, judged),
+            lambda: quarantine(draft, REJECTED_REPORTS, checked),
         )
     return draft.publish()
 

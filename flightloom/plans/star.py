@@ -12,7 +12,7 @@ from flightloom.functions import dates
 from flightloom.plans.cleaning import CodeLists, Staging, flight_date, loaded_flights
 from flightloom.plans.dimensions import observed_dates
 from flightloom.sources.store import TableStore, Version
-from flightloom.tables import DIM_DATE, FACT_FLIGHTS, MEASURES, MONTH
+from flightloom.tables import DIM_DATE, FACT_FLIGHTS, FACT_SOURCE, MEASURES, MONTH
 
 
 def _airport_role(role: str) -> dict[str, str]:
@@ -68,7 +68,8 @@ class Star:
     @classmethod
     def virtual(cls, staging: Staging) -> Star:
         """The star that a refresh would store, as a lazy view: natural keys, and no `flight_id`."""
-        facts = loaded_flights(staging).select(
+        needed = replace(staging, flights=staging.flights.select("src_seq", *FACT_SOURCE))
+        facts = loaded_flights(needed).select(
             F.col("flight_date").alias("date_id"),
             F.col("airline_code").alias("airline_id"),
             F.col("origin_airport").alias("airport_dep_id"),

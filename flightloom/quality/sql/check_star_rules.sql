@@ -4,5 +4,5 @@ UNION ALL SELECT src_seq, 'weekday_range', day_of_week FROM flights WHERE day_of
 UNION ALL SELECT src_seq, 'cancelled_domain', cancelled FROM flights WHERE cancelled NOT IN (0, 1)
 UNION ALL
 SELECT src_seq, 'impossible_date', day
-FROM judged
+FROM checked
 WHERE flight_date IS NULL AND month BETWEEN 1 AND 12 AND day BETWEEN 1 AND 31

@@ -1,2 +1,2 @@
 SELECT count(*) FILTER (copy_no = 2) AS repeated_keys, count(*) FILTER (copy_no > 1) AS surplus_rows
-FROM judged
+FROM checked

@@ -1,4 +1,4 @@
-"""Reading headed CSV files against a declared table, with a verdict on every line.
+"""Reading headed CSV files against a declared table, accounting for every line.
 
 Spark's CSV reader binds all files by one header, can't say which line a row came from, and turns
 bad values into nulls. So the files are read as lines and split by Spark expressions instead.
@@ -93,12 +93,12 @@ def parse_csv(lines: DataFrame, table: Table, null_tokens: Sequence[str] = NULL_
     )
     typed = _data_lines(lines, table, null_tokens).select("*", fields).withColumns({**values, "reason": format_fault})
 
-    judged = normalize_flags(typed, table).withColumn("reason", F.coalesce("reason", rejection_reason(table)))
+    checked = normalize_flags(typed, table).withColumn("reason", F.coalesce("reason", rejection_reason(table)))
     if table.primary_key:
         place = F.row_number().over(Window.partitionBy("reason", *table.primary_key).orderBy("src_seq"))
-        judged = judged.withColumn("reason", F.coalesce("reason", F.when(place > 1, "duplicate_key")))
+        checked = checked.withColumn("reason", F.coalesce("reason", F.when(place > 1, "duplicate_key")))
     rejected_text = F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text")
-    return judged.select("file_name", "row_no", "src_seq", *table.columns, "reason", rejected_text)
+    return checked.select("file_name", "row_no", "src_seq", *table.columns, "reason", rejected_text)
 
 
 def split_fields(line: Column) -> Column:

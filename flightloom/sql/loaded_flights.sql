@@ -1,5 +1,5 @@
 -- Every staged record, with its date if real, its rank among its copies, and which checks it passes.
-judged AS (
+checked AS (
     SELECT *,
         CASE WHEN year BETWEEN 1 AND 9999 THEN try(make_date(year, month, day)) END AS flight_date,
         row_number() OVER (
@@ -19,7 +19,7 @@ outcomes AS (
             WHEN flight_date IS NULL OR day_of_week NOT BETWEEN 1 AND 7 OR cancelled NOT IN (0, 1) THEN 'broken'
             ELSE 'loaded'
         END AS outcome
-    FROM judged
+    FROM checked
 ),
 calendar AS (
     SELECT CAST(row_number() OVER (ORDER BY flight_date) AS INT) AS date_id, flight_date,
@@ -29,7 +29,7 @@ calendar AS (
         day_of_week >= 6 AS is_weekend
     FROM (
         SELECT flight_date, day_of_week
-        FROM judged
+        FROM checked
         WHERE flight_date IS NOT NULL AND day_of_week BETWEEN 1 AND 7
         GROUP BY flight_date, day_of_week
         QUALIFY row_number() OVER (PARTITION BY flight_date ORDER BY count(*) DESC, day_of_week) = 1

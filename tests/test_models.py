@@ -1,4 +1,4 @@
-"""Models are judged on flights that they haven't seen, against a simple rule that they should beat."""
+"""Models are evaluated on flights that they haven't seen, against a simple rule that they should beat."""
 
 from __future__ import annotations
 
@@ -126,6 +126,19 @@ def test_the_forecast_skips_gaps_and_ignores_the_future(spark):
     assert tuples(forecast.forecast_counts(daily, start, 7)) == expected
 
 
+def test_the_forecast_follows_the_season_when_traffic_is_too_large_for_chance_to_hide_it(spark):
+    start = forecast.FORECAST_START
+
+    def flights(ahead: int) -> int:
+        return int(1e7 * (1 - 0.2 * np.cos((ahead - 12) / 365.25 * 2 * np.pi)) * (0.6 if ahead % 7 == 5 else 1))
+
+    history = [("AA", start + datetime.timedelta(ahead), flights(ahead)) for ahead in range(-399, 0)]
+    daily = frame(spark, "airline_code string, flight_date date, flights bigint", history)
+    predicted = [value for *_, value in tuples(forecast.forecast_counts(daily, start, 28))]
+    error = sum(abs(predicted[ahead] - flights(ahead)) for ahead in range(28))
+    assert error < sum(abs(flights(ahead % 7 - 7) - flights(ahead)) for ahead in range(28)) / 2
+
+
 def test_planted_disruptions_are_the_only_unusual_days(spark, tmp_path):
     storm, jam, outage, doubled = (datetime.date(2015, 2, day) for day in (3, 9, 18, 26))
     flights = []
