@@ -1,13 +1,16 @@
-"""The command line. Each command is a function below, and its arguments are its options."""
+"""The command line. Each command and each report is a function, and its arguments are its options."""
 
 from __future__ import annotations
 
 import argparse
+import datetime
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
+from typing import get_args, get_origin
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from flightloom.catalog import GROWING_TABLES, REPORTS
 from flightloom.plans import database, dimensions, end_to_end, exports, incremental, summaries
@@ -29,7 +32,7 @@ from flightloom.streaming.staging import start_flight_staging
 from flightloom.tables import AIRLINES, AIRPORTS, FLIGHT_FEED, FLIGHTS, STAR_TABLES
 
 _COMMANDS: dict[str, Callable[..., None]] = {}
-_CHOICES = {"name": sorted(REPORTS), "table": sorted(GROWING_TABLES)}
+_CHOICES = {"table": sorted(GROWING_TABLES)}
 
 
 def command(function: Callable[..., None]) -> Callable[..., None]:
@@ -80,16 +83,6 @@ def export_sample(spark: SparkSession, staging: str, output: str, seed: int = 1,
     exports.export_sample(Staging.read(spark, staging), output, seed, one_in)
 
 
-@command
-def report(spark: SparkSession, name: str, location: str, output: str = "", show: int = 50) -> None:
-    """Show a report on a staging or warehouse location, or write all of it as CSV files."""
-    rows = REPORTS[name](spark, location)
-    if output:
-        write_csv(rows, output, name)
-    else:
-        rows.show(show, truncate=False)
-
-
 @command
 def refresh_dashboards(spark: SparkSession, warehouse: str, marts: str) -> None:
     """Store the three dashboards' data and the summary cube, all from one version of the star."""
@@ -163,20 +156,20 @@ def star_to_database(spark: SparkSession, warehouse: str, batch_size: int = data
 
 
 @command
-def stream_staging(spark: SparkSession, landing: str, staging: str, interval: str = "") -> None:
+def stream_staging(spark: SparkSession, landing: str, staging: str, interval: str | None = None) -> None:
     """Stage flight CSV files as they land. Without an interval, streams stop when they have caught up."""
     start_flight_staging(stream_csv_text(spark, landing), TableStore(spark, staging), interval).awaitTermination()
 
 
 @command
-def stream_facts(spark: SparkSession, landing: str, staging: str, target: str, interval: str = "") -> None:
+def stream_facts(spark: SparkSession, landing: str, staging: str, target: str, interval: str | None = None) -> None:
     """Load facts from Parquet files of staged flights as they land, checked against staging's lists."""
     flights, lists = stream_parquet(spark, landing, FLIGHTS), CodeLists.read(spark, staging)
     start_fact_load(flights, lists, TableStore(spark, target), interval).awaitTermination()
 
 
 @command
-def stream_reports(spark: SparkSession, landing: str, staging: str, target: str, interval: str = "") -> None:
+def stream_reports(spark: SparkSession, landing: str, staging: str, target: str, interval: str | None = None) -> None:
     """Keep current flights, airline KPIs and both quality monitors up with arriving flight reports."""
     feed, lists = stream_parquet(spark, landing, FLIGHT_FEED), CodeLists.read(spark, staging)
     running = [
@@ -201,19 +194,27 @@ def list_unused(spark: SparkSession, location: str, keep_versions: int = 2) -> N
     print(*TableStore(spark, location).unused_folders(keep_versions), sep="\n")
 
 
+def run_report(report: Callable[..., DataFrame], spark: SparkSession, output: str | None, show: int, **options) -> None:
+    rows = report(spark, **options)
+    if output:
+        write_csv(rows, output, report.__name__)
+    else:
+        rows.show(show, truncate=False)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="flightloom", description="A flight data warehouse on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    commands = parser.add_subparsers(required=True, metavar="command")
     for name, function in _COMMANDS.items():
-        options = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        for parameter in list(inspect.signature(function, eval_str=True).parameters.values())[1:]:
-            options.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                type=parameter.annotation,
-                required=parameter.default is parameter.empty,
-                default=parameter.default,
-                choices=_CHOICES.get(parameter.name),
-            )
+        _add_command(commands, name, function).set_defaults(run=function)
+
+    report_command = commands.add_parser("report", help="Run a report on a staging or warehouse location.")
+    reports = report_command.add_subparsers(required=True, metavar="name")
+    for name, report in REPORTS.items():
+        options = _add_command(reports, name, report)
+        options.add_argument("--output", help="write all rows as CSV files under this location")
+        options.add_argument("--show", type=int, default=50, help="otherwise print this many rows")
+        options.set_defaults(run=partial(run_report, report))
     return parser
 
 
@@ -221,4 +222,23 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("flightloom").setLevel(logging.INFO)
-    _COMMANDS[options.pop("command")](SparkSession.getActiveSession() or build_session(), **options)
+    options.pop("run")(SparkSession.getActiveSession() or build_session(), **options)
+
+
+def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentParser:
+    """Add a subcommand with one option for each of the function's arguments after the session."""
+    description = inspect.getdoc(function)
+    options = commands.add_parser(name, help=description.splitlines()[0], description=description)
+    for parameter in list(inspect.signature(function, eval_str=True).parameters.values())[1:]:
+        kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+        is_required = parameter.default is parameter.empty
+        options.add_argument(
+            f"--{parameter.name.replace('_', '-')}",
+            type=datetime.date.fromisoformat if kind is datetime.date else kind,
+            nargs="+" if get_origin(parameter.annotation) is Sequence else None,
+            choices=_CHOICES.get(parameter.name),
+            required=is_required,
+            default=parameter.default,
+            help=None if is_required or parameter.default is None else "default: %(default)s",
+        )
+    return options

@@ -39,32 +39,29 @@ def reachable_from(legs: DataFrame, hub: str, connection_minutes: int = MIN_CONN
     stop = ["flight_date", "iata_code"]
 
     def arrivals(taken: DataFrame, leg_count: int) -> DataFrame:
-        # `improved_at` is the pass that found the arrival time; it breaks ties in favour of the older one.
-        return taken.select(
-            "flight_date",
-            F.col("destination_airport").alias("iata_code"),
-            "arrives",
-            F.lit(leg_count).alias("improved_at"),
-            F.lit(leg_count).alias("fewest_legs"),
-        )
+        arrived = taken.withColumnRenamed("destination_airport", "iata_code")
+        return arrived.selectExpr(*stop, "arrives", f"{leg_count} AS fewest_legs", "int(NULL) AS best_before")
 
     leg_count = 1
     candidates = arrivals(legs.where(F.col("origin_airport") == hub), leg_count)
     while True:
         best = candidates.groupBy(stop).agg(
-            F.min(F.struct("arrives", "improved_at")).alias("best"), F.min("fewest_legs").alias("fewest_legs")
+            F.min("arrives").alias("arrives"),
+            F.min("fewest_legs").alias("fewest_legs"),
+            (~F.min("arrives").eqNullSafe(F.min("best_before"))).alias("improved"),
         )
-        reached, latest = materialize_and_measure(best.select(*stop, "best.*", "fewest_legs"), F.max("improved_at"))
-        if latest != leg_count:
+        reached, improvements = materialize_and_measure(best, F.count_if("improved"))
+        if not improvements:
             return reached.select(*stop, clock_time(F.col("arrives")).alias("earliest_arrival"), "fewest_legs")
-        ready = reached.where(F.col("improved_at") == leg_count).select(
+        ready = reached.where("improved").select(
             "flight_date",
             F.col("iata_code").alias("origin_airport"),
             (F.col("arrives") + connection_minutes).alias("ready_at"),
         )
         onward = legs.join(ready, ["flight_date", "origin_airport"]).where(F.col("leaves") >= F.col("ready_at"))
         leg_count += 1
-        candidates = reached.unionByName(arrivals(onward, leg_count))
+        known = reached.drop("improved").withColumn("best_before", F.col("arrives"))
+        candidates = known.unionByName(arrivals(onward, leg_count))
 
 
 def same_day_connections(spark: SparkSession, location: str, hub: str = MAIN_HUB) -> DataFrame:

@@ -93,25 +93,25 @@ def count_violations(table: Table, rows: DataFrame, parents: Mapping[str, DataFr
     one scan. Unique keys take another, so that only their own columns are shuffled.
     """
     linked = rows
-    row_checks = {(rule.name, rule.column): f"count_if({rule.broken})" for rule in declared_rules(table)}
+    row_counts = {(rule.name, rule.column): f"count_if({rule.broken})" for rule in declared_rules(table)}
     for field in table.fields:
         if field.references:
             (key,) = field.references.primary_key
             found = Lookup(f"_parent_{field.name}", parents[field.references.name], {field.name: key}, key)
             linked = lookup_keys(linked, [found])
-            row_checks["foreign_key", field.name] = f"count(`{field.name}`) - count({found.name})"
+            row_counts["foreign_key", field.name] = f"count(`{field.name}`) - count({found.name})"
 
-    key_checks = {}
+    key_counts = {}
     for key in table.unique_keys:
         columns = ", ".join(f"`{name}`" for name in key)
-        key_checks["unique", ", ".join(key)] = f"count({columns}) - count(DISTINCT {columns})"
+        key_counts["unique", ", ".join(key)] = f"count({columns}) - count(DISTINCT {columns})"
 
     def tally(checked: DataFrame, checks: dict[tuple[str, str], str]) -> DataFrame:
         counts = ", ".join(f"'{rule}', '{column}', {count}" for (rule, column), count in checks.items())
         per_check = f"stack({len(checks)}, {counts}) AS (rule, column_name, violations)"
         return checked.selectExpr(f"'{table.name}' AS table_name", per_check, "count(*) AS rows_checked")
 
-    return union_all(tally(*scan) for scan in ((linked, row_checks), (rows, key_checks)) if scan[1])
+    return union_all(tally(*scan) for scan in ((linked, row_counts), (rows, key_counts)) if scan[1])
 
 
 def require_no_violations(tallies: DataFrame) -> dict[str, int]:

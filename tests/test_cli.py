@@ -1,10 +1,11 @@
 from __future__ import annotations
 
 import csv
+import datetime
 
 import pytest
 
-from flightloom.cli import main
+from flightloom.cli import build_parser, main
 from flightloom.plans.staging import ALL_FILES
 from tests.builders import small_tables
 
@@ -28,13 +29,21 @@ def test_csv_files_become_an_extract_and_reports(spark, tmp_path, capsys):
     assert len(lines) == 8
 
     main(["audit", f"--warehouse={tmp_path / 'warehouse'}"])
-    main(["report", "--name=top_airlines_by_flights", f"--location={tmp_path / 'warehouse'}"])
+    main(["report", "top_airlines_by_flights", "--top=1", f"--location={tmp_path / 'warehouse'}"])
     printed = capsys.readouterr().out
     assert "'fact_flights': 7" in printed
-    assert printed.index("Beta Lines") < printed.index("Alpha Air")
+    assert "Beta Lines" in printed and "Alpha Air" not in printed
 
 
 def test_an_unknown_report_lists_the_known_ones(capsys):
     with pytest.raises(SystemExit):
-        main(["report", "--name=nothing", "--location=anywhere"])
+        main(["report", "nothing", "--location=anywhere"])
     assert "rollup_date" in capsys.readouterr().err
+
+
+def test_a_report_takes_its_arguments_as_typed_options():
+    parse = build_parser().parse_args
+    diced = parse("report dice_airline_month --location here --airlines AA BB --months 6".split())
+    assert (diced.airlines, diced.months, diced.year) == (["AA", "BB"], [6], 2015)
+    drilled = parse("report drill_through_flights --location here --last-day 2015-02-09".split())
+    assert drilled.last_day == datetime.date(2015, 2, 9)
