@@ -18,6 +18,11 @@ class Folder:
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path_class(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with its file system, for programs other than Spark."""
+        return self._system.makeQualified(self._path_class(self.location)).toUri().toASCIIString()
+
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
