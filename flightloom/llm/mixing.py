@@ -16,6 +16,7 @@ from fractions import Fraction
 from itertools import cycle
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,9 @@ Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source,
 # The plan holds one quota per source and shard. It is made in one process and broadcast, hence a limit.
 MAX_QUOTAS = 4_000_000
 
-_QUOTA_SCHEMA = "source string, source_size long, target double, start long, bounds array<long>"
+_QUOTA_SCHEMA = pa.schema(
+    {"source": "string", "source_size": "int64", "target": "double", "start": "int64", "bounds": pa.list_(pa.int64())}
+)
 
 
 class Quota(NamedTuple):
@@ -88,7 +91,7 @@ def mix_sources(
     if len(sizes) * shards > MAX_QUOTAS:
         raise ValueError(f"Sources times shards exceed {MAX_QUOTAS}; group the sources or use fewer shards")
     quotas = plan_quotas(sizes, weights, share, max_repeats, shards, max_block_tokens, seed)
-    plan = spark.createDataFrame(quotas, _QUOTA_SCHEMA)
+    plan = spark.createDataFrame(pa.Table.from_pylist([quota._asdict() for quota in quotas], _QUOTA_SCHEMA))
 
     planned = lined_up.join(F.broadcast(plan), F.col("group").eqNullSafe(F.col("source")))
     planned = planned.withColumns({"size": F.col("amount"), "pieces": _pieces(max_repeats, shards)})
