@@ -1,19 +1,29 @@
-"""Days on which an airport departs from its normal traffic, delays or cancellations."""
+"""Days on which an airport, or the whole network, departs from its normal traffic, delays or cancellations.
+
+A day with flights is scored on its own. Days without any are scored as whole runs, by all the flights that
+they should have had. So a long outage stands out even at a small airport, never becomes the norm, and costs
+one row however long it is.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flightloom.plans.cleaning import flight_date
 from flightloom.plans.star import Star
+from flightloom.session import materialize
 from flightloom.tables import LATE_MINUTES
 
-# A longer silence means that the airport was out of service, not that its days went missing.
-_LONGEST_GAP_DAYS = 92
-
 # Normal traffic is the median of the same weekday over this many weeks before and after.
 _NEIGHBOUR_WEEKS = 6
 
+# That median may follow the seasons up to this factor from the overall one. A lasting fault takes it further.
+_SEASONAL_FACTOR = 2
+
+# A gap between two days with flights belongs to normal service up to this many times the gaps' upper quartile.
+_ORDINARY_GAP_FACTOR = 5
+
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
 
@@ -21,60 +31,91 @@ _COUNTS = ("flights", "late_departures", "cancellations")
 
 
 def airport_days(star: Star) -> DataFrame:
-    """Flights, late departures and cancellations per departure airport and day, silent days included."""
+    """Flights, late departures and cancellations per departure airport and day with flights."""
     days = star.facts.groupBy("airport_dep_id", "flight_date").agg(
         F.count("*").alias("flights"),
         F.count_if(F.col("departure_delay") >= LATE_MINUTES).alias("late_departures"),
         F.sum("cancelled").alias("cancellations"),
     )
-    days_to_next = F.datediff(F.lead("flight_date").over(_by_date("origin_code")), "flight_date")
-    covered = F.when(days_to_next <= _LONGEST_GAP_DAYS, days_to_next).otherwise(1)
-    spread = star.describe(days, ["origin_code"]).withColumn("covered", covered)
-    return spread.withColumn("days_on", F.explode(F.sequence(F.lit(0), F.col("covered") - 1))).select(
-        F.col("origin_code").alias("iata_code"),
-        F.date_add("flight_date", "days_on").alias("flight_date"),
-        *(F.when(F.col("days_on") == 0, F.col(name)).otherwise(0).alias(name) for name in _COUNTS),
-    )
+    return star.describe(days, ["origin_code"]).select(F.col("origin_code").alias("iata_code"), "flight_date", *_COUNTS)
 
 
-def unusual_days(days: DataFrame, threshold: float) -> DataFrame:
-    """One row per airport, day and `finding`, with the `observed` and `expected` count and a `score`.
+def unusual_days(days: DataFrame, calendar: DataFrame, threshold: float) -> DataFrame:
+    """One row per `finding` from `flight_date` to `last_date`, with the `observed` and `expected` count and a `score`.
 
-    The score is in standard deviations. Counts are compared by their square roots, which gives chance
-    variation the same size at a hub and at an airstrip, and scaled down where an airport varies more
-    than chance. Normal traffic and that scale are medians, so unusual days do not become the norm.
+    `days` are `airport_days`, and `calendar` has the `flight_date`s that the data cover. A null `iata_code` stands
+    for the whole network. The score is in standard deviations, scaled down where a series varies more than chance.
     """
-    weeks = _by_date("iata_code", F.weekday("flight_date")).rowsBetween(-_NEIGHBOUR_WEEKS, _NEIGHBOUR_WEEKS)
-    airport = Window.partitionBy("iata_code")
-
-    def expected(name: str) -> Column:
-        if name == "flights":
-            return F.percentile("flights", 0.5).over(weeks)
-        return F.col("flights") * F.sum(name).over(airport).cast("double") / F.sum("flights").over(airport)
-
-    pairs = {name: F.struct(F.col(name).alias("observed"), expected(name).alias("expected")) for name in _COUNTS}
-    signals = days.withColumns(pairs).unpivot(["iata_code", "flight_date"], list(_COUNTS), "signal", "counts")
-    signals = signals.select("*", "counts.*").withColumn("deviation", _root("observed") - _root("expected"))
-    usual = _MAD_TO_SIGMA * F.median(F.abs("deviation")).over(Window.partitionBy("iata_code", "signal"))
-    scored = signals.withColumn("score", F.col("deviation") / F.greatest(usual, F.lit(1.0)))
-
-    is_traffic = F.col("signal") == "flights"
+    network = days.groupBy("flight_date").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    days = days.unionByName(network, allowMissingColumns=True).withColumn("day", F.unix_date("flight_date"))
+    signals = _day_signals(days).unionByName(_silences(days, calendar))
+
+    is_silence = F.col("is_silence")
+    spread = F.median(F.when(~is_silence, F.abs("deviation"))).over(Window.partitionBy("iata_code", "signal"))
+    scored = signals.withColumn("score", F.col("deviation") / F.greatest(_MAD_TO_SIGMA * spread, F.lit(1.0)))
+    too_few = (F.col("signal") == "flights") & (F.col("score") <= -threshold)
     finding = (
         F.when(F.col("score") >= threshold, F.concat(F.lit("many_"), "signal"))
-        .when(is_traffic & (F.col("score") <= -threshold) & (F.col("observed") == 0), "no_flights")
-        .when(is_traffic & (F.col("score") <= -threshold), "few_flights")
+        .when(too_few & is_silence, "no_flights")
+        .when(too_few, "few_flights")
     )
-    findings = scored.select("iata_code", "flight_date", finding.alias("finding"), "observed", "expected", "score")
+    dates = F.date_from_unix_date("first").alias("flight_date"), F.date_from_unix_date("last").alias("last_date")
+    findings = scored.select("iata_code", *dates, finding.alias("finding"), "observed", "expected", "score")
     return findings.where(F.col("finding").isNotNull())
 
 
 def detect_unusual_days(spark: SparkSession, location: str, threshold: float = 4.0) -> DataFrame:
-    """Flag likely disruptions (many late departures or cancellations) and faulty deliveries (odd traffic)."""
-    return unusual_days(airport_days(Star.read(spark, location)), threshold)
+    """Flag likely disruptions (many late departures or cancellations) and faulty deliveries (odd traffic).
+
+    Every airport is followed to the last date on which any record was delivered, loaded or not.
+    """
+    star = Star.read(spark, location)
+    calendar = materialize(star.dates().select(flight_date().alias("flight_date")))
+    return unusual_days(materialize(airport_days(star)), calendar, threshold)
+
 
+def _day_signals(days: DataFrame) -> DataFrame:
+    """Counts are compared by their square roots, which gives chance the same size at a hub and at an airstrip."""
+    airport, weekday = Window.partitionBy("iata_code"), Window.partitionBy("iata_code", F.pmod("day", 7))
+    overall = F.median("flights").over(weekday)
+    nearby = F.percentile("flights", 0.5).over(weekday.orderBy("day").rowsBetween(-_NEIGHBOUR_WEEKS, _NEIGHBOUR_WEEKS))
 
-def _by_date(*group: Column | str) -> WindowSpec:
-    return Window.partitionBy(*group).orderBy("flight_date")
+    def expected(name: str) -> Column:
+        if name == "flights":
+            return F.least(F.greatest(nearby, overall / _SEASONAL_FACTOR), overall * _SEASONAL_FACTOR)
+        return F.col("flights") * F.sum(name).over(airport).cast("double") / F.sum("flights").over(airport)
+
+    pairs = {name: F.struct(F.col(name).alias("observed"), expected(name).alias("expected")) for name in _COUNTS}
+    signals = days.withColumns(pairs).unpivot(["iata_code", "day"], list(_COUNTS), "signal", "counts")
+    signals = signals.selectExpr("iata_code", "day AS first", "day AS last", "signal", "counts.*", "false is_silence")
+    return signals.withColumn("deviation", _root("observed") - _root("expected"))
+
+
+def _silences(days: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The runs of days without flights, each with the flights that normal service has on those weekdays."""
+    first_day, last_day = (calendar.select(F.unix_date(end("flight_date"))).scalar() for end in (F.min, F.max))
+    # An airport may open at any time, but the network is expected from the first day on.
+    eve = days.sparkSession.range(1).select((first_day - 1).alias("day"))
+    days = days.unionByName(eve, allowMissingColumns=True).withColumn("end", last_day + 1)
+
+    airport, day, following = Window.partitionBy("iata_code"), F.col("day"), F.col("following")
+    days = days.withColumn("following", F.coalesce(F.lead("day").over(airport.orderBy("day")), "end"))
+    is_ordinary = following - day <= _ORDINARY_GAP_FACTOR * F.percentile(following - day, 0.75).over(airport)
+    days = days.withColumn("served_until", F.when(is_ordinary, following).otherwise(day + 1))
+
+    def expected_on(weekday: int) -> Column:
+        def days_between(start: Column, end: Column) -> Column:
+            return F.ceil((end - weekday) / 7) - F.ceil((start - weekday) / 7)
+
+        flights = F.sum(F.when(F.pmod(day, 7) == weekday, F.col("flights"))).over(airport)
+        served = F.sum(days_between(day, F.col("served_until"))).over(airport)
+        return F.coalesce(F.try_divide(flights, served), F.lit(0.0)) * days_between(day + 1, following)
+
+    runs = days.withColumn("expected", sum(map(expected_on, range(7)))).where(following - day > 1)
+    runs = runs.selectExpr("iata_code", "day + 1 AS first", "following - 1 AS last", "0L AS observed", "expected")
+    # The normal deviate that is as rare as no flights at all, whose chance is exp(-expected).
+    deviation = F.expr("-sqrt(greatest(0, 2 * expected - ln(1 + 4 * pi() * expected)))")
+    return runs.withColumns({"signal": F.lit("flights"), "is_silence": F.lit(True), "deviation": deviation})
 
 
 def _root(count: str) -> Column:

@@ -19,6 +19,9 @@ _YEAR_DAYS = 364
 # How fast a day's weight in the current level fades.
 _HALF_LIFE_DAYS = 4
 
+# How fast a day's weight in the weekly pattern fades.
+_PATTERN_HALF_LIFE_DAYS = _YEAR_DAYS
+
 # Last year's season is smoothed over this many days on either side, which makes three whole weeks.
 _SEASON_REACH_DAYS = 10
 
@@ -57,31 +60,33 @@ def forecast_daily_flights(
 
 
 def _series(history: DataFrame, start: datetime.date, days: int) -> DataFrame:
-    """Each airline's last year and the days to forecast, with their `age` and, where known, their `flights`.
+    """Each airline's whole history and the days to forecast, with their `age` and, where known, their `flights`.
 
-    A date on which no airline has flights is taken for a gap in the data; any other absent day is a true zero.
+    A date on which no airline has flights is taken for a gap in the data and left out, so a stray date costs one
+    row. Any other absent day is a true zero.
     """
-    last_known = history.select(F.max("flight_date")).scalar()
-    airlines = history.groupBy("airline_code").agg(F.min("flight_date").alias("first")).withColumn("last", last_known)
-    past = F.sequence(F.greatest("first", F.date_sub("last", _YEAR_DAYS - 1)), "last")
+    airlines = history.groupBy("airline_code").agg(F.min("flight_date").alias("first"))
+    airlines = airlines.withColumn("reported", history.select(F.collect_set("flight_date")).scalar())
+    past = F.filter("reported", lambda date: date >= F.col("first"))
     future = F.sequence(F.lit(start), F.date_add(F.lit(start), days - 1))
-    reported = history.select("flight_date", F.lit(0).alias("if_absent")).distinct()
+    flights = F.coalesce("flights", F.when(F.col("flight_date") < start, 0))
+    age = F.datediff(history.select(F.max("flight_date")).scalar(), "flight_date")
     return (
-        airlines.withColumn("flight_date", F.explode(F.concat(past, future)))
+        airlines.select("airline_code", F.explode(F.concat(past, future)).alias("flight_date"))
         .join(history, ["airline_code", "flight_date"], "left")
-        .join(reported, "flight_date", "left")
-        .withColumns({"flights": F.coalesce("flights", "if_absent"), "age": F.datediff("last", "flight_date")})
+        .withColumns({"flights": flights, "age": age})
     )
 
 
 def _with_weekday_factor(series: DataFrame) -> DataFrame:
     """Add how busy each weekday is for the airline, leaning on all airlines where it has few flights."""
-    average = F.avg("flights").over(Window.partitionBy("airline_code"))
-    usual = F.when(F.col("flights").isNotNull(), average).otherwise(0)
-    series = series.withColumns({"usual": usual, "weekday": F.weekday("flight_date")})
-    common = F.coalesce(F.try_divide(_total("flights", "weekday"), _total("usual", "weekday")), F.lit(1.0))
-    flown = F.coalesce(_total("flights", "airline_code", "weekday"), F.lit(0)) + _PATTERN_PRIOR_FLIGHTS * common
-    return series.withColumn("factor", flown / (_total("usual", "airline_code", "weekday") + _PATTERN_PRIOR_FLIGHTS))
+    weight = F.when(F.col("flights").isNotNull(), F.pow(0.5, F.col("age") / _PATTERN_HALF_LIFE_DAYS)).otherwise(0)
+    flown = weight * F.coalesce("flights", F.lit(0))
+    usual = weight * _total(flown, "airline_code") / _total(weight, "airline_code")
+    series = series.withColumns({"flown": flown, "usual": usual, "weekday": F.weekday("flight_date")})
+    common = F.coalesce(F.try_divide(_total("flown", "weekday"), _total("usual", "weekday")), F.lit(1.0))
+    own = _total("flown", "airline_code", "weekday") + _PATTERN_PRIOR_FLIGHTS * common
+    return series.withColumn("factor", own / (_total("usual", "airline_code", "weekday") + _PATTERN_PRIOR_FLIGHTS))
 
 
 def _season(history: DataFrame) -> DataFrame:

@@ -149,9 +149,46 @@ def test_planted_disruptions_are_the_only_unusual_days(spark, tmp_path):
             state = {"cancelled": int(date == storm), "departure_delay": 60 if date == jam or number < 4 else 0}
             flights.append(record(src_seq=len(flights), flight_number=number, **when, **state))
     found = anomalies.detect_unusual_days(spark, write_tables(tmp_path, **small_tables() | {"flights": flights}))
-    assert tuples(found, "flight_date", "finding") == [
+    planted = [
         (storm, "many_cancellations"),
         (jam, "many_late_departures"),
         (outage, "no_flights"),
         (doubled, "many_flights"),
     ]
+    # The one airport is the whole network too.
+    expected = [(code, *event) for code in (None, "AAA") for event in planted]
+    assert tuples(found, "iata_code", "flight_date", "finding") == expected
+
+
+def test_long_trailing_and_network_wide_outages_are_found_as_single_runs(spark):
+    def date(day: int) -> datetime.date:
+        return datetime.date(2015, 1, 1) + datetime.timedelta(day)
+
+    outages = {"AAA": range(100, 149), "BBB": range(60, 180), "CCC": range(290, 300), None: range(230, 233)}
+    served = [day for day in range(300) if day not in outages[None]]
+    days = [(code, date(day), 30, 3, 0) for code in ("AAA", "BBB", "CCC") for day in served if day not in outages[code]]
+    quiet = np.random.default_rng(0).poisson(0.15, 300)
+    days += [("TINY", date(day), int(quiet[day]), 0, 0) for day in served if quiet[day]]
+    counts = "flights bigint, late_departures bigint, cancellations bigint"
+    days = frame(spark, f"iata_code string, flight_date date, {counts}", days)
+
+    found = anomalies.unusual_days(days, days.select("flight_date"), threshold=4)
+    runs = [*outages.items(), *((code, outages[None]) for code in ("AAA", "BBB", "CCC"))]
+    silences = set(tuples(found.where("finding = 'no_flights'"), "iata_code", "flight_date", "last_date"))
+    assert silences == {(code, date(run[0]), date(run[-1])) for code, run in runs}
+    assert found.where("iata_code = 'TINY'").isEmpty()
+
+
+def test_the_month_with_numeric_airport_codes_is_unusual(spark, sample_dir):
+    network = anomalies.detect_unusual_days(spark, sample_dir).where("iata_code IS NULL AND finding = 'no_flights'")
+    assert (datetime.date(2015, 10, 1), datetime.date(2015, 10, 31)) in tuples(network, "flight_date", "last_date")
+
+
+def test_history_older_than_a_year_informs_the_weekly_pattern(spark):
+    start = forecast.FORECAST_START
+    old = [start - datetime.timedelta(age) for age in range(400, 750)]
+    recent_weekdays = [start - datetime.timedelta(age) for age in range(3, 8)]
+    history = [("AA", date, 20 if date.weekday() == 5 else 100) for date in old + recent_weekdays]
+    daily = frame(spark, "airline_code string, flight_date date, flights bigint", history)
+    week = [value for *_, value in tuples(forecast.forecast_counts(daily, start, 7))]
+    assert week == pytest.approx([100] * 5 + [20, 100])
