@@ -12,11 +12,14 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Collection, Mapping, Sequence
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from flightloom.plans.star import Star, fact_columns_for
+from flightloom.session import run_together
 from flightloom.tables import MEASURES
 
 # Hierarchies run from the coarsest level to the finest, as {level name: attribute}.
@@ -127,12 +130,14 @@ def drill_down(star: Star, path: Sequence[object], hierarchy: Sequence[str] = DR
 
 
 def slice_cube(star: Star, slices: Mapping[str, tuple[str, object]], by: Sequence[str]) -> DataFrame:
-    """The standard measures for independent named slices, each fixing one attribute to one value."""
-    views = aggregate_many(star, {name: [attribute, *by] for name, (attribute, _) in slices.items()})
-    chosen = F.lit(False)
-    for name, (attribute, value) in slices.items():
-        chosen |= (F.col("view") == name) & (F.col(attribute) == value)
-    return views.where(chosen).select(F.col("view").alias("slice"), *by, *STANDARD_MEASURES)
+    """The standard measures for independent named slices, each fixing one attribute to one value.
+
+    Only the facts that fit a slice are read, and each counts once in every slice that it fits.
+    """
+    conditions = run_together(star.facts.sparkSession, *(partial(star.having, *fixed) for fixed in slices.values()))
+    tags = F.explode(F.array(*map(F.when, conditions, slices)))
+    tagged = star.facts.where(reduce(or_, conditions)).withColumn("slice", tags).dropna(subset="slice")
+    return aggregate_measures(star.with_facts(tagged), ["slice", *by]).select("slice", *by, *STANDARD_MEASURES)
 
 
 def dice_cube(star: Star, selections: Mapping[str, Collection[object]], by: Sequence[str]) -> DataFrame:

@@ -118,6 +118,19 @@ class Star:
         chosen = self._members(key, [attribute]).where(F.col(attribute).isin(*values))
         return self.with_facts(self.facts.join(chosen, key, "left_semi"))
 
+    def having(self, attribute: str, value: object) -> Column:
+        """A condition on the facts' own columns, which reaches their scan, for an attribute having a value.
+
+        The keys that it lists are looked up now. They are members of a code list or a calendar, so they are few.
+        """
+        if attribute not in _KEY_OF:
+            return _from_fact(attribute) == value
+        key = _KEY_OF[attribute]
+        chosen = self._members(key, [attribute]).where(F.col(attribute) == value)
+        # As text, a key passes through Python unchanged even if it is a date before the Gregorian reform.
+        texts = chosen.select(F.col(key).cast("string")).collect()
+        return F.col(key).isin([F.lit(text).cast(dict(chosen.dtypes)[key]) for (text,) in texts])
+
     def _members(self, key: str, attributes: Iterable[str]) -> DataFrame:
         if key == "date_id":
             dimension, own_key = self.dates(), key
