@@ -15,6 +15,9 @@ from flightloom.schema import Table
 # How a quarantine table words the reason for each kind of declared rule.
 _REASONS = {"not_null": "null_required", "max_length": "too_long", "range": "bad_value", "domain": "bad_value"}
 
+# One of Spark's bitmaps holds 2^15 values.
+_BITMAP_BITS = 15
+
 
 class ConstraintError(ValueError):
     """Data breaks a declared rule, so it must not be published."""
@@ -90,7 +93,8 @@ def count_violations(table: Table, rows: DataFrame, parents: Mapping[str, DataFr
     """One row per declared constraint: `table_name`, `rule`, `column_name`, `violations`, `rows_checked`.
 
     `parents` holds, by name, the tables that foreign keys point to. Row rules and foreign keys share
-    one scan. Unique keys take another, so that only their own columns are shuffled.
+    one scan. So does a lone `bigint` key, whose values are counted in a bitmap per block of ids before
+    anything is shuffled. Other unique keys take another scan, and only their own columns are shuffled.
     """
     linked = rows
     row_counts = {(rule.name, rule.column): f"count_if({rule.broken})" for rule in declared_rules(table)}
@@ -101,16 +105,24 @@ def count_violations(table: Table, rows: DataFrame, parents: Mapping[str, DataFr
             linked = lookup_keys(linked, [found])
             row_counts["foreign_key", field.name] = f"count(`{field.name}`) - count({found.name})"
 
+    def tally(checked: DataFrame, checks: dict[tuple[str, str], str], rows_checked: str = "count(*)") -> DataFrame:
+        counts = ", ".join(f"'{rule}', '{column}', {count}" for (rule, column), count in checks.items())
+        per_check = f"stack({len(checks)}, {counts}) AS (rule, column_name, violations)"
+        return checked.selectExpr(f"'{table.name}' AS table_name", per_check, f"{rows_checked} AS rows_checked")
+
+    if [field.type for key in table.unique_keys for field in table.pick(*key)] == ["bigint"]:
+        ((name,),) = table.unique_keys
+        distinct = f"bitmap_count(bitmap_construct_agg(`{name}` & {2**_BITMAP_BITS - 1}))"
+        row_counts["unique", name] = f"count(`{name}`) - {distinct}"
+        counts = [F.expr(count).alias(f"_{place}") for place, count in enumerate(["count(*)", *row_counts.values()])]
+        blocks = linked.groupBy(F.shiftright(name, _BITMAP_BITS)).agg(*counts)
+        rows_checked, *sums = (f"coalesce(sum(_{place}), 0)" for place in range(len(counts)))
+        return tally(blocks, dict(zip(row_counts, sums)), rows_checked)
+
     key_counts = {}
     for key in table.unique_keys:
         columns = ", ".join(f"`{name}`" for name in key)
         key_counts["unique", ", ".join(key)] = f"count({columns}) - count(DISTINCT {columns})"
-
-    def tally(checked: DataFrame, checks: dict[tuple[str, str], str]) -> DataFrame:
-        counts = ", ".join(f"'{rule}', '{column}', {count}" for (rule, column), count in checks.items())
-        per_check = f"stack({len(checks)}, {counts}) AS (rule, column_name, violations)"
-        return checked.selectExpr(f"'{table.name}' AS table_name", per_check, "count(*) AS rows_checked")
-
     return union_all(tally(*scan) for scan in ((linked, row_counts), (rows, key_counts)) if scan[1])
 
 

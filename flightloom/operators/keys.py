@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A block spans 2^14 positions, and a stretch spans 2^22 blocks.
+# A block spans 2^14 positions, and a stretch spans 2^25 blocks. So even ids spread over all 64 bits put at
+# most 2^25 counts into one task.
 BLOCK_BITS = 14
-STRETCH_BITS = 22
+STRETCH_BITS = 25
 
 
 def assign_dimension_keys(members: DataFrame, order: Sequence[str], key: str) -> DataFrame:

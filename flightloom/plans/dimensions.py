@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightloom.functions.dates import day_name, is_weekend, iso_week, month_name, quarter_of
+from flightloom.operators.cleaning import conform_types
 from flightloom.operators.constraints import rejection_reason
 from flightloom.operators.dedupe import dedupe_keep_first
 from flightloom.operators.keys import assign_dimension_keys, extend_dimension
@@ -18,6 +19,7 @@ from flightloom.sources.store import Draft, TableStore
 from flightloom.tables import (
     AIRLINES,
     AIRPORTS,
+    APPLIED_AIRPORT_UPDATES,
     DATE_PARTS,
     DIM_AIRPORTS,
     DIM_DATE,
@@ -32,7 +34,17 @@ def observed_dates(records: DataFrame) -> DataFrame:
     The weekday is the supplier's, not the calendar's. Where records disagree the commonest wins,
     and of those the lowest.
     """
-    votes = records.groupBy(*DATE_PARTS, "day_of_week").count().withColumn("flight_date", flight_date())
+    return elected_dates(date_votes(records))
+
+
+def date_votes(records: DataFrame, *totals: Column) -> DataFrame:
+    """The `count` of records, and any other totals, for each date and weekday as supplied."""
+    return records.groupBy(*DATE_PARTS, "day_of_week").agg(F.count("*").alias("count"), *totals)
+
+
+def elected_dates(votes: DataFrame) -> DataFrame:
+    """The `observed_dates` of the records that cast these `date_votes`."""
+    votes = votes.withColumn("flight_date", flight_date())
     weekday = F.min_by("day_of_week", F.struct(-F.col("count"), "day_of_week")).alias("day_of_week")
     dates = votes.where(HAS_CALENDAR_DAY).groupBy(*DATE_PARTS, "flight_date").agg(weekday)
     return dates.select(
@@ -86,15 +98,19 @@ def add_dates(draft: Draft, records: DataFrame) -> None:
 def upsert_airports(updates: DataFrame, warehouse: TableStore) -> DataFrame:
     """Apply whole new versions of airports to the stored dimension; the latest usable one per code wins.
 
+    The winners are stored, so an older change in a later delivery changes nothing.
     Known airports keep their key, new ones take the next keys in code order, and none is removed.
     Returns the dimension with each airport's `action`: inserted, updated or unchanged.
     """
     draft = warehouse.draft()
     before = draft.scan_table(DIM_AIRPORTS)
     checked = updates.withColumn("reason", rejection_reason(AIRPORTS))
-    usable = checked.where(F.col("reason").isNull())
-    latest = dedupe_keep_first(usable, ["iata_code"], [F.desc("changed_at"), F.desc("change_id")])
-    latest = latest.select(AIRPORTS.columns)
+    draft.ensure_table(APPLIED_AIRPORT_UPDATES)
+    usable = conform_types(checked.where(F.col("reason").isNull()), APPLIED_AIRPORT_UPDATES)
+    so_far = draft.scan_table(APPLIED_AIRPORT_UPDATES).union(usable)
+    winners = dedupe_keep_first(so_far, ["iata_code"], [F.desc("changed_at"), F.desc("change_id")])
+    draft.replace_table(APPLIED_AIRPORT_UPDATES, winners)
+    latest = draft.scan_table(APPLIED_AIRPORT_UPDATES).select(AIRPORTS.columns)
 
     revised = latest.join(before.select("iata_code", "airport_id"), "iata_code")
     known = before.join(latest, "iata_code", "left_anti").unionByName(revised)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from flightloom.operators.constraints import count_violations, require_no_violat
 from flightloom.operators.dedupe import dedupe_keep_first
 from flightloom.operators.profiling import union_all
 from flightloom.schema import Table
-from flightloom.sources.store import Draft, Partition, Version
+from flightloom.sources.store import Draft, Version
 
 
 def quarantine(draft: Draft, table: Table, checked: DataFrame) -> None:
@@ -23,20 +23,21 @@ def quarantine(draft: Draft, table: Table, checked: DataFrame) -> None:
     draft.append_table(table, refused)
 
 
-def audit_constraints(
-    version: Version, tables: Sequence[Table], partitions: Collection[Partition] | None = None
-) -> DataFrame:
-    """Count the violations of every declared constraint, in whole tables or in some partitions."""
+def audit_constraints(version: Version, tables: Sequence[Table]) -> DataFrame:
+    """Count the violations of every declared constraint of whole tables."""
+    return union_all(_audit(version, table, version.scan_table(table)) for table in tables)
 
-    def audit(table: Table) -> DataFrame:
-        parents = {f.references.name: version.scan_table(f.references) for f in table.fields if f.references}
-        return count_violations(table, version.scan_table(table, partitions if table.partition_by else None), parents)
 
-    return union_all(audit(table) for table in tables)
+def enforce_constraints(version: Version, tables: Sequence[Table]) -> dict[str, int]:
+    """Raise `ConstraintError` unless the tables, as written, meet their declarations. Returns row counts."""
+    return require_no_violations(audit_constraints(version, tables))
 
 
-def enforce_constraints(
-    version: Version, tables: Sequence[Table], partitions: Collection[Partition] | None = None
-) -> dict[str, int]:
-    """Raise `ConstraintError` unless the tables, as written, meet their declarations. Returns row counts."""
-    return require_no_violations(audit_constraints(version, tables, partitions))
+def enforce_on_written(draft: Draft, tables: Sequence[Table]) -> None:
+    """The same for only the rows that a draft has written. The others passed when they were published."""
+    require_no_violations(union_all(_audit(draft, table, draft.scan_written(table)) for table in tables))
+
+
+def _audit(version: Version, table: Table, rows: DataFrame) -> DataFrame:
+    parents = {field.references.name: field.references for field in table.fields if field.references}
+    return count_violations(table, rows, {name: version.scan_table(parent) for name, parent in parents.items()})

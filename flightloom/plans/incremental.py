@@ -1,27 +1,32 @@
 """Changes to a stored star between full refreshes.
 
-Each job reads and rewrites only the months that its delivery touches, keeps all existing keys,
-and publishes its changes at once or not at all. Running one again changes no stored value.
+Each job reads only the days that its delivery touches, rewrites only the files in which a fact changes, and
+checks only what it wrote. It keeps all existing keys and publishes its changes at once or not at all.
+Running one again changes no stored value.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightloom.operators.cleaning import conform_types
 from flightloom.operators.constraints import ConstraintError
 from flightloom.operators.dedupe import dedupe_keep_first, join_on_key
 from flightloom.operators.keys import assign_fact_keys
-from flightloom.plans.cleaning import CodeLists, latest_reports, loadable, report_version, screen, screen_reports
+from flightloom.operators.profiling import table_counts
+from flightloom.plans import cleaning
+from flightloom.plans.cleaning import CodeLists, latest_reports, loadable, report_version, screen
 from flightloom.plans.dimensions import add_dates
-from flightloom.plans.gates import enforce_constraints, quarantine
+from flightloom.plans.gates import enforce_on_written, quarantine
 from flightloom.plans.summaries import DAILY_SUMMARY, update_daily_summary
-from flightloom.plans.warehouse import LAST_FLIGHT_ID, as_facts
-from flightloom.session import run_together, temporary_table
-from flightloom.sources.store import Draft, TableStore, Version, partitions_of
+from flightloom.plans.warehouse import LAST_FLIGHT_ID, ROWS_READ, as_facts
+from flightloom.session import run_together, temporary_table, totalled_table
+from flightloom.sources.store import FILE, Draft, TableStore, Version, dates_of
 from flightloom.tables import (
     DIM_DATE,
     EXCLUDED_FLIGHTS,
@@ -30,8 +35,11 @@ from flightloom.tables import (
     FACT_SOURCE,
     NATURAL_KEY,
     REJECTED_REPORTS,
+    STAR_TABLES,
 )
 
+log = logging.getLogger(__name__)
+
 _REPORT_COLUMNS = list(dict.fromkeys(("report_id", "reported_at", *FACT_SOURCE, *FACT_KEY)))
 
 
@@ -39,10 +47,12 @@ def append_new_flights(feed: DataFrame, warehouse: TableStore) -> Version:
     """Add the reported flights that the star lacks, each from its first usable report."""
     draft = warehouse.draft()
     first = dedupe_keep_first(_admit_reports(draft, feed), NATURAL_KEY, ["report_id"])
-    with _matched_to_facts(draft, first) as reports:
+    with _matched_to_facts(draft, first) as (reports, unknown):
         new = reports.where(F.col("flight_id").isNull())
-        draft.append_table(FACT_FLIGHTS, as_facts(draft, _number_facts(draft, new, "report_id")))
-        return _publish_changes(draft, new)
+        draft.append_table(FACT_FLIGHTS, as_facts(draft, _number_facts(draft, new, unknown, "report_id")))
+        draft.advance(ROWS_READ, unknown)
+        _settle(draft, new)
+    return draft.publish()
 
 
 def merge_flight_corrections(feed: DataFrame, warehouse: TableStore) -> Version:
@@ -51,11 +61,37 @@ def merge_flight_corrections(feed: DataFrame, warehouse: TableStore) -> Version:
     A fact remembers which report it came from, so an older report in a later feed changes nothing.
     """
     draft = warehouse.draft()
-    with _matched_to_facts(draft, latest_reports(_admit_reports(draft, feed))) as reports:
+    merge_reports(draft, feed)
+    return draft.publish()
+
+
+def merge_reports(draft: Draft, feed: DataFrame) -> None:
+    """What `merge_flight_corrections` does, within a draft."""
+    with _matched_to_facts(draft, latest_reports(_admit_reports(draft, feed))) as (reports, unknown):
         changes = reports.where(F.col("_stored.report_id").isNull() | (report_version() > F.col("_stored")))
         updates = changes.where(F.col("flight_id").isNotNull())
-        draft.replace_rows(FACT_FLIGHTS, outgoing=updates, incoming=_facts_from(draft, changes))
-        return _publish_changes(draft, changes)
+        draft.replace_rows(FACT_FLIGHTS, outgoing=updates, incoming=_facts_from(draft, changes, unknown, "report_id"))
+        draft.advance(ROWS_READ, unknown)
+        _settle(draft, changes)
+
+
+def merge_staged_flights(draft: Draft, records: DataFrame) -> None:
+    """Load more staged records, so that the star is as if they had been there from the start.
+
+    A record counts if it lies earlier in the source than the one that its flight has so far. It then takes that
+    one's place among the facts or the excluded flights, but never overwrites what a report has said.
+    """
+    first = cleaning.first_records(records.select("src_seq", *FACT_SOURCE))
+    screened = cleaning.fill_operated(screen(first, CodeLists.of_warehouse(draft)))
+    add_dates(draft, records)
+    with totalled_table(screened, records=F.sum("copies")) as (arrived, totals):
+        draft.advance(ROWS_READ, totals["records"])
+        excluded = join_on_key(draft.scan_table(EXCLUDED_FLIGHTS, with_file=True), arrived, NATURAL_KEY, "left_semi")
+        for name, stored, key in (("_fact", _facts_for(draft, arrived), FACT_KEY), ("_excluded", excluded, NATURAL_KEY)):
+            arrived = join_on_key(arrived, stored.select(*key, F.struct("*").alias(name)), key, "left")
+        earlier = arrived.where("coalesce(src_seq < least(_fact.src_seq, _excluded.src_seq), true)")
+        with totalled_table(earlier, unknown=F.expr("count_if(reason IS NULL AND _fact IS NULL)")) as (winners, totals):
+            _replace_first_records(draft, winners, totals["unknown"])
 
 
 def fact_origin() -> Column:
@@ -68,74 +104,113 @@ def fact_origin() -> Column:
 def reload_month(feed: DataFrame, warehouse: TableStore, year: int, month: int, allow_empty: bool = False) -> Version:
     """Replace all facts of one month with the latest usable reports for it. Other reports are ignored.
 
-    A delivery without one usable report is more likely a mistake than an empty month, so it is
-    refused unless `allow_empty` is set.
+    The month's excluded flights go too, so no later job can revive them. A delivery without one usable
+    report is more likely a mistake than an empty month, so it is refused unless `allow_empty` is set.
     """
-    draft = warehouse.draft()
-    delivery = feed.where((F.col("year") == year) & (F.col("month") == month))
-    with _matched_to_facts(draft, latest_reports(_admit_reports(draft, delivery))) as reports:
-        if not allow_empty and reports.isEmpty():
-            raise ConstraintError(f"The delivery has no usable report for {year}-{month:02d}")
+    draft, in_month = warehouse.draft(), (F.col("year") == year) & (F.col("month") == month)
+    with _matched_to_facts(draft, latest_reports(_admit_reports(draft, feed.where(in_month)))) as (reports, unknown):
         removed = draft.scan_table(FACT_FLIGHTS, [(year, month)])
-        draft.replace_partitions(FACT_FLIGHTS, _facts_from(draft, reports), [(year, month)])
-        return _publish_changes(draft, reports.unionByName(removed, allowMissingColumns=True))
+        excluded = draft.scan_table(EXCLUDED_FLIGHTS, with_file=True).where(in_month)
+        delivered, *replaced = run_together(draft.spark, reports.count, removed.count, excluded.count)
+        if not delivered and not allow_empty:
+            raise ConstraintError(f"The delivery has no usable report for {year}-{month:02d}")
+        draft.replace_partitions(FACT_FLIGHTS, _facts_from(draft, reports, unknown, "report_id"), [(year, month)])
+        draft.replace_rows(EXCLUDED_FLIGHTS, outgoing=excluded, incoming=excluded.limit(0))
+        draft.advance(ROWS_READ, delivered - sum(replaced))
+        _settle(draft, reports.unionByName(removed, allowMissingColumns=True))
+    return draft.publish()
 
 
 def readmit_excluded_flights(warehouse: TableStore) -> Version:
-    """Load the excluded flights whose codes the dimensions have come to know, without reading staging.
+    """Load the excluded flights whose codes the dimensions have come to know, without reading staging."""
+    draft = warehouse.draft()
+    readmit(draft, draft.scan_table(EXCLUDED_FLIGHTS, with_file=True))
+    return draft.publish()
+
+
+def readmit(draft: Draft, excluded: DataFrame) -> None:
+    """Load those of some excluded rows, read `with_file` and one per flight, that pass the checks now.
 
-    A flight that a report has supplied in the meantime keeps that fact, and just stops being excluded.
+    A flight that has a fact by now keeps it, and just stops being excluded.
     """
-    draft = warehouse.draft()
-    screened = screen(draft.scan_table(EXCLUDED_FLIGHTS), CodeLists.of_warehouse(draft))
-    draft.replace_table(EXCLUDED_FLIGHTS, screened.where(F.col("reason").isNotNull()))
-    with temporary_table(loadable(screened)) as admitted:
-        with temporary_table(join_on_key(admitted, _facts_for(draft, admitted), FACT_KEY, "left_anti")) as new:
-            draft.append_table(FACT_FLIGHTS, as_facts(draft, _number_facts(draft, new, "src_seq")))
-            return _publish_changes(draft, new)
+    with temporary_table(loadable(screen(excluded, CodeLists.of_warehouse(draft)))) as admitted:
+        draft.replace_rows(EXCLUDED_FLIGHTS, outgoing=admitted, incoming=excluded.limit(0))
+        unknown = join_on_key(admitted, _facts_for(draft, admitted), FACT_KEY, "left_anti")
+        with totalled_table(unknown, rows=F.count("*")) as (new, totals):
+            draft.append_table(FACT_FLIGHTS, as_facts(draft, _number_facts(draft, new, totals["rows"], "src_seq")))
+            _settle(draft, new)
+
+
+def report_row_counts(version: Version) -> dict[str, int]:
+    """Log and return how many rows the star's tables and the excluded flights have."""
+    tables = {table.name: version.scan_table(table) for table in (*STAR_TABLES, EXCLUDED_FLIGHTS)}
+    counts = dict(table_counts(tables).collect())
+    log.info("Version %d holds %s", version.number, counts)
+    return counts
 
 
 def _admit_reports(draft: Draft, feed: DataFrame) -> DataFrame:
     """Quarantine the unusable reports, add the others' dates to the calendar, and return those others."""
-    screened = screen_reports(feed, CodeLists.of_warehouse(draft))
+    screened = cleaning.screen_reports(feed, CodeLists.of_warehouse(draft))
     usable = loadable(screened).select(_REPORT_COLUMNS)
     run_together(draft.spark, lambda: quarantine(draft, REJECTED_REPORTS, screened), lambda: add_dates(draft, usable))
     return usable
 
 
 def _facts_for(draft: Draft, flights: DataFrame) -> DataFrame:
-    """The stored facts of the flights in a temporary table.
+    """The stored facts of the flights in a temporary table, with their files.
 
     Spark knows that table's size. A small delivery is broadcast and the stored facts are only scanned;
     a large one is joined by shuffle.
     """
-    stored = draft.scan_table(FACT_FLIGHTS, partitions_of(flights, FACT_FLIGHTS))
+    stored = draft.scan_dates(FACT_FLIGHTS, dates_of(flights), with_file=True)
     return join_on_key(stored, flights.select(*FACT_KEY), FACT_KEY, "left_semi")
 
 
 @contextmanager
-def _matched_to_facts(draft: Draft, one_per_flight: DataFrame) -> Iterator[DataFrame]:
-    """Reports, each with the `flight_id`, `src_seq` and `_stored` version of its fact, if any."""
+def _matched_to_facts(draft: Draft, one_per_flight: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """Reports, each with the `flight_id`, `src_seq`, file and `_stored` version of its fact, and how many have none."""
     with temporary_table(one_per_flight) as reports:
-        facts = _facts_for(draft, reports).select(*FACT_KEY, "flight_id", "src_seq", report_version().alias("_stored"))
-        with temporary_table(join_on_key(reports, facts, FACT_KEY, "left")) as matched:
-            yield matched
+        lineage = "flight_id", "src_seq", FILE, report_version().alias("_stored")
+        matched = join_on_key(reports, _facts_for(draft, reports).select(*FACT_KEY, *lineage), FACT_KEY, "left")
+        with totalled_table(matched, unknown=F.count_if(F.col("flight_id").isNull())) as (table, totals):
+            yield table, totals["unknown"]
+
+
+def _replace_first_records(draft: Draft, winners: DataFrame, unknown: int) -> None:
+    """Put records in the place of the `_fact` or the `_excluded` row, if any, that their flight had."""
+    passes, reported = F.col("reason").isNull(), F.col("_fact.report_id").isNotNull()
+    loaded = winners.where(passes & ~reported).withColumn("flight_id", F.col("_fact.flight_id"))
+    retraced = F.col("_fact").withField("src_seq", F.when(passes, F.col("src_seq")))
+    kept = winners.where(reported).select(retraced.alias("fact")).select("fact.*").drop(FILE)
+    incoming = conform_types(_facts_from(draft, loaded, unknown, "src_seq"), FACT_FLIGHTS).unionByName(kept)
+
+    def displaced(name: str) -> DataFrame:
+        return winners.where(F.col(name).isNotNull()).select(f"{name}.*")
+
+    run_together(
+        draft.spark,
+        lambda: draft.replace_rows(FACT_FLIGHTS, outgoing=displaced("_fact"), incoming=incoming),
+        lambda: draft.replace_rows(EXCLUDED_FLIGHTS, outgoing=displaced("_excluded"), incoming=winners.where(~passes)),
+    )
+    _settle(draft, winners)
 
 
-def _facts_from(draft: Draft, matched: DataFrame) -> DataFrame:
-    """The facts for matched reports. A known flight keeps its id, and new ones take the next ids."""
+def _facts_from(draft: Draft, matched: DataFrame, unknown: int, position: str) -> DataFrame:
+    """The facts for matched flights. A known one keeps its id, and the `unknown` others take the next ids."""
     is_new = F.col("flight_id").isNull()
-    return as_facts(draft, matched.where(~is_new).unionByName(_number_facts(draft, matched.where(is_new), "report_id")))
+    numbered = _number_facts(draft, matched.where(is_new), unknown, position)
+    return as_facts(draft, matched.where(~is_new).unionByName(numbered))
 
 
-def _number_facts(draft: Draft, flights: DataFrame, position: str) -> DataFrame:
-    """Give flights the next ids in `position` order. An id is never given out twice."""
-    return assign_fact_keys(flights, position, "flight_id", after=draft.advance(LAST_FLIGHT_ID, flights.count()))
+def _number_facts(draft: Draft, flights: DataFrame, count: int, position: str) -> DataFrame:
+    """Give `count` flights the next ids in `position` order. An id is never given out twice."""
+    return assign_fact_keys(flights, position, "flight_id", after=draft.advance(LAST_FLIGHT_ID, count))
 
 
-def _publish_changes(draft: Draft, changed_facts: DataFrame) -> Version:
-    steps = [lambda: enforce_constraints(draft, [DIM_DATE, FACT_FLIGHTS], partitions_of(changed_facts, FACT_FLIGHTS))]
+def _settle(draft: Draft, changed_facts: DataFrame) -> None:
+    """Check what was written, and bring the daily summary in step if there is one."""
+    steps = [lambda: enforce_on_written(draft, [DIM_DATE, FACT_FLIGHTS])]
     if draft.has(DAILY_SUMMARY):
         steps.append(lambda: update_daily_summary(draft, changed_facts))
     run_together(draft.spark, *steps)
-    return draft.publish()

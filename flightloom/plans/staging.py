@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,6 +26,7 @@ from flightloom.sources.store import Draft, TableStore, Version, scan_table
 from flightloom.tables import (
     AIRLINES,
     AIRPORTS,
+    APPENDED_REPORTS,
     FLIGHT_FEED,
     FLIGHT_RECORD,
     FLIGHTS,
@@ -56,27 +59,59 @@ class CsvSource:
         """The name of the store's mark for one of this source's counters."""
         return f"{self.label}_{counter}"
 
-    def read_lines(self, spark: SparkSession, location: str) -> DataFrame:
-        """The lines of, say, `flights*.csv` in a folder, or of its line table `flight_lines.parquet`."""
-        if Folder(spark, location).exists(f"{self.line_table.name}.parquet"):
-            return scan_table(spark, location, self.line_table)
-        return scan_csv_lines(spark, f"{location}/{self.staged.name}*.csv*")
-
 
 AIRLINE_FILES = CsvSource("airline", AIRLINES, AIRLINES)
 AIRPORT_FILES = CsvSource("airport", AIRPORTS, AIRPORTS)
 FLIGHT_FILES = CsvSource("flight", FLIGHT_RECORD, TRACED_FLIGHTS)
 ALL_FILES = (AIRLINE_FILES, AIRPORT_FILES, FLIGHT_FILES)
+DEFAULT_PATTERNS = {AIRLINE_FILES: "airline*", AIRPORT_FILES: "airport*", FLIGHT_FILES: "*"}
+
+# Plain, or compressed in a way that Spark can read. Spark takes names that start with _ or . for hidden files.
+_CSV_FILE = re.compile(r"[^_.].*\.csv(\.(bz2|deflate|gz|lz4|snappy|zst))?", re.IGNORECASE)
 
 
 def load_staging(
-    spark: SparkSession, input_location: str, staging_location: str, sources: Sequence[CsvSource] = ALL_FILES
+    spark: SparkSession,
+    input_location: str,
+    staging_location: str,
+    sources: Sequence[CsvSource] = ALL_FILES,
+    patterns: Mapping[CsvSource, str] | None = None,
 ) -> Version:
-    """Replace the staging tables with the CSV files in a folder."""
-    lines = {source: source.read_lines(spark, input_location) for source in sources}
+    """Replace the staging tables with the CSV files in a folder, which `assign_files` tells apart.
+
+    Where the folder has a source's line table, such as `flight_lines.parquet`, that is read instead.
+    """
+    folder = Folder(spark, input_location)
+    tabled = [source for source in sources if folder.exists(f"{source.line_table.name}.parquet")]
+    lines = {source: scan_table(spark, input_location, source.line_table) for source in tabled}
+    files = assign_files(folder.glob("*"), patterns) if len(tabled) < len(sources) else {}
+    for source in sources:
+        if source not in tabled:
+            if not files[source]:
+                raise FileNotFoundError(f"{input_location} has no {source.label} files")
+            paths = (folder.path(re.sub(r"[][{}*?\\]", r"\\\g<0>", name)) for name in files[source])
+            lines[source] = scan_csv_lines(spark, *paths)
     return stage_files(lines, TableStore(spark, staging_location))
 
 
+def assign_files(names: Sequence[str], patterns: Mapping[CsvSource, str] | None = None) -> dict[CsvSource, list[str]]:
+    """Give each CSV file to the first source whose pattern it matches, in any case, and report all other names.
+
+    By default, every CSV file that isn't an airline or an airport file is a flight file.
+    """
+    patterns = {**DEFAULT_PATTERNS, **(patterns or {})}
+    files: dict[CsvSource, list[str]] = {source: [] for source in patterns}
+    for name in names:
+        claims = [source for source, pattern in patterns.items() if fnmatchcase(name.lower(), pattern.lower())]
+        if not _CSV_FILE.fullmatch(name):
+            log.warning("Not staged, as it isn't named like a CSV file: %s", name)
+        elif not claims:
+            log.warning("Not staged, as it matches no source's pattern: %s", name)
+        else:
+            files[claims[0]].append(name)
+    return files
+
+
 def stage_files(lines: Mapping[CsvSource, DataFrame], staging: TableStore) -> Version:
     """Replace each source's staged rows and rejected lines, and publish them together."""
     draft = staging.draft()
@@ -124,6 +159,8 @@ def append_lines(draft: Draft, source: CsvSource, lines: DataFrame) -> None:
 def _stage_source(draft: Draft, source: CsvSource, lines: DataFrame) -> None:
     draft.truncate(source.staged)
     draft.truncate(REJECTED_LINES, [(source.label,)])
+    if source is FLIGHT_FILES:
+        draft.truncate(APPENDED_REPORTS)
     draft.marks.update({source.mark(counter): 0 for counter in (LINES_READ, LINES_REJECTED, LAST_SRC_SEQ)})
     append_lines(draft, source, lines)
 
@@ -132,6 +169,7 @@ def import_flights(flights: DataFrame, staging: TableStore) -> Version:
     """Replace the staged flights with records that are already typed and positioned."""
     draft = staging.draft()
     draft.replace_table(FLIGHTS, flights)
+    draft.truncate(APPENDED_REPORTS)
     draft.marks[FLIGHT_FILES.mark(LAST_SRC_SEQ)] = draft.scan_table(FLIGHTS).select(F.max("src_seq")).first()[0] or 0
     return draft.publish()
 
@@ -141,19 +179,22 @@ def append_to_staging(delivery: DataFrame, staging: TableStore) -> Version:
 
     Columns match by name. Absent or null flags take their default, and NaN becomes null. A report
     that breaks a staging rule is quarantined. One for a flight that is already staged is appended
-    all the same, since staging keeps repeats.
+    all the same, since staging keeps repeats, but a report that an earlier delivery brought is not.
     """
     reports = nan_to_null(conform_types(normalize_flags(delivery, FLIGHT_RECORD), FLIGHT_FEED))
     reports = dedupe_keep_first(reports, ["report_id"], ["report_id"])
     draft = staging.draft()
     if not draft.has(FLIGHTS):
         raise LookupError(f"Stage or import flights at {staging.root.location} before appending to them")
+    draft.ensure_table(APPENDED_REPORTS)
+    reports = reports.join(draft.scan_table(APPENDED_REPORTS), "report_id", "left_anti")
     with temporary_table(reports.withColumn("reason", rejection_reason(FLIGHT_RECORD))) as checked:
         accepted = checked.where(F.col("reason").isNull())
         last = draft.advance(FLIGHT_FILES.mark(LAST_SRC_SEQ), accepted.count())
         run_together(
             draft.spark,
             lambda: draft.append_table(FLIGHTS, assign_fact_keys(accepted, "report_id", "src_seq", after=last)),
+            lambda: draft.append_table(APPENDED_REPORTS, accepted),
             lambda: quarantine(draft, REJECTED_REPORTS, checked),
         )
     return draft.publish()

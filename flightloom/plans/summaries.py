@@ -8,7 +8,7 @@ from flightloom.plans.olap import STANDARD_MEASURES, aggregate_measures, cube
 from flightloom.plans.star import Star
 from flightloom.schema import Field, Table
 from flightloom.session import temporary_table
-from flightloom.sources.store import Draft, TableStore, Version, partitions_of
+from flightloom.sources.store import Draft, TableStore, Version, dates_of
 from flightloom.tables import FACT_FLIGHTS, MONTH
 
 _DAY_AND_AIRLINE = ("flight_date", "airline_id")
@@ -56,12 +56,18 @@ def update_daily_summary(draft: Draft, changed_facts: DataFrame) -> None:
     They are recomputed from their facts, not adjusted by differences, so no error can build up.
     """
     with temporary_table(changed_facts.select(*_DAY_AND_AIRLINE, *MONTH).distinct()) as affected:
-        facts = draft.scan_table(FACT_FLIGHTS, partitions_of(affected, FACT_FLIGHTS))
-        star = Star.stored(draft).with_facts(facts.join(affected, list(_DAY_AND_AIRLINE), "left_semi"))
-        draft.replace_rows(DAILY_SUMMARY, outgoing=affected, incoming=daily_summary(star))
+        dates, key = dates_of(affected), list(_DAY_AND_AIRLINE)
+        star = Star.stored(draft).with_facts(draft.scan_dates(FACT_FLIGHTS, dates).join(affected, key, "left_semi"))
+        outdated = draft.scan_dates(DAILY_SUMMARY, dates, with_file=True).join(affected, key, "left_semi")
+        draft.replace_rows(DAILY_SUMMARY, outgoing=outdated, incoming=daily_summary(star))
 
 
-def build_summary_cube(star: Star, store: TableStore) -> DataFrame:
-    """Store the measures for every combination of airline, departure airport, month and weekend."""
+def summary_cube(star: Star) -> DataFrame:
+    """The measures for every combination of airline, departure airport, month and weekend."""
     cells = cube(star, ["airline_code", "origin_code", "year_month", "is_weekend"])
-    return store.replace_table(SUMMARY_CUBE, cells.withColumnRenamed("origin_code", "origin_airport"))
+    return cells.withColumnRenamed("origin_code", "origin_airport")
+
+
+def build_summary_cube(star: Star, store: TableStore) -> DataFrame:
+    """Store the `summary_cube`, and read it back."""
+    return store.replace_table(SUMMARY_CUBE, summary_cube(star))

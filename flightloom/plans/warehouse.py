@@ -7,22 +7,26 @@ point has changed nothing that readers see, and is simply started again.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightloom.operators.constraints import ConstraintError
-from flightloom.operators.keys import assign_fact_keys
+from flightloom.operators.keys import assign_dimension_keys, assign_fact_keys
 from flightloom.operators.lookups import lookup_keys
-from flightloom.operators.profiling import missing_columns_report, table_counts
+from flightloom.operators.profiling import table_counts
 from flightloom.plans.cleaning import BROKEN, INVALID, CodeLists, Staging, first_records, loadable, screen
-from flightloom.plans.dimensions import airline_dimension, airport_dimension, date_dimension, date_lookup
+from flightloom.plans.dimensions import airline_dimension, airport_dimension, date_lookup, date_votes, elected_dates
 from flightloom.plans.gates import enforce_constraints
 from flightloom.plans.star import Star
 from flightloom.plans.summaries import DAILY_SUMMARY, daily_summary
-from flightloom.session import run_together, temporary_table
+from flightloom.schema import Field
+from flightloom.session import run_together, totalled_table
 from flightloom.sources.store import Draft, TableStore, Version
 from flightloom.tables import (
+    APPLIED_AIRPORT_UPDATES,
+    DATE_PARTS,
     DIM_AIRLINES,
     DIM_AIRPORTS,
     DIM_DATE,
@@ -36,7 +40,7 @@ from flightloom.tables import (
 
 log = logging.getLogger(__name__)
 
-# Marks: the highest flight_id given out so far, and how many staged records the last refresh read.
+# Marks: the highest flight_id given out so far, and the raw records behind the star: facts, excluded and duplicates.
 LAST_FLIGHT_ID = "last_flight_id"
 ROWS_READ = "rows_read"
 
@@ -44,23 +48,22 @@ _EXCLUSIONS = {"invalid_removed": INVALID, "broken_removed": BROKEN}
 
 
 def refresh_warehouse(spark: SparkSession, staging_location: str, warehouse_location: str) -> Version:
-    """Report the missing values in staging, then rebuild the warehouse from it."""
-    staging = Staging.read(spark, staging_location)
-    for column in missing_columns_report(staging.flights, FLIGHT_RECORD.columns).collect():
-        log.info("%s lacks %d values (%.2f%%)", column.column_name, column.missing_count, column.missing_percent)
-    return build_star(staging, TableStore(spark, warehouse_location))
+    """Report the missing values in staging, and rebuild the warehouse from it."""
+    staging, warehouse = Staging.read(spark, staging_location), TableStore(spark, warehouse_location)
+    return build_star(staging, warehouse, assessed=FLIGHT_RECORD.fields)
 
 
-def build_star(staging: Staging, warehouse: TableStore) -> Version:
+def build_star(staging: Staging, warehouse: TableStore, assessed: Sequence[Field] = ()) -> Version:
     """Replace the three dimensions and the facts, with keys starting again at 1.
 
-    Invalid and broken records are quarantined in `excluded_flights`.
+    Invalid and broken records are quarantined in `excluded_flights`. The staged flights are scanned twice: once
+    for their number, their dates and the missing values of the `assessed` columns, and once for the load.
     """
     draft = warehouse.draft()
+    draft.truncate(APPLIED_AIRPORT_UPDATES)
     rows_read, *_ = run_together(
         draft.spark,
-        staging.flights.count,
-        lambda: draft.replace_table(DIM_DATE, date_dimension(staging.flights)),
+        lambda: _write_dates(draft, staging.flights, assessed),
         lambda: draft.replace_table(DIM_AIRLINES, airline_dimension(staging.airlines)),
         lambda: draft.replace_table(DIM_AIRPORTS, airport_dimension(staging.airports)),
     )
@@ -77,6 +80,23 @@ def build_star(staging: Staging, warehouse: TableStore) -> Version:
     return draft.publish()
 
 
+def create_empty_star(airlines: DataFrame, airports: DataFrame, warehouse: TableStore) -> Version:
+    """Start a new warehouse with the two code lists and no dates or facts, for later loads to fill."""
+    draft = warehouse.draft()
+    if draft.has(FACT_FLIGHTS):
+        raise FileExistsError(f"{warehouse.root.location} has a star already")
+    for table in (DIM_DATE, FACT_FLIGHTS, EXCLUDED_FLIGHTS):
+        draft.ensure_table(table)
+    run_together(
+        draft.spark,
+        lambda: draft.replace_table(DIM_AIRLINES, airline_dimension(airlines)),
+        lambda: draft.replace_table(DIM_AIRPORTS, airport_dimension(airports)),
+    )
+    enforce_constraints(draft, [DIM_AIRLINES, DIM_AIRPORTS])
+    draft.marks.update({LAST_FLIGHT_ID: 0, ROWS_READ: 0})
+    return draft.publish()
+
+
 def refresh_counts(version: Version) -> DataFrame:
     """`figure` and `row_count` for what the last refresh read and removed, and for each star table."""
     recorded = {figure: version.marks[figure] for figure in (ROWS_READ, "duplicates_removed", *_EXCLUSIONS)}
@@ -124,27 +144,36 @@ def as_facts(version: Version, flights: DataFrame) -> DataFrame:
     return lookup_keys(flights.withColumns(absent), [date_lookup(version.scan_table(DIM_DATE))])
 
 
+def _write_dates(draft: Draft, flights: DataFrame, assessed: Sequence[Field]) -> int:
+    """Write the date dimension, log the missing values, and return the number of records."""
+    missing = {f"missing_{field.name}": field for field in assessed}
+    counts = (F.expr(f"count_if({_is_missing(field)}) AS {name}") for name, field in missing.items())
+    sums = {name: F.sum(name) for name in ("count", *missing)}
+    with totalled_table(date_votes(flights, *counts), **sums) as (votes, totals):
+        draft.replace_table(DIM_DATE, assign_dimension_keys(elected_dates(votes), DATE_PARTS, "date_id"))
+    for name in filter(totals.get, missing):
+        log.info("%s lacks %d values (%.2f%%)", missing[name].name, totals[name], 100 * totals[name] / totals["count"])
+    return totals["count"]
+
+
+def _is_missing(field: Field) -> str:
+    return f"`{field.name}` IS NULL" + f" OR isnan(`{field.name}`)" * (field.type == "double")
+
+
 def _load_flights(draft: Draft, flights: DataFrame) -> tuple[int, dict[str, int]]:
     """Write the facts and the excluded flights. Returns the number of facts, and of records removed by cause."""
     first = first_records(flights.select("src_seq", *FACT_SOURCE))
-    with temporary_table(screen(first, CodeLists.of_warehouse(draft))) as screened:
-        facts, excluded, (duplicates,) = run_together(
-            draft.spark,
-            lambda: _write_facts(draft, screened),
-            lambda: _write_excluded(draft, screened),
-            screened.select(F.sum(F.col("copies") - 1)).first,
+    causes = {figure: F.count_if(F.col("reason") == reason) for figure, reason in _EXCLUSIONS.items()}
+    causes["duplicates_removed"] = F.sum(F.col("copies") - 1)
+    with totalled_table(screen(first, CodeLists.of_warehouse(draft)), **causes) as (screened, removed):
+        excluded = screened.where(F.col("reason").isNotNull()).hint("rebalance", *DATE_PARTS)
+        facts, _ = run_together(
+            draft.spark, lambda: _write_facts(draft, screened), lambda: draft.replace_table(EXCLUDED_FLIGHTS, excluded)
         )
-    return facts, {"duplicates_removed": duplicates or 0, **excluded}
+    return facts, removed
 
 
 def _write_facts(draft: Draft, screened: DataFrame) -> int:
     """Write and check the facts, and return how many the written table holds."""
     draft.replace_table(FACT_FLIGHTS, as_facts(draft, assign_fact_keys(loadable(screened), "src_seq", "flight_id")))
     return enforce_constraints(draft, [FACT_FLIGHTS])[FACT_FLIGHTS.name]
-
-
-def _write_excluded(draft: Draft, screened: DataFrame) -> dict[str, int]:
-    """Write the excluded flights, and return how many the written table holds for each reason."""
-    draft.replace_table(EXCLUDED_FLIGHTS, screened.where(F.col("reason").isNotNull()).hint("rebalance"))
-    counts = (F.count_if(F.col("reason") == reason).alias(figure) for figure, reason in _EXCLUSIONS.items())
-    return draft.scan_table(EXCLUDED_FLIGHTS).select(*counts).first().asDict()

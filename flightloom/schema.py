@@ -29,8 +29,9 @@ class Field:
 class Table:
     """A flat table with its keys and its layout on disk.
 
-    `partition_by` gives the folder levels and `sort_by` the order within a folder. Together they let
-    Spark skip data in the way that an index would.
+    `partition_by` gives the folder levels, rows with equal `cluster_by` values share files, and `sort_by` is
+    the order within a file. After that order come the two `interleave` columns, which take turns bit by bit, so
+    that either one has a narrow range in each page. Together they let Spark skip data as an index would.
     """
 
     name: str
@@ -38,7 +39,9 @@ class Table:
     primary_key: tuple[str, ...] = ()
     unique: tuple[tuple[str, ...], ...] = ()
     partition_by: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    interleave: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from flightloom.sources.files import ScratchFolder
 
@@ -75,6 +75,15 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
         yield _through_parquet(rows, path)
 
 
+@contextmanager
+def totalled_table(rows: DataFrame, /, **totals: Column) -> Iterator[tuple[DataFrame, dict[str, int]]]:
+    """A `temporary_table`, and counts or sums over it that are taken while it is written. Null reads as 0."""
+    seen = Observation()
+    with temporary_table(rows.observe(seen, *(total.alias(name) for name, total in totals.items()))) as table:
+        figures = seen.get
+        yield table, {name: figures.get(name) or 0 for name in totals}
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -15,7 +15,8 @@ The format:
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,9 +24,9 @@ from pyspark.sql import functions as F
 from flightloom.functions.numbers import parse_double, parse_whole
 from flightloom.operators.cleaning import normalize_flags
 from flightloom.operators.constraints import rejection_reason
-from flightloom.operators.keys import block_offsets, number_in_blocks
+from flightloom.operators.keys import block_offsets, number_in_blocks, total_before
 from flightloom.schema import Field, Table
-from flightloom.session import checkpoint
+from flightloom.session import materialize
 
 # Besides the empty field, these stand for a missing value, quoted or not.
 NULL_TOKENS = ("NA", "N/A", "NULL", "NaN", "None")
@@ -43,32 +44,31 @@ _PLAIN_NUMBERS = {
     "double": r"-?\d{1,18}+(?:\.\d++)?+",
 }
 
-# The low bits of monotonically_increasing_id() count the rows of a task.
-_ROW_BITS = 33
+# What the headers and line counts of a text scan's splits may weigh to be broadcast. Beyond it, lines are shuffled.
+_MAX_BROADCAST_BYTES = 256 << 20
 
 
-def scan_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file, a folder of them or a glob into a line table. Large files are read in parallel."""
-    return to_line_table(spark.read.text(path).select("value", "_metadata"))
+def scan_csv_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """Read CSV files, folders of them or globs into a line table. Large files are read in parallel."""
+    return to_line_table(spark.read.text(list(paths)).select("value", "_metadata"))
 
 
 def to_line_table(text: DataFrame) -> DataFrame:
-    """Give the rows of a text scan, selected with their `_metadata`, their order within their files.
+    """Place the rows of a text scan, selected with their `_metadata`, within their files, without copying them.
 
-    A line's id is its file split followed by its place in the task. That depends on how Spark packed
-    the splits, so the lines are checkpointed: every later pass, and every retry, sees the same ids.
+    A line gets the `split_start` of the file split that holds it, and a `line_id` that counts up without gaps
+    within that split. Empty lines are left out.
     """
-    # The last split is shorter than the others, which can only raise its number.
-    split = F.floor(F.col("_metadata.file_block_start") / F.col("_metadata.file_block_length"))
-    split = F.least(split, F.lit(2 ** (63 - _ROW_BITS) - 1))
-    place = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
-    return checkpoint(
-        text.select(
-            (F.shiftleft(split, _ROW_BITS) + place).alias("line_id"),
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("value").alias("line_text"),
-        )
+    lines = text.where(F.col("value") != "").select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line_text"),
     )
+    # Spark cuts files anew for every query, by the executors it has just then. Planning the scan once, within
+    # the JVM, makes every later pass and every retry read the same splits and so give the same ids.
+    spark = text.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(lines._jdf.javaRDD(), lines._jdf.schema()), spark)
 
 
 def parse_csv(lines: DataFrame, table: Table, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
@@ -113,25 +113,43 @@ def split_fields(line: Column) -> Column:
 
 
 def _data_lines(lines: DataFrame, table: Table, null_tokens: Sequence[str]) -> DataFrame:
-    """Number the data lines and give each what its file's header says.
-
-    The header travels with the block offsets, so even one huge file spreads over many tasks.
-    """
-    lines = lines.where(F.col("line_text") != "")
-    blocks = block_offsets(lines, "line_id", ["file_name"]).join(_headers(lines, table, null_tokens), "file_name")
-    numbered = number_in_blocks(lines, "line_id", blocks, "_line_no", ["file_name"])
+    """Number the data lines and give each what its file's header says."""
+    number = _number_in_place if "split_start" in lines.columns else _number_by_shuffle
+    numbered = number(lines.where(F.col("line_text") != ""), partial(_headers, table=table, null_tokens=null_tokens))
     row_no = F.col("_line_no") - 1
     positions = {"row_no": row_no, "src_seq": F.col("rows_in_earlier_groups") + row_no}
     return numbered.where(row_no > 0).withColumns(positions)
 
 
-def _headers(lines: DataFrame, table: Table, null_tokens: Sequence[str]) -> DataFrame:
-    """One row per file, with what is needed to read its lines.
+def _number_in_place(lines: DataFrame, headers: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """A split's lines are in order already, so only its count and its first line have to leave their task."""
+    splits = lines.groupBy("file_name", "split_start").agg(
+        F.count("*").alias("_lines"), F.min("line_id").alias("_id"), F.min_by("line_text", "line_id").alias("line_text")
+    )
+    splits = materialize(splits)
+    in_file = total_before("_lines", ["split_start"], ["file_name"])
+    earlier = (total_before("_lines", ["file_name", "split_start"]) - in_file).alias("rows_in_earlier_groups")
+    offsets = splits.select("file_name", "split_start", (in_file + 1 - F.col("_id")).alias("_shift"), earlier)
+    offsets = offsets.join(headers(splits, "split_start"), "file_name")
+
+    size = offsets.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    offsets = offsets.hint("broadcast" if size <= _MAX_BROADCAST_BYTES else "shuffle_hash")
+    return lines.join(offsets, ["file_name", "split_start"]).withColumn("_line_no", F.col("line_id") + F.col("_shift"))
+
+
+def _number_by_shuffle(lines: DataFrame, headers: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """For lines in any order. The header travels with the block offsets, so a huge file spreads over many tasks."""
+    blocks = block_offsets(lines, "line_id", ["file_name"]).join(headers(lines, "line_id"), "file_name")
+    return number_in_blocks(lines, "line_id", blocks, "_line_no", ["file_name"])
+
+
+def _headers(lines: DataFrame, order: str, table: Table, null_tokens: Sequence[str]) -> DataFrame:
+    """One row per file, with what its first line in `order` says about reading the others.
 
     `_indexes` locates each declared column, and is null if one is absent. `_types` has the type of
     each column in the file, and `_plain_line` is the pattern of a line that can be cast as it stands.
     """
-    files = lines.groupBy("file_name").agg(split_fields(F.min_by("line_text", "line_id")).alias("_names"))
+    files = lines.groupBy("file_name").agg(split_fields(F.min_by("line_text", order)).alias("_names"))
     declared = F.lit([field.csv_header for field in table.fields])
     indexes = F.transform(declared, lambda name: (F.array_position("_names", name) - 1).cast("int"))
 

@@ -13,6 +13,7 @@ must all stay. One job may write to a location at a time; a second one fails whe
 
 from __future__ import annotations
 
+import datetime
 import json
 import re
 import threading
@@ -26,13 +27,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightloom.operators.cleaning import conform_types
-from flightloom.schema import Table
+from flightloom.schema import Field, Table
 from flightloom.session import scratch_location
 from flightloom.sources.files import Folder
 
 # The values of a table's partition columns, such as (2015, 3).
 Partition = tuple[int | str, ...]
 
+# The column that says which file a stored row lies in.
+FILE = "_file"
+
 
 def scan_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
     """Read a table that was published at `location`, or delivered there as `<name>.parquet`."""
@@ -58,8 +62,16 @@ def partitions_of(rows: DataFrame, table: Table) -> list[Partition]:
     return sorted(tuple(values) for values in rows.select(*table.partition_by).distinct().collect())
 
 
+def dates_of(rows: DataFrame) -> list[datetime.date]:
+    """The `flight_date`s that `rows` have: one per day of the calendar, however many rows."""
+    return sorted(date for (date,) in rows.select("flight_date").dropna().distinct().collect())
+
+
 class Version:
-    """The tables of a store at one moment. `marks` are counters saved with them, such as the last key."""
+    """The tables of a store at one moment. `marks` are counters saved with them, such as the last key.
+
+    `folders` lists each table's folders, or where a folder has lost a file, the files that remain.
+    """
 
     def __init__(self, root: Folder, number: int, folders: dict[str, list[str]], marks: dict[str, int]):
         self.spark = root.spark
@@ -71,20 +83,31 @@ class Version:
     def has(self, table: Table) -> bool:
         return table.name in self.folders
 
-    def scan_table(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
+    def scan_table(
+        self, table: Table, partitions: Collection[Partition] | None = None, with_file: bool = False
+    ) -> DataFrame:
         """Read a table, or only some of its partitions. Filters on partition columns prune as well."""
         if not self.has(table):
             raise LookupError(f"{self._root.location} has no table {table.name}")
-        folders = self._folders_of(table, partitions)
+        return self._read(table, self._folders_of(table, partitions), with_file)
+
+    def scan_dates(self, table: Table, dates: Collection[datetime.date], with_file: bool = False) -> DataFrame:
+        """Read some `flight_date`s of a table that is partitioned by month, skipping the data of other days."""
+        months = {(date.year, date.month) for date in dates}
+        listed = ", ".join(f"DATE '{date.isoformat()}'" for date in dates)
+        return self.scan_table(table, months, with_file).where(f"flight_date IN ({listed})" if dates else "false")
+
+    def _read(self, table: Table, paths: Sequence[str], with_file: bool = False) -> DataFrame:
         reader = self.spark.read.schema(table.schema)
-        if folders:
+        if paths:
             reader = reader.option("basePath", self._root.path(table.name))
-        rows = reader.parquet(*map(self._root.path, folders)).drop("write")
-        return rows if rows.columns == table.columns else rows.select(table.columns)
+        rows = reader.parquet(*map(self._root.path, paths))
+        file = f"substring_index(_metadata.file_path, '/', {-3 - len(table.partition_by)}) AS {FILE}"
+        return rows.selectExpr(*(f"`{name}`" for name in table.columns), *[file] * with_file)
 
     def _folders_of(self, table: Table, partitions: Collection[Partition] | None) -> list[str]:
         endings = "" if partitions is None else tuple(_partition_path(table, values) for values in partitions)
-        return [folder for folder in self.folders[table.name] if folder.endswith(endings)]
+        return [path for path in self.folders[table.name] if _folder_of(path).endswith(endings)]
 
 
 class Draft(Version):
@@ -109,9 +132,10 @@ class Draft(Version):
         folder = f"{table.name}/write={self._new_write()}"
         rows = conform_types(rows, table)
         if table.partition_by:
-            # Sorting by ranges splits a large partition over many tasks and gives a small one few files.
-            rows = rows.orderBy(*dict.fromkeys((*table.partition_by, *table.sort_by, *table.primary_key)))
-        rows.write.partitionBy(*table.partition_by).parquet(self._root.path(folder))
+            # Rebalancing splits a large cluster over many tasks and merges small ones, without sampling the rows.
+            rows = rows.hint("rebalance", *(table.cluster_by or table.partition_by))
+        writer = _in_order(rows, table, table.partition_by).write
+        writer.partitionBy(*table.partition_by).parquet(self._root.path(folder))
         self._add_folders(table, folder + _partition_path(table, ["*"] * len(table.partition_by)))
 
     def append_where(self, table: Table, rows: DataFrame, accepted: Column) -> DataFrame:
@@ -121,7 +145,7 @@ class Draft(Version):
         """
         write = self._new_write()
         routed = rows.withColumn("write", F.when(accepted, write).otherwise(f"{write}-refused"))
-        routed.write.mode("append").partitionBy("write").parquet(self._root.path(table.name))
+        _in_order(routed, table, ["write"]).write.mode("append").partitionBy("write").parquet(self._root.path(table.name))
         self._add_folders(table, f"{table.name}/write={write}")
         refused = self._root.glob(f"{table.name}/write={write}-refused")
         return self.spark.read.schema(rows.schema).parquet(*map(self._root.path, refused))
@@ -138,12 +162,22 @@ class Draft(Version):
     def replace_rows(self, table: Table, outgoing: DataFrame, incoming: DataFrame) -> None:
         """Take out the rows with the primary keys of `outgoing`, and add `incoming`.
 
-        Only partitions that lose a row are rewritten. `outgoing` needs the partition columns too.
+        Only the files that lose a row are rewritten, so `outgoing` must have been read `with_file`.
         """
-        partitions = partitions_of(outgoing, table)
-        key = list(table.primary_key)
-        staying = self.scan_table(table, partitions).join(outgoing.select(key), key, "left_anti")
-        self.replace_partitions(table, staying.unionByName(conform_types(incoming, table)), partitions)
+        files = sorted(file for (file,) in outgoing.select(FILE).distinct().collect())
+        key, incoming = list(table.primary_key), conform_types(incoming, table)
+        if files:
+            incoming = self._read(table, files).join(outgoing.select(key), key, "left_anti").unionByName(incoming)
+            with self._listing_lock:
+                listed = set(self.folders[table.name])
+                opened = listed & set(map(_folder_of, files))
+                listed.update(file for folder in opened for file in self._root.glob(f"{folder}/part-*"))
+                self.folders[table.name] = sorted(listed - opened - set(files))
+        self.append_table(table, incoming)
+
+    def scan_written(self, table: Table) -> DataFrame:
+        """Only the rows that this draft has written to a table."""
+        return self._read(table, [path for path in self.folders[table.name] if f"/write=v{self.number}-" in path])
 
     def advance(self, mark: str, amount: int) -> int:
         """Add to a mark, and return its value from before."""
@@ -217,7 +251,8 @@ class TableStore:
     def compact(self, table: Table, max_folders: int = 8) -> Version:
         """Rewrite the partitions that appends, such as a stream's, have spread over many folders."""
         draft = self.draft()
-        spread = Counter(tuple(re.findall("=([^/]*)", folder)[1:]) for folder in draft.folders[table.name])
+        in_use = set(map(_folder_of, draft.folders[table.name]))
+        spread = Counter(tuple(re.findall("=([^/]*)", folder)[1:]) for folder in in_use)
         crowded = [partition for partition, folders in spread.items() if folders > max_folders]
         if crowded:
             draft.replace_partitions(table, draft.scan_table(table, crowded), crowded)
@@ -235,12 +270,31 @@ class TableStore:
         while pending:
             folder = pending.pop()
             if folder in above_used:
-                pending += self.root.glob(f"{folder}/*=*")
+                pending += self.root.glob(f"{folder}/{{*=*,part-*}}")
             elif folder not in used:
                 unused.append(self.root.path(folder))
         return sorted(unused)
 
 
+def _in_order(rows: DataFrame, table: Table, folders: Sequence[str]) -> DataFrame:
+    """Each task's rows in the order that the table declares."""
+    if not table.interleave:
+        return rows.sortWithinPartitions(*folders, *table.sort_by) if table.sort_by else rows
+
+    def spaced_bits(field: Field) -> str:
+        digits = f"rpad(hex(`{field.name}`), 6, '0')" if field.type == "string" else f"hex(`{field.name}`)"
+        # Reading binary digits in base 4 leaves a free bit beside each.
+        return f"try_cast(conv(conv({digits}, 16, 2), 4, 10) AS BIGINT)"
+
+    one, other = map(spaced_bits, table.pick(*table.interleave))
+    rows = rows.withColumn("_curve", F.expr(f"shiftleft({one}, 1) | {other}"))
+    return rows.sortWithinPartitions(*folders, *table.sort_by, "_curve").drop("_curve")
+
+
+def _folder_of(path: str) -> str:
+    return path.partition("/part-")[0]
+
+
 def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
 

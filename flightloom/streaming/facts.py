@@ -28,6 +28,7 @@ STREAMED_FLIGHTS = Table(
     ),
     primary_key=("src_seq",),
     partition_by=("flight_month",),
+    cluster_by=("flight_date",),
     sort_by=("reason", "flight_date"),
 )
 

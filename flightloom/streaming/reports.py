@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from flightloom.plans.cleaning import CodeLists, latest_reports, loadable, repor
 from flightloom.plans.gates import quarantine
 from flightloom.schema import Field, Table
 from flightloom.session import run_together
-from flightloom.sources.store import Draft, Partition, TableStore, Version
+from flightloom.sources.store import Draft, TableStore, Version
 from flightloom.streaming.runner import publish_batches
 from flightloom.streaming.upsert import upserted
 from flightloom.tables import FLIGHT_DETAILS, FLIGHT_FEED, MEASURES, MONTH, NATURAL_KEY, REJECTED_REPORTS
@@ -22,9 +23,20 @@ CURRENT_FLIGHTS = Table(
     (*FLIGHT_FEED.pick("report_id", "reported_at", *NATURAL_KEY, *MEASURES, "cancelled"), Field("flight_date", "date")),
     primary_key=("report_id",),
     partition_by=MONTH,
+    cluster_by=("flight_date",),
     sort_by=("flight_date",),
 )
 
+# Sums per day, so that a batch has to add up the flights of its own days only.
+AIRLINE_DAYS = Table(
+    "airline_days",
+    (
+        *CURRENT_FLIGHTS.pick("flight_date", "airline_code", *MONTH),
+        *(Field(name, "bigint") for name in ("flights", "cancellations", "delays")),
+        Field("delay_minutes", "double"),
+    ),
+)
+
 AIRLINE_KPIS = Table(
     "airline_kpis",
     (
@@ -33,7 +45,6 @@ AIRLINE_KPIS = Table(
         Field("cancellation_rate", "double"),
         Field("avg_departure_delay", "double"),
     ),
-    partition_by=MONTH,
 )
 
 
@@ -55,28 +66,34 @@ def current_flights(version: Version) -> DataFrame:
     return version.scan_table(CURRENT_FLIGHTS).select("report_id", "reported_at", *FLIGHT_DETAILS)
 
 
-def _upsert_reports(lists: CodeLists, draft: Draft, batch: DataFrame) -> list[Partition]:
-    """Apply a batch to the current flights, and return the months that it touched."""
+def _upsert_reports(lists: CodeLists, draft: Draft, batch: DataFrame) -> list[datetime.date]:
+    """Apply a batch to the current flights, and return the dates that it touched."""
     screened = screen_reports(batch, lists)
 
-    def upsert() -> list[Partition]:
+    def upsert() -> list[datetime.date]:
         with upserted(draft, CURRENT_FLIGHTS, latest_reports(loadable(screened)), report_version()) as done:
-            return done.months
+            return done.dates
 
-    months, _ = run_together(draft.spark, upsert, lambda: quarantine(draft, REJECTED_REPORTS, screened))
-    return months
+    dates, _ = run_together(draft.spark, upsert, lambda: quarantine(draft, REJECTED_REPORTS, screened))
+    return dates
 
 
 def _update_kpis(lists: CodeLists, draft: Draft, batch: DataFrame) -> None:
-    """Work out the touched months again from their flights, so a replaced version leaves no trace."""
-    months = _upsert_reports(lists, draft, batch)
-    kpis = (
-        draft.scan_table(CURRENT_FLIGHTS, months)
-        .groupBy("airline_code", *MONTH)
-        .agg(
-            F.count("*").alias("flights"),
-            F.avg("cancelled").alias("cancellation_rate"),
-            F.avg("departure_delay").alias("avg_departure_delay"),
-        )
+    """Work out the touched days again from their flights, so a replaced version leaves no trace."""
+    flights = draft.scan_dates(CURRENT_FLIGHTS, _upsert_reports(lists, draft, batch))
+    touched = flights.groupBy("flight_date", "airline_code", *MONTH).agg(
+        F.count("*").alias("flights"),
+        F.sum("cancelled").alias("cancellations"),
+        F.count("departure_delay").alias("delays"),
+        F.sum("departure_delay").alias("delay_minutes"),
+    )
+    draft.ensure_table(AIRLINE_DAYS)
+    others = draft.scan_table(AIRLINE_DAYS).join(touched, "flight_date", "left_anti")
+    draft.replace_table(AIRLINE_DAYS, others.unionByName(touched).hint("rebalance"))
+    months = draft.scan_table(AIRLINE_DAYS).groupBy("airline_code", *MONTH)
+    kpis = months.agg(
+        F.sum("flights").alias("flights"),
+        (F.sum("cancellations") / F.sum("flights")).alias("cancellation_rate"),
+        F.try_divide(F.sum("delay_minutes"), F.sum("delays")).alias("avg_departure_delay"),
     )
-    draft.replace_partitions(AIRLINE_KPIS, kpis, months)
+    draft.replace_table(AIRLINE_KPIS, kpis)

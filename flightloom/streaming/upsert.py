@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -12,15 +13,15 @@ from pyspark.sql import functions as F
 from flightloom.operators.dedupe import join_on_key
 from flightloom.schema import Table
 from flightloom.session import temporary_table
-from flightloom.sources.store import Draft, Partition, partitions_of
-from flightloom.tables import NATURAL_KEY
+from flightloom.sources.store import Draft, dates_of, partitions_of
+from flightloom.tables import MONTH, NATURAL_KEY
 
 
 class Upsert(NamedTuple):
-    """What a batch did: its rows and their months, those of them that were added, and whom they displaced."""
+    """What a batch did: its rows and their dates, those of them that were added, and whom they displaced."""
 
     arrived: DataFrame
-    months: list[Partition]
+    dates: list[datetime.date]
     added: DataFrame
     displaced: DataFrame
 
@@ -29,16 +30,20 @@ class Upsert(NamedTuple):
 def upserted(draft: Draft, table: Table, flights: DataFrame, precedence: Column) -> Iterator[Upsert]:
     """Store the rows, one per flight, except where the stored row's `precedence` is as high.
 
-    Only the batch's months are read, and only those in which a stored row is displaced are rewritten.
+    Only the batch's days or months are read, and only files in which a row is displaced are rewritten.
     The yielded rows can be read until the block ends.
     """
     draft.ensure_table(table)
     with temporary_table(flights) as arrived:
-        months = partitions_of(arrived, table)
+        dates = dates_of(arrived)
+        if table.partition_by == MONTH:
+            stored = draft.scan_dates(table, dates, with_file=True)
+        else:
+            stored = draft.scan_table(table, partitions_of(arrived, table), with_file=True)
         challengers = arrived.select(*NATURAL_KEY, precedence.alias("_challenge"))
-        with temporary_table(join_on_key(draft.scan_table(table, months), challengers, NATURAL_KEY, "inner")) as rivals:
+        with temporary_table(join_on_key(stored, challengers, NATURAL_KEY, "inner")) as rivals:
             displaced = rivals.where(precedence < F.col("_challenge"))
             holding = rivals.where(precedence >= F.col("_challenge")).select(*NATURAL_KEY)
             added = join_on_key(arrived, holding, NATURAL_KEY, "left_anti")
             draft.replace_rows(table, outgoing=displaced, incoming=added)
-            yield Upsert(arrived, months, added, displaced)
+            yield Upsert(arrived, dates, added, displaced)

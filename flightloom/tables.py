@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from flightloom.schema import Field, Table
 
 CODES = ("airline_code", "origin_airport", "destination_airport")
@@ -77,13 +79,17 @@ FLIGHT_RECORD = Table(
 
 # src_seq is a record's position in the source: unique, lower is earlier, gaps allowed.
 FLIGHTS = Table(
-    "flights", (Field("src_seq", "bigint", required=True), *FLIGHT_RECORD.fields), primary_key=("src_seq",)
+    "flights",
+    (Field("src_seq", "bigint", required=True), *FLIGHT_RECORD.fields),
+    primary_key=("src_seq",),
+    sort_by=(*DATE_PARTS, "airline_code"),
+    interleave=("origin_airport", "destination_airport"),
 )
 
 _CSV_POSITION = (Field("file_name", "string"), Field("row_no", "bigint"))
 
 # The same table with the file and line that each record came from, null if it wasn't read from CSV.
-TRACED_FLIGHTS = Table(FLIGHTS.name, (*_CSV_POSITION, *FLIGHTS.fields), primary_key=FLIGHTS.primary_key)
+TRACED_FLIGHTS = replace(FLIGHTS, fields=(*_CSV_POSITION, *FLIGHTS.fields))
 
 REJECTED_LINES = Table(
     "rejected_lines",
@@ -113,6 +119,10 @@ REJECTED_AIRPORT_UPDATES = Table(
     primary_key=("change_id",),
 )
 
+# What earlier deliveries did, so that a repeated or an older one can't do it again or undo it.
+APPENDED_REPORTS = Table("appended_reports", FLIGHT_FEED.pick("report_id"))
+APPLIED_AIRPORT_UPDATES = Table("applied_airport_updates", AIRPORT_UPDATES.fields)
+
 # The star schema.
 
 DIM_DATE = Table(
@@ -170,7 +180,9 @@ FACT_FLIGHTS = Table(
     ),
     primary_key=("flight_id",),
     partition_by=MONTH,
-    sort_by=("airport_dep_id", "flight_date"),
+    cluster_by=("flight_date",),
+    sort_by=("flight_date", "airline_id"),
+    interleave=("airport_dep_id", "airport_arr_id"),
 )
 
 # The natural key as the fact table spells it.

@@ -16,6 +16,7 @@ def spark():
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that a job which leans on the session's time zone fails.
         "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,3 +26,20 @@ def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
+
+
+@contextmanager
+def watched_work(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """After the block: the `plans` of its queries, and its tasks' `shuffled_records` and `read_records`."""
+    context, as_list = spark._jsc.sc(), spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    queries, work = spark._jsparkSession.sharedState().statusStore(), SimpleNamespace()
+    started = spark._jvm.System.currentTimeMillis()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    latest = as_list(queries.executionsList(max(0, queries.executionsCount() - 100), 100))
+    executed = [query for query in latest if query.submissionTime() >= started]
+    ids = {stage for query in executed for stage in as_list(query.stages())}
+    stages = [context.statusStore().lastStageAttempt(stage) for stage in ids]
+    work.plans = [query.physicalPlanDescription() for query in executed]
+    work.shuffled_records = sum(stage.shuffleWriteRecords() for stage in stages)
+    work.read_records = sum(stage.inputRecords() for stage in stages)

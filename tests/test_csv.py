@@ -14,7 +14,7 @@ from flightloom.schema import Field, Table
 from flightloom.sources.csv_input import parse_csv, scan_csv_lines
 from flightloom.sources.csv_output import write_csv, write_single_csv
 from tests.builders import frame, tuples
-from tests.plans import session_settings
+from tests.plans import plan_of, session_settings
 
 ITEMS = Table(
     "items",
@@ -68,14 +68,22 @@ def test_a_very_long_line_is_read_whole(spark):
     assert tuples(parsed, "code", "reason") == [("x", None)]
 
 
-def test_files_keep_their_line_order_across_splits(spark, tmp_path):
-    lines = [f"c{number},{number},0" for number in range(3000)]
-    (tmp_path / "a.csv").write_bytes("\r\n".join(["﻿CODE,AMOUNT,PRICE", *lines[:2990], ""]).encode())
-    (tmp_path / "b.csv.gz").write_bytes(gzip.compress("\n".join(["CODE,AMOUNT,PRICE", *lines[2990:]]).encode()))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"}):
+@pytest.mark.parametrize("split_bytes", [3000, 10**8])
+def test_files_keep_their_line_numbers_however_they_are_split(spark, tmp_path, split_bytes):
+    lines = [f"c{number},{number},0" + "\r\n" * (number % 7 == 0) for number in range(3000)]
+    (tmp_path / "a.csv").write_bytes("\r\n".join(["\ufeffCODE,AMOUNT,PRICE", *lines[:2990], ""]).encode())
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress("\n".join(["", "CODE,AMOUNT,PRICE", *lines[2990:]]).encode()))
+    splitting = {"maxPartitionBytes": str(split_bytes), "openCostInBytes": str(split_bytes // 3)}
+    with session_settings(spark, {f"spark.sql.files.{name}": value for name, value in splitting.items()}):
         read = scan_csv_lines(spark, str(tmp_path))
-    assert read.rdd.getNumPartitions() > 10
-    assert [amount for _, amount in tuples(parse_csv(read, ITEMS), "src_seq", "amount")] == list(range(3000))
+    assert (read.rdd.getNumPartitions() > 10) == (split_bytes == 3000)
+
+    parsed = parse_csv(read, Table("keyless", ITEMS.fields))
+    numbered = [row[1:] for row in tuples(parsed, "src_seq", "amount", "row_no")]
+    assert numbered == [(number, number % 2990 + 1) for number in range(3000)]
+    # The lines go straight from their scan into a join; only the other side of it, the counts, is ever shuffled.
+    above_the_lines = plan_of(parsed).partition("Scan ExistingRDD")[0]
+    assert "BroadcastHashJoin" in above_the_lines and "Exchange" not in above_the_lines
 
 
 def test_any_text_survives_an_export_for_spark_and_for_other_readers(spark, tmp_path):

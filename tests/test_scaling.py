@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from flightloom.catalog import REPORTS
 from flightloom.operators.dedupe import dedupe_keep_first
 from flightloom.operators.keys import assign_fact_keys
+from flightloom.plans.cleaning import Staging
+from flightloom.plans.olap import slice_cube
 from flightloom.plans.staging import AIRLINE_FILES
+from flightloom.plans.star import Star
+from flightloom.plans.warehouse import refresh_warehouse
 from flightloom.schema import Table
 from flightloom.sources.csv_input import parse_csv
 from tests.builders import tuples
-from tests.plans import plan_of, session_settings
+from tests.plans import plan_of, session_settings, watched_work
 
 # As on a cluster with large inputs: nothing is small enough to broadcast or to merge into one task.
 LARGE_INPUT = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -45,6 +49,23 @@ def test_selections_reach_the_scan_through_deduplication(spark, small_dir):
     assert all(part in pushed for part in ("EqualTo(year,2015)", "In(month,", "In(airline_code,"))
 
 
+@pytest.mark.parametrize("attribute, column", [("airline_code", "airline_code"), ("origin_code", "origin_airport")])
+def test_a_slice_reaches_the_scan_through_deduplication(spark, small_dir, attribute, column):
+    code = "AA" if attribute == "airline_code" else "AAA"
+    plan = plan_of(slice_cube(Star.read(spark, small_dir), {"only": (attribute, code)}, by=["month"]))
+    assert f"EqualTo({column},{code})" in re.search(r"flights.parquet]\nPushedFilters: (.*)", plan).group(1)
+
+
+def test_a_refresh_scans_staging_twice_and_shuffles_the_flights_three_times(spark, sample_dir, tmp_path):
+    flights = Staging.read(spark, sample_dir).flights.count()
+    with watched_work(spark) as work:
+        refresh_warehouse(spark, sample_dir, str(tmp_path))
+    assert sum("flights.parquet" in plan for plan in work.plans) == 2
+    assert not any("rangepartitioning" in plan for plan in work.plans)
+    # Once each to deduplicate, to number and to lay out. The key check shuffles bitmaps only.
+    assert 2 * flights < work.shuffled_records < 3 * flights
+
+
 def test_copies_are_reduced_before_the_shuffle(spark, small_dir):
     assert "partial_min_by" in plan_of(REPORTS["dedupe_flights"](spark, small_dir))
     copies = spark.range(9).withColumn("key", F.col("id") % 2)

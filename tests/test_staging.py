@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from flightloom.plans.staging import AIRLINE_FILES, FLIGHT_FILES, load_staging, staging_counts
+from flightloom.plans.staging import AIRLINE_FILES, FLIGHT_FILES, assign_files, load_staging, staging_counts
 from flightloom.tables import AIRLINES, FLIGHTS, REJECTED_LINES
 from tests.builders import FLIGHT_HEADER, csv_line, record, tuples
 
@@ -22,3 +22,17 @@ def test_staging_a_source_again_replaces_its_rows_and_rejects_and_no_others(spar
     assert tuples(version.scan_table(REJECTED_LINES), "table_name", "row_no", "reason") == [("flight", 1, "bad_type")]
     counts = staging_counts(version, [AIRLINE_FILES, FLIGHT_FILES])
     assert tuples(counts) == [("airline", 1, 0, 1, None), ("flight", 1, 1, 0, None)]
+
+
+def test_every_csv_file_is_staged_or_reported_and_no_backup_is_loaded(spark, tmp_path, caplog):
+    files = tmp_path / "files"
+    files.mkdir()
+    names = ["2015_02.csv", "Flights_03 [final].CSV", "flights.csv", "flights.csv.bak"]
+    for number, name in enumerate(names):
+        (files / name).write_text(f"{FLIGHT_HEADER}\n{csv_line(record(flight_number=number))}\n")
+    version = load_staging(spark, str(files), str(tmp_path / "staging"), [FLIGHT_FILES])
+    assert tuples(version.scan_table(FLIGHTS), "flight_number") == [(0,), (1,), (2,)]
+    assert "flights.csv.bak" in caplog.text and "2015_02.csv" not in caplog.text
+
+    assert assign_files(names, {FLIGHT_FILES: "flights*"})[FLIGHT_FILES] == names[1:3]
+    assert "2015_02.csv" in caplog.text

@@ -5,6 +5,7 @@ import pytest
 from flightloom.schema import Field, Table
 from flightloom.sources.store import TableStore, scan_table
 from tests.builders import frame, tuples
+from tests.plans import session_settings
 
 READINGS = Table(
     "readings",
@@ -46,13 +47,27 @@ def test_the_latest_version_is_found_among_many(store):
         assert store.latest().number == number
 
 
-def test_replacing_rows_rewrites_only_their_partitions(spark, store):
-    untouched = store.latest().scan_table(READINGS, [(11,)]).inputFiles()
+def test_replacing_rows_rewrites_only_their_files(spark, store):
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        before = set(store.replace_table(READINGS, frame(spark, READINGS, START)).inputFiles())
     draft = store.draft()
-    changed = frame(spark, READINGS, [(2, "B", 1)])
-    draft.replace_rows(READINGS, outgoing=changed, incoming=changed.union(frame(spark, READINGS, [(5, "e", 5)])))
-    assert tuples(draft.scan_table(READINGS)) == [(1, "a", 1), (2, "B", 1), (3, "c", 11), (5, "e", 5)]
-    assert draft.scan_table(READINGS, [(11,)]).inputFiles() == untouched
+    outgoing = draft.scan_table(READINGS, with_file=True).where("id = 2")
+    draft.replace_rows(READINGS, outgoing, incoming=frame(spark, READINGS, [(2, "B", 1), (5, "e", 5)]))
+    after = draft.publish().scan_table(READINGS)
+    assert tuples(after) == [(1, "a", 1), (2, "B", 1), (3, "c", 11), (5, "e", 5)]
+    assert tuples(store.latest().scan_table(READINGS, [(1,)]), "id") == [(1,), (2,)]
+
+    (replaced,) = before - set(after.inputFiles())
+    (unused,) = store.unused_folders(keep_versions=1)[1:]
+    assert replaced.endswith(unused)
+
+
+def test_interleaved_columns_both_have_narrow_ranges_in_each_part_of_a_file(spark, tmp_path):
+    grid = Table("grid", (Field("x", "int"), Field("y", "int")), interleave=("x", "y"))
+    cells = frame(spark, grid, [(x, y) for x in range(16) for y in range(16)]).coalesce(1)
+    stored = TableStore(spark, str(tmp_path)).replace_table(grid, cells).collect()
+    for start in range(0, 256, 16):
+        assert [len(set(values)) for values in zip(*stored[start : start + 16])] == [4, 4]
 
 
 def test_a_partition_can_be_replaced_with_nothing(spark, store):
