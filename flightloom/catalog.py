@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from flightloom.models import air_time, anomalies, arrival_delay, clustering, forecast, risk
 from flightloom.network import connections, rotations, routes
-from flightloom.quality import codes, consistency, load_impact, profiles, rules
-from flightloom.reports import charts, cube_views, dashboards, estimates, operations
+from flightloom.quality import codes, consistency, dependencies, load_impact, profiles, rules
+from flightloom.reports import charts, comparisons, cube_views, dashboards, estimates, operations
 from flightloom.streaming.facts import STREAMED_FLIGHTS
 from flightloom.streaming.monitors import COUNTED_REPORTS
 from flightloom.streaming.reports import CURRENT_FLIGHTS
@@ -26,8 +26,8 @@ GROWING_TABLES = {
 }
 
 _MODULES = (
-    *(profiles, codes, rules, consistency, load_impact),
-    *(charts, dashboards, cube_views, operations, estimates),
+    *(profiles, codes, rules, consistency, dependencies, load_impact),
+    *(charts, dashboards, cube_views, operations, comparisons, estimates),
     *(routes, connections, rotations),
     *(arrival_delay, air_time, risk, clustering, forecast, anomalies),
 )

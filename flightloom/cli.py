@@ -13,10 +13,18 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from flightloom.catalog import GROWING_TABLES, REPORTS
-from flightloom.plans import database, dimensions, end_to_end, exports, incremental, summaries
+from flightloom.plans import database, dimensions, end_to_end, exports, history, incremental, recovery, summaries
 from flightloom.plans.cleaning import CodeLists, Staging
 from flightloom.plans.gates import enforce_constraints
-from flightloom.plans.staging import append_to_staging, load_staging
+from flightloom.plans.incremental import report_row_counts
+from flightloom.plans.staging import (
+    AIRLINE_FILES,
+    AIRPORT_FILES,
+    DEFAULT_PATTERNS,
+    FLIGHT_FILES,
+    append_to_staging,
+    load_staging,
+)
 from flightloom.plans.star import Star
 from flightloom.plans.warehouse import build_star, refresh_warehouse
 from flightloom.reports import dashboards
@@ -29,6 +37,7 @@ from flightloom.streaming.monitors import start_code_mismatch_monitor, start_mis
 from flightloom.streaming.reports import start_airline_kpis
 from flightloom.streaming.runner import stream_csv_text, stream_parquet
 from flightloom.streaming.staging import start_flight_staging
+from flightloom.streaming.star import start_star_load
 from flightloom.tables import AIRLINES, AIRPORTS, FLIGHT_FEED, FLIGHTS, STAR_TABLES
 
 _COMMANDS: dict[str, Callable[..., None]] = {}
@@ -48,9 +57,17 @@ def create_tables(spark: SparkSession, staging: str, warehouse: str) -> None:
 
 
 @command
-def stage(spark: SparkSession, files: str, staging: str) -> None:
-    """Load a folder's airlines*.csv, airports*.csv and flights*.csv into staging."""
-    load_staging(spark, files, staging)
+def stage(
+    spark: SparkSession,
+    files: str,
+    staging: str,
+    airlines: str = DEFAULT_PATTERNS[AIRLINE_FILES],
+    airports: str = DEFAULT_PATTERNS[AIRPORT_FILES],
+    flights: str = DEFAULT_PATTERNS[FLIGHT_FILES],
+) -> None:
+    """Load a folder's CSV files into staging, each under the first of the three name patterns that it matches."""
+    patterns = {AIRLINE_FILES: airlines, AIRPORT_FILES: airports, FLIGHT_FILES: flights}
+    load_staging(spark, files, staging, patterns=patterns)
 
 
 @command
@@ -86,11 +103,7 @@ def export_sample(spark: SparkSession, staging: str, output: str, seed: int = 1,
 @command
 def refresh_dashboards(spark: SparkSession, warehouse: str, marts: str) -> None:
     """Store the three dashboards' data and the summary cube, all from one version of the star."""
-    star, store = Star.stored(TableStore(spark, warehouse).latest()), TableStore(spark, marts)
-    dashboards.refresh_overview(star, store)
-    dashboards.refresh_delays(star, store)
-    dashboards.refresh_cancellations(star, store)
-    summaries.build_summary_cube(star, store)
+    dashboards.refresh_dashboards(Star.stored(TableStore(spark, warehouse).latest()), TableStore(spark, marts))
 
 
 @command
@@ -108,19 +121,19 @@ def append_staging(spark: SparkSession, feed: str, staging: str) -> None:
 @command
 def append_facts(spark: SparkSession, feed: str, warehouse: str) -> None:
     """Add the flights of a Parquet delivery that the star lacks."""
-    incremental.append_new_flights(spark.read.parquet(feed), TableStore(spark, warehouse))
+    report_row_counts(incremental.append_new_flights(spark.read.parquet(feed), TableStore(spark, warehouse)))
 
 
 @command
 def merge_facts(spark: SparkSession, feed: str, warehouse: str) -> None:
     """Merge a Parquet delivery of corrected and new flights into the star."""
-    incremental.merge_flight_corrections(spark.read.parquet(feed), TableStore(spark, warehouse))
+    report_row_counts(incremental.merge_flight_corrections(spark.read.parquet(feed), TableStore(spark, warehouse)))
 
 
 @command
 def reload_month(spark: SparkSession, feed: str, warehouse: str, year: int, month: int) -> None:
     """Replace one month of facts with a Parquet delivery."""
-    incremental.reload_month(spark.read.parquet(feed), TableStore(spark, warehouse), year, month)
+    report_row_counts(incremental.reload_month(spark.read.parquet(feed), TableStore(spark, warehouse), year, month))
 
 
 @command
@@ -128,7 +141,21 @@ def update_airports(spark: SparkSession, updates: str, warehouse: str) -> None:
     """Apply Parquet airport updates, then load the flights that were excluded for lack of those airports."""
     store = TableStore(spark, warehouse)
     dimensions.upsert_airports(spark.read.parquet(updates), store)
-    incremental.readmit_excluded_flights(store)
+    report_row_counts(incremental.readmit_excluded_flights(store))
+
+
+@command
+def recover_codes(spark: SparkSession, staging: str, warehouse: str) -> None:
+    """Load the flights that were excluded for a numeric airport code, where the airport can be safely inferred."""
+    flights = Staging.read(spark, staging).flights
+    report_row_counts(recovery.recover_numeric_codes(flights, TableStore(spark, warehouse)))
+
+
+@command
+def airport_history(spark: SparkSession, updates: str, staging: str, warehouse: str, marts: str) -> None:
+    """Store every version of the staged airports under Parquet updates, and tie the facts to those of their dates."""
+    star, airports = Star.stored(TableStore(spark, warehouse).latest()), Staging.read(spark, staging).airports
+    history.build_airport_history(star, airports, spark.read.parquet(updates), TableStore(spark, marts))
 
 
 @command
@@ -161,6 +188,13 @@ def stream_staging(spark: SparkSession, landing: str, staging: str, interval: st
     start_flight_staging(stream_csv_text(spark, landing), TableStore(spark, staging), interval).awaitTermination()
 
 
+@command
+def stream_star(spark: SparkSession, landing: str, feed: str, warehouse: str, interval: str | None = None) -> None:
+    """Merge Parquet files of staged flights and of flight reports into the star as they land."""
+    flights, reports = stream_parquet(spark, landing, FLIGHTS), stream_parquet(spark, feed, FLIGHT_FEED)
+    start_star_load(flights, reports, TableStore(spark, warehouse), interval).awaitTermination()
+
+
 @command
 def stream_facts(spark: SparkSession, landing: str, staging: str, target: str, interval: str | None = None) -> None:
     """Load facts from Parquet files of staged flights as they land, checked against staging's lists."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import combinations, permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +63,37 @@ def cardinality_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _per_column(hashed, columns, (), figures).drop("total_rows")
 
 
+def dependency_profile(rows: DataFrame, attributes: Mapping[str, Column]) -> DataFrame:
+    """For each ordered pair of attributes, given as text, how far the `determinant` decides the `dependent`.
+
+    Only rows in which neither is null are compared. `violating_rows` is the fewest to remove so that no value of
+    the determinant has two of the dependent. Each pair of values is counted once, and serves both directions.
+    """
+    names = list(attributes)
+    pairs = [F.struct(F.lit(i), F.lit(j), names[i], names[j]) for i, j in combinations(range(len(names)), 2)]
+    pair_type = "struct<one: int, other: int, value: string, other_value: string>"
+    cells = rows.select(*(value.alias(name) for name, value in attributes.items()))
+    cells = cells.select(F.inline(F.array(*(pair.cast(pair_type) for pair in pairs)))).dropna()
+    directions = "stack(2, one, other, value, other, one, other_value) AS (one, other, value)"
+    directed = cells.groupBy(cells.columns).count().selectExpr(directions, "count")
+    values = directed.groupBy("one", "other", "value").agg(F.sum("count").alias("rows"), F.max("count").alias("most"))
+
+    # A row without counts keeps a pair in the result when nothing can be compared.
+    listed = F.explode(F.lit([list(pair) for pair in permutations(range(len(names)), 2)]))
+    listed = rows.sparkSession.range(1).select(listed).selectExpr("col[0] AS one", "col[1] AS other")
+    named = F.lit(names)[F.col("one")].alias("determinant"), F.lit(names)[F.col("other")].alias("dependent")
+    return (
+        values.unionByName(listed, allowMissingColumns=True)
+        .groupBy(*named)
+        .agg(
+            F.expr("coalesce(sum(rows), 0) AS rows_compared"),
+            F.expr("count(rows) AS determinant_values"),
+            F.expr("count_if(rows > most) AS conflicting_values"),
+            F.expr("coalesce(sum(rows - most), 0) AS violating_rows"),
+        )
+    )
+
+
 def value_hash(value: Column) -> Column:
     """A value in a form that can be sketched. Sketches themselves refuse doubles and skip empty text."""
     return F.when(value.isNotNull(), F.xxhash64(value))

@@ -6,17 +6,33 @@ what was stored. To keep the results, call the jobs themselves with locations of
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightloom.plans import database, dimensions, end_to_end, exports, incremental, staging, summaries, warehouse
+from flightloom.operators.profiling import union_all
+from flightloom.plans import (
+    database,
+    dimensions,
+    end_to_end,
+    exports,
+    history,
+    incremental,
+    recovery,
+    selections,
+    staging,
+    summaries,
+    warehouse,
+)
 from flightloom.plans.cleaning import Staging
 from flightloom.plans.olap import aggregate_measures
 from flightloom.plans.star import Star
 from flightloom.plans.warehouse import scratch_warehouse, stored_star
+from flightloom.reports.cube_views import MAIN_HUB
 from flightloom.session import checkpoint, scratch_location
 from flightloom.sources.jdbc import default_database
-from flightloom.sources.store import TableStore, Version, scan_table
+from flightloom.sources.store import TableStore, Version, scan_table, scan_tables
 from flightloom.tables import (
     AIRLINES,
     AIRPORT_UPDATES,
@@ -165,6 +181,43 @@ def readmit_rejected_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return _flights(Star.stored(incremental.readmit_excluded_flights(store)).where(is_new), "src_seq")
 
 
+def recover_numeric_code_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The excluded flights that are loaded once numeric codes are replaced by the airports inferred for them."""
+    store = scratch_warehouse(spark, data_dir)
+    is_new = F.col("flight_id") > store.latest().marks[warehouse.LAST_FLIGHT_ID]
+    version = recovery.recover_numeric_codes(scan_table(spark, data_dir, FLIGHTS), store)
+    return _flights(Star.stored(version).where(is_new), "flight_id", "src_seq")
+
+
+def build_airport_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every airport, with the departures and arrivals of its time."""
+    lists, store = scan_tables(spark, data_dir, AIRPORTS, AIRPORT_UPDATES), TableStore.scratch(spark, "history")
+    return history.traffic_by_version(history.build_airport_history(stored_star(spark, data_dir), *lists, store))
+
+
+def select_stored_flights(
+    spark: SparkSession,
+    data_dir: str,
+    date: datetime.date = datetime.date(2015, 2, 9),
+    airline: str = "Z9",
+    airport: str = MAIN_HUB,
+) -> DataFrame:
+    """The stored records and facts of one date, one airline and one airport in each role, and the cancelled facts."""
+    flights, *lists = scan_tables(spark, data_dir, FLIGHTS, AIRLINES, AIRPORTS)
+    flights = staging.import_flights(flights, TableStore.scratch(spark, "staging")).scan_table(FLIGHTS)
+    star = Star.stored(warehouse.build_star(Staging(flights, *lists), TableStore.scratch(spark, "warehouse")))
+
+    def shown(table_name: str, selection: str, rows: DataFrame, row_id: str) -> DataFrame:
+        labels = F.lit(table_name).alias("table_name"), F.lit(selection).alias("selection")
+        return rows.select(*labels, F.col(row_id).alias("row_id"), "departure_delay", "arrival_delay", "cancelled")
+
+    chosen = [("date", date), ("airline", airline), ("origin", airport), ("destination", airport)]
+    parts = [shown("flight", by, selections.select_staged(flights, by, value), "src_seq") for by, value in chosen]
+    for by, value in [*chosen, ("cancelled", 1)]:
+        parts.append(shown("fact_flights", by, selections.select_facts(star, by, value), "flight_id"))
+    return union_all(parts)
+
+
 def maintain_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily summary per airline, after merging the flight feed has kept it in step."""
     store = scratch_warehouse(spark, data_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightloom.operators.dedupe import dedupe_keep_first
@@ -29,6 +29,8 @@ INVALID_FLIGHTS = Table("invalid_flights", (*FLIGHTS.fields, *(Field(flag, "bool
 # Some deliveries name airports by a five-digit number instead of their code.
 _NUMERIC_CODE = r"^[0-9]{5}\z"
 
+_SLOT = ["airline_code", "flight_number", "role"]
+
 
 def invalid_flights(staging: Staging) -> DataFrame:
     """The first record of each flight with an unlisted code, and a `bad_` flag per role."""
@@ -63,13 +65,8 @@ def propose_airports(flights: DataFrame, airports: DataFrame) -> DataFrame:
     An airline keeps a flight number on a route, so a numeric code and a listed one that fill the same
     end of the same flight number are probably one airport. Each such slot casts one vote.
     """
-    slot = ["airline_code", "flight_number", "role"]
-    ends = flights.unpivot(slot[:2], ["origin_airport", "destination_airport"], "role", "code").distinct()
-    ends = materialize(ends.join(airports.select("iata_code"), F.col("code") == F.col("iata_code"), "left"))
-    listed = ends.where(F.col("iata_code").isNotNull()).select(*slot, "iata_code")
-    numeric = ends.where(F.col("iata_code").isNull() & F.col("code").rlike(_NUMERIC_CODE))
-
-    ballots = numeric.select(*slot, F.col("code").alias("numeric_code")).join(listed, slot, "left")
+    numeric, listed = _slots(flights, airports)
+    ballots = numeric.join(listed, _SLOT, "left")
     votes = ballots.groupBy("numeric_code", "iata_code").agg(F.count("iata_code").alias("votes"))
     return votes.groupBy("numeric_code").agg(
         F.min_by("iata_code", F.struct(-F.col("votes"), "iata_code")).alias("iata_code"),
@@ -78,6 +75,24 @@ def propose_airports(flights: DataFrame, airports: DataFrame) -> DataFrame:
     )
 
 
+def majority_airports(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """The numeric codes that are safe to replace: exactly one listed airport is in more than half of their slots."""
+    numeric, listed = _slots(flights.dropna(subset="flight_number"), airports)
+    slots = numeric.groupBy("numeric_code").agg(F.count("*").alias("slots"))
+    votes = numeric.join(listed, _SLOT).groupBy("numeric_code", "iata_code").agg(F.count("*").alias("votes"))
+    majorities = votes.join(slots, "numeric_code").where("2 * votes > slots")
+    rivals = F.count("*").over(Window.partitionBy("numeric_code")) - 1
+    return majorities.withColumn("rivals", rivals).where("rivals = 0").drop("rivals")
+
+
+def replace_numeric_codes(flights: DataFrame, replacements: DataFrame) -> DataFrame:
+    """The flights with each `numeric_code` of `replacements`, at either end, replaced by its `iata_code`."""
+    ends = ("origin_airport", "destination_airport")
+    lookups = [Lookup(f"inferred_{end}", replacements, {end: "numeric_code"}, "iata_code") for end in ends]
+    codes = {end: F.coalesce(f"inferred_{end}", end) for end in ends}
+    return lookup_keys(flights, lookups).withColumns(codes).select(flights.columns)
+
+
 def infer_airport_codes(spark: SparkSession, location: str) -> DataFrame:
     """Propose an airport for each numeric code, so that its flights can be recovered."""
     return propose_airports(*scan_tables(spark, location, FLIGHTS, AIRPORTS))
@@ -90,13 +105,17 @@ def with_inferred_airports(staging: Staging, min_share: float = 0.5) -> Staging:
     """
     proposals = propose_airports(staging.flights, staging.airports)
     trusted = materialize(proposals.where(F.col("votes") > min_share * F.col("total_votes")))
-    ends = ("origin_airport", "destination_airport")
-    lookups = [Lookup(f"inferred_{end}", trusted, {end: "numeric_code"}, "iata_code") for end in ends]
-    codes = {end: F.coalesce(f"inferred_{end}", end) for end in ends}
-    flights = lookup_keys(staging.flights, lookups).withColumns(codes)
-    return replace(staging, flights=flights.select(staging.flights.columns))
+    return replace(staging, flights=replace_numeric_codes(staging.flights, trusted))
 
 
 def load_audit_with_inferred_airports(spark: SparkSession, location: str) -> DataFrame:
     """The monthly load audit as it would be with inferred airports, to show what they would recover."""
     return load_outcomes(with_inferred_airports(Staging.read(spark, location)), MONTH)
+
+
+def _slots(flights: DataFrame, airports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The slots of each unlisted `numeric_code`, and those of each listed `iata_code`."""
+    ends = flights.unpivot(_SLOT[:2], ["origin_airport", "destination_airport"], "role", "code").distinct()
+    ends = materialize(ends.join(airports.select("iata_code"), F.col("code") == F.col("iata_code"), "left"))
+    numeric = ends.where(F.col("iata_code").isNull() & F.col("code").rlike(_NUMERIC_CODE))
+    return numeric.select(*_SLOT, F.col("code").alias("numeric_code")), ends.drop("code").dropna(subset="iata_code")

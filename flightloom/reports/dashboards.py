@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightloom.operators.profiling import row_count, union_all
 from flightloom.plans.olap import add_up, aggregate_many
 from flightloom.plans.star import Star
+from flightloom.plans.summaries import SUMMARY_CUBE, summary_cube
 from flightloom.plans.warehouse import stored_star
 from flightloom.schema import Field, Table
-from flightloom.session import temporary_table
-from flightloom.sources.store import TableStore
+from flightloom.session import run_together, temporary_table
+from flightloom.sources.store import Draft, TableStore, Version
 
 _POINT = (Field("chart", "string"), Field("label", "string"))
 
@@ -36,7 +40,15 @@ CANCELLATIONS = Table(
 DISTANCE_BAND_MILES = 100
 
 
-def refresh_overview(star: Star, store: TableStore) -> DataFrame:
+def refresh_dashboards(star: Star, store: TableStore) -> Version:
+    """Replace the three dashboards and the summary cube in one version, so that all show the same star."""
+    draft = store.draft()
+    writes = (partial(write, star, draft) for write in (write_overview, write_delays, write_cancellations))
+    run_together(store.spark, *writes, lambda: draft.replace_table(SUMMARY_CUBE, summary_cube(star)))
+    return draft.publish()
+
+
+def write_overview(star: Star, draft: Draft) -> None:
     """Replace the KPI cards, the airline bars, the monthly line and the airport map."""
     views = {
         "airline": ["airline_code"],
@@ -59,37 +71,43 @@ def refresh_overview(star: Star, store: TableStore) -> DataFrame:
             "airport_flights": airports.dropna(subset=views["airport"]).select("origin_code", "flights"),
         }
         points = (rows.toDF("label", "value").withColumn("chart", F.lit(name)) for name, rows in charts.items())
-        return store.replace_table(OVERVIEW, union_all(points).hint("rebalance"))
+        draft.replace_table(OVERVIEW, union_all(points).hint("rebalance"))
 
 
-def refresh_delays(star: Star, store: TableStore) -> DataFrame:
+def write_delays(star: Star, draft: Draft) -> None:
     """Replace the average delays by weekday, by airline and by distance band."""
     band = F.try_multiply(F.floor(F.col("distance") / DISTANCE_BAND_MILES), F.lit(DISTANCE_BAND_MILES))
     banded = star.with_facts(star.facts.withColumn("distance_band", band))
     points = _charts(banded, weekday="day_name", airline="airline_code", distance="distance_band")
-    return store.replace_table(DELAYS, points)
+    draft.replace_table(DELAYS, points)
 
 
-def refresh_cancellations(star: Star, store: TableStore) -> DataFrame:
+def write_cancellations(star: Star, draft: Draft) -> None:
     """Replace the cancellations by airline and by month, marking the highest rate of each chart."""
     is_peak = F.col("cancellation_rate") == F.max("cancellation_rate").over(Window.partitionBy("chart"))
     points = _charts(star, airline="airline_code", month="year_month").withColumn("is_peak", is_peak)
-    return store.replace_table(CANCELLATIONS, points)
+    draft.replace_table(CANCELLATIONS, points)
 
 
 def dashboard_overview(spark: SparkSession, location: str) -> DataFrame:
     """The overview dashboard's data, stored in a scratch location."""
-    return refresh_overview(stored_star(spark, location), TableStore.scratch(spark, "dashboards"))
+    return _in_scratch(spark, location, write_overview, OVERVIEW)
 
 
 def dashboard_delays(spark: SparkSession, location: str) -> DataFrame:
     """The delay dashboard's data, stored in a scratch location."""
-    return refresh_delays(stored_star(spark, location), TableStore.scratch(spark, "dashboards"))
+    return _in_scratch(spark, location, write_delays, DELAYS)
 
 
 def dashboard_cancellations(spark: SparkSession, location: str) -> DataFrame:
     """The cancellation dashboard's data, stored in a scratch location."""
-    return refresh_cancellations(stored_star(spark, location), TableStore.scratch(spark, "dashboards"))
+    return _in_scratch(spark, location, write_cancellations, CANCELLATIONS)
+
+
+def _in_scratch(spark: SparkSession, location: str, write: Callable[[Star, Draft], None], table: Table) -> DataFrame:
+    draft = TableStore.scratch(spark, "dashboards").draft()
+    write(stored_star(spark, location), draft)
+    return draft.publish().scan_table(table)
 
 
 def _charts(star: Star, **attributes: str) -> DataFrame:

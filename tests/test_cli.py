@@ -2,12 +2,22 @@ from __future__ import annotations
 
 import csv
 import datetime
+import inspect
+import shutil
+from pathlib import Path
 
 import pytest
 
+from flightloom import cli
 from flightloom.cli import build_parser, main
 from flightloom.plans.staging import ALL_FILES
-from tests.builders import small_tables
+from flightloom.reports.dashboards import OVERVIEW
+from flightloom.sources import jdbc
+from flightloom.sources.store import TableStore, scan_table
+from flightloom.streaming.facts import STREAMED_FLIGHTS
+from flightloom.streaming.reports import AIRLINE_KPIS
+from flightloom.tables import AIRPORT_UPDATES, FACT_FLIGHTS, FLIGHT_FEED, FLIGHTS
+from tests.builders import frame, instant, record, report, small_tables, tuples
 
 
 def write_csv_files(folder) -> None:
@@ -20,21 +30,99 @@ def write_csv_files(folder) -> None:
                 writer.writerow(map(row.get, source.record.columns) if isinstance(row, dict) else row)
 
 
-def test_csv_files_become_an_extract_and_reports(spark, tmp_path, capsys):
-    write_csv_files(tmp_path / "files")
-    main(["run", *(f"--{name}={tmp_path / name}" for name in ("files", "staging", "warehouse", "output"))])
-    lines = (tmp_path / "output" / "extract" / "extract.csv").read_text().splitlines()
+@pytest.fixture(scope="module")
+def loaded(spark, tmp_path_factory) -> Path:
+    """A folder with the small tables as CSV files, after a full run, and with a few later deliveries."""
+    folder = tmp_path_factory.mktemp("loaded")
+    write_csv_files(folder / "files")
+    run_in(folder, "run")
+    deliveries = {
+        "feed": (FLIGHT_FEED, [report(1, month=3), report(2, flight_number=10, departure_delay=9)]),
+        "updates": (AIRPORT_UPDATES, [(1, instant(0), "10397", "Numbered", *[None] * 5)]),
+        "landing": (FLIGHTS, [record(src_seq=50, month=4)]),
+    }
+    for name, (table, rows) in deliveries.items():
+        frame(spark, table, rows).write.parquet(str(folder / name))
+    return folder
+
+
+@pytest.fixture
+def folder(loaded, tmp_path) -> Path:
+    return shutil.copytree(loaded, tmp_path / "copy")
+
+
+def run_in(folder: Path, command: str, **options) -> None:
+    """Run a command. Each location that it needs and isn't given is the subfolder of that name."""
+    parameters = list(inspect.signature(getattr(cli, command.replace("-", "_"))).parameters.values())[1:]
+    locations = {p.name: folder / p.name for p in parameters if p.default is p.empty}
+    main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in (locations | options).items())])
+
+
+def stored(spark, location: Path, table, *columns: str) -> list[tuple]:
+    return tuples(scan_table(spark, str(location), table), *columns)
+
+
+def test_csv_files_become_an_extract_and_reports(loaded, capsys):
+    lines = (loaded / "output" / "extract" / "extract.csv").read_text().splitlines()
     assert lines[0].split(",")[:4] == ["flight_id", "airline_name", "origin_airport", "destination_airport"]
     assert lines[3] == '3,Beta Lines,Aster Field,"Cedar ""North"", Strip",,,900.0,'
     assert len(lines) == 8
 
-    main(["audit", f"--warehouse={tmp_path / 'warehouse'}"])
-    main(["report", "top_airlines_by_flights", "--top=1", f"--location={tmp_path / 'warehouse'}"])
+    run_in(loaded, "audit")
+    main(["report", "top_airlines_by_flights", "--top=1", f"--location={loaded / 'warehouse'}"])
     printed = capsys.readouterr().out
     assert "'fact_flights': 7" in printed
     assert "Beta Lines" in printed and "Alpha Air" not in printed
 
 
+def test_a_load_step_by_step_reports_its_figures(spark, folder, caplog):
+    run_in(folder, "create-tables")
+    assert stored(spark, folder / "warehouse", FACT_FLIGHTS) == []
+    for command in ("stage", "refresh", "export", "export-all", "export-sample"):
+        run_in(folder, command)
+    assert len([export for export in (folder / "output").iterdir() if any(export.glob("*.csv"))]) == 3
+    for figure in ("'missing_gps': 1", "tail_number lacks 12 values (100.00%)", "'duplicates_removed': 3", "7 facts"):
+        assert figure in caplog.text
+
+
+def test_dashboards_are_replaced_together(spark, folder):
+    run_in(folder, "refresh-dashboards")
+    run_in(folder, "append-facts")
+    run_in(folder, "refresh-dashboards")
+    assert TableStore(spark, str(folder / "marts")).latest().number == 2
+    assert [row for row in stored(spark, folder / "marts", OVERVIEW) if row[1] == "flights"] == [("kpi", "flights", 8)]
+
+
+def test_later_deliveries_and_upkeep(spark, folder, capsys):
+    for command in ("append-staging", "merge-facts", "recover-codes", "update-airports", "airport-history"):
+        run_in(folder, command)
+    run_in(folder, "reload-month", year=2015, month=1)
+    run_in(folder, "create-daily-summary")
+    run_in(folder, "compact", location=folder / "staging", table="flights", max_folders=1)
+    run_in(folder, "list-unused", location=folder / "staging", keep_versions=1)
+    assert stored(spark, folder / "warehouse", FACT_FLIGHTS, "flight_id") == [(1,), *((n,) for n in range(3, 10))]
+    assert len(stored(spark, folder / "staging", FLIGHTS)) == 14
+    assert capsys.readouterr().out.count("/flights/write=") == 2
+
+
+def test_streams(spark, folder):
+    run_in(folder, "stream-staging", landing=folder / "files", staging=folder / "streamed")
+    for command in ("stream-star", "stream-facts", "stream-reports"):
+        run_in(folder, command)
+    assert len(stored(spark, folder / "streamed", FLIGHTS)) == 12
+    assert len(stored(spark, folder / "warehouse", FACT_FLIGHTS)) == 9
+    assert stored(spark, folder / "target", STREAMED_FLIGHTS, "src_seq") == [(50,)]
+    assert stored(spark, folder / "target" / "flights", AIRLINE_KPIS, "month") == [(1,), (3,)]
+
+
+def test_tables_go_through_a_database(spark, folder, monkeypatch):
+    with jdbc.embedded_database(spark) as database:
+        monkeypatch.setenv(jdbc.URL_VARIABLE, database.url)
+        for command in ("staging-to-database", "refresh-from-database", "star-to-database"):
+            run_in(folder, command)
+        assert jdbc.count_jdbc(spark, database, FACT_FLIGHTS) == 7
+
+
 def test_an_unknown_report_lists_the_known_ones(capsys):
     with pytest.raises(SystemExit):
         main(["report", "nothing", "--location=anywhere"])

@@ -8,27 +8,33 @@ from flightloom.operators.constraints import ConstraintError
 from flightloom.plans import incremental
 from flightloom.plans.cleaning import Staging
 from flightloom.plans.dimensions import upsert_airports
+from flightloom.plans.recovery import RECOVERED_CODES, recover_numeric_codes
 from flightloom.plans.staging import append_to_staging, import_flights
 from flightloom.plans.star import Star
 from flightloom.plans.summaries import DAILY_SUMMARY, create_daily_summary, daily_summary
 from flightloom.plans.warehouse import build_star
+from flightloom.reports.charts import kpi_summary
 from flightloom.sources.store import TableStore
 from flightloom.tables import (
     AIRPORT_UPDATES,
+    DIM_AIRPORTS,
     DIM_DATE,
     EXCLUDED_FLIGHTS,
     FACT_FLIGHTS,
     FLIGHT_FEED,
     FLIGHTS,
+    REJECTED_AIRPORT_UPDATES,
     REJECTED_REPORTS,
 )
 from tests.builders import frame, instant, record, report, tuples
+from tests.plans import session_settings
 
 
 @pytest.fixture(scope="module")
 def loaded(spark, small_dir, tmp_path_factory) -> str:
     store = TableStore(spark, str(tmp_path_factory.mktemp("loaded")))
-    build_star(Staging.read(spark, small_dir), store)
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        build_star(Staging.read(spark, small_dir), store)
     create_daily_summary(store)
     return store.root.location
 
@@ -64,12 +70,14 @@ def test_appending_adds_new_flights_and_dates_once(spark, warehouse):
 
 
 def test_merging_keeps_ids_and_never_goes_back_to_an_older_report(spark, warehouse):
-    other_months = warehouse.latest().scan_table(FACT_FLIGHTS, [(2015, 2), (2016, 1)]).inputFiles()
+    files = set(warehouse.latest().scan_table(FACT_FLIGHTS).inputFiles())
     newer = [report(1, hour=5, flight_number=10, cancelled=1), report(2, flight_number=77, departure_delay=3)]
     incremental.merge_flight_corrections(frame(spark, FLIGHT_FEED, newer), warehouse)
     merged = stored(warehouse, FACT_FLIGHTS, "flight_id", "flight_number", "departure_delay", "cancelled")
     assert (len(merged), merged[0], merged[-1]) == (8, (1, 10, None, 1), (8, 77, 3, 0))
-    assert set(other_months) < set(warehouse.latest().scan_table(FACT_FLIGHTS).inputFiles())
+    # Every fact has its own file here, and the corrected one shares its month with another.
+    assert len(files - set(warehouse.latest().scan_table(FACT_FLIGHTS).inputFiles())) == 1
+    assert tuples(kpi_summary(spark, warehouse.root.location), "raw_flights", "loaded_flights") == [(13, 8)]
 
     after = stored(warehouse, FACT_FLIGHTS)
     older = [report(3, hour=4, flight_number=10, departure_delay=500), newer[1]]
@@ -103,12 +111,36 @@ def test_a_new_airport_readmits_its_flights(spark, warehouse):
         assert stored(warehouse, EXCLUDED_FLIGHTS, "src_seq") == [(11,)]
 
 
+def test_no_job_revives_a_replaced_month_or_undoes_a_newer_change(spark, warehouse):
+    incremental.reload_month(frame(spark, FLIGHT_FEED, [report(1, month=10)]), warehouse, 2015, 10)
+    unknown = [None] * 5
+    newer, older = (2, instant(5), "10397", "Newer"), (1, instant(1), "10397", "Older")
+    for updates in ([newer], [older, (3, instant(9), "AAA", None)]):
+        upsert_airports(frame(spark, AIRPORT_UPDATES, [(*update, *unknown) for update in updates]), warehouse)
+    counts = incremental.report_row_counts(incremental.readmit_excluded_flights(warehouse))
+
+    assert (counts["fact_flights"], counts["excluded_flights"], counts["dim_airports"]) == (8, 1, 5)
+    names = dict(stored(warehouse, DIM_AIRPORTS, "iata_code", "airport_name"))
+    assert (names["10397"], names["AAA"]) == ("Newer", "Aster Field")
+    assert stored(warehouse, REJECTED_AIRPORT_UPDATES, "change_id", "reason") == [(3, "null_required")]
+
+
+def test_recovering_numeric_codes_twice_loads_their_flights_once(spark, warehouse):
+    both_codes = [record(src_seq=0, flight_number=30, origin_airport=code) for code in ("10397", "CCC")]
+    for _ in range(2):
+        recover_numeric_codes(frame(spark, FLIGHTS, both_codes), warehouse)
+        assert stored(warehouse, FACT_FLIGHTS, "flight_id", "src_seq", "airport_dep_id")[7:] == [(8, 9, 3)]
+    assert stored(warehouse, RECOVERED_CODES) == [("10397", "CCC", 1, 1)]
+    assert stored(warehouse, EXCLUDED_FLIGHTS, "src_seq") == [(11,)]
+
+
 def test_a_delivery_is_appended_to_staging_by_column_name(spark, tmp_path):
     staging = TableStore(spark, str(tmp_path))
     import_flights(frame(spark, FLIGHTS, [record(src_seq=40, diverted=1)]), staging)
     reports = [report(8, flight_number=8), report(3, flight_number=3, cancelled=None), report(5, tail_number="x" * 11)]
     feed = frame(spark, FLIGHT_FEED, reports * 2)
-    append_to_staging(feed.select(*reversed(feed.columns)).drop("diverted"), staging)
+    for _ in range(2):
+        append_to_staging(feed.select(*reversed(feed.columns)).drop("diverted"), staging)
     assert stored(staging, FLIGHTS, "src_seq", "flight_number", "diverted", "cancelled") == [
         (40, 1, 1, 0),
         (41, 3, 0, 0),

@@ -1,9 +1,16 @@
 from __future__ import annotations
 
 from flightloom.plans.cleaning import Staging, loaded_flights
-from flightloom.quality.codes import load_audit_with_inferred_airports, with_inferred_airports
+from flightloom.quality.codes import (
+    INVALID_FLIGHTS,
+    invalid_code_flights,
+    load_audit_with_inferred_airports,
+    with_inferred_airports,
+)
 from flightloom.quality.load_impact import load_audit_by_month
 from flightloom.quality.rules import audit_star
+from flightloom.sources.store import scan_table
+from flightloom.tables import FLIGHTS
 from tests.builders import record, small_tables, tuples, write_tables
 
 
@@ -46,3 +53,9 @@ def test_a_fresh_star_meets_every_kind_of_constraint(spark, small_dir):
         ("dim_airports", 4, 0),
         ("fact_flights", 7, 0),
     }
+
+
+def test_invalid_flights_are_quarantined_with_all_their_columns(spark, small_dir, tmp_path):
+    invalid_code_flights(spark, small_dir, str(tmp_path))
+    quarantined = tuples(scan_table(spark, str(tmp_path), INVALID_FLIGHTS), *FLIGHTS.columns)
+    assert quarantined == tuples(scan_table(spark, small_dir, FLIGHTS).where("src_seq IN (9, 11)"))

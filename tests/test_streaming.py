@@ -10,13 +10,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from flightloom.plans.cleaning import CodeLists, Staging, loaded_flights
+from flightloom.plans.warehouse import create_empty_star
 from flightloom.quality.load_impact import load_audit
+from flightloom.reports.charts import departure_delay_by_airline
 from flightloom.sources.store import Draft, TableStore, Version
 from flightloom.streaming import facts, monitors, reports
 from flightloom.streaming.runner import stream_csv_text, stream_parquet
 from flightloom.streaming.staging import staged_file_counts, start_flight_staging
-from flightloom.tables import FLIGHT_DETAILS, FLIGHT_FEED, FLIGHTS, REJECTED_REPORTS
-from tests.builders import FLIGHT_HEADER, csv_line, frame, record, report, tuples
+from flightloom.streaming.star import start_star_load
+from flightloom.tables import EXCLUDED_FLIGHTS, FACT_FLIGHTS, FLIGHT_DETAILS, FLIGHT_FEED, FLIGHTS, REJECTED_REPORTS
+from tests.builders import FLIGHT_HEADER, csv_line, frame, record, report, small_tables, tuples
+from tests.plans import session_settings
 
 
 @pytest.fixture
@@ -86,6 +90,34 @@ def test_only_the_latest_usable_report_counts(deliver, lists):
     assert tuples(version.scan_table(REJECTED_REPORTS), "report_id", "reason") == [(6, "broken")]
 
 
+def test_reports_read_a_streamed_star_and_a_correction_rewrites_one_file(spark, small_dir, tmp_path):
+    staging, store = Staging.read(spark, small_dir), TableStore(spark, str(tmp_path / "warehouse"))
+    create_empty_star(staging.airlines, staging.airports, store)
+
+    def deliver(flights: list, feed: list):
+        for table, rows in ((FLIGHTS, flights), (FLIGHT_FEED, feed)):
+            frame(spark, table, rows).write.mode("append").parquet(str(tmp_path / table.name))
+        streams = (stream_parquet(spark, str(tmp_path / table.name), table) for table in (FLIGHTS, FLIGHT_FEED))
+        with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+            start_star_load(*streams, store).awaitTermination()
+        return store.latest().scan_table(FACT_FLIGHTS)
+
+    # The later copies of repeated flights come first, and have to give way.
+    records = small_tables()["flights"]
+    deliver(records[1::2], [])
+    loaded = deliver(records[::2], [])
+    streamed, batch = (departure_delay_by_airline(spark, location) for location in (store.root.location, small_dir))
+    assert tuples(streamed) == tuples(batch)
+
+    broken_and_earlier = [records[2] | {"src_seq": 0, "cancelled": 2}]
+    changed = deliver(broken_and_earlier, [report(1, flight_number=10, departure_delay=77)])
+    before, after = (set(tuples(rows, "flight_number", "flight_id", "departure_delay")) for rows in (loaded, changed))
+    corrected, withdrawn = sorted(before - after)
+    assert after - before == {(10, corrected[1], 77)} and withdrawn[0] == 11
+    assert len(set(loaded.inputFiles()) - set(changed.inputFiles())) == 2
+    assert tuples(store.latest().scan_table(EXCLUDED_FLIGHTS), "src_seq") == [(0,), (9,), (11,)]
+
+
 def test_the_monitor_counts_a_report_once_however_late_its_copy(deliver, lists):
     start = partial(monitors.start_code_mismatch_monitor, lists=lists)
     old = report(1, hour=23, origin_airport=None)
