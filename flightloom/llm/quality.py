@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flightloom.llm import arrays
 from flightloom.llm.additive_model import AdditiveModel, Boosting
 from flightloom.llm.arrays import Texts, Words, byte_class, reduce_segments, run_starts
-from flightloom.llm.frames import named, text_of
+from flightloom.llm.frames import named, seeded_fraction, text_of
 
 FEATURES = (
     "bytes",
@@ -60,8 +60,10 @@ def fit_quality_model(
     averaged, and repeated rows count once. Without examples, the model gives every text one half.
     """
     known = labels.select(named(id_column).alias("id"), (named(label_column).cast("double") > 0).alias("good")).dropna()
-    chosen = known.groupBy("id").agg(F.avg(F.col("good").cast("double")).alias("label"))
-    chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(max_examples)
+    # Thinning to about twice the bound comes first, so the labels that are shuffled don't grow with the table.
+    draw, ids = seeded_fraction(0, F.col("id")), known.select(F.approx_count_distinct("id")).scalar()
+    chosen = known.where(draw * ids < 2 * max_examples).groupBy("id").agg(F.expr("avg(double(good)) AS label"))
+    chosen = chosen.orderBy(draw, "id").limit(max_examples)
 
     @F.arrow_udf("array<double>")
     def measure(texts: pa.Array) -> pa.Array:
@@ -69,7 +71,7 @@ def fit_quality_model(
 
     texts = docs.select(named(id_column).alias("id"), text_of(text_column).alias("text"))
     examples = texts.join(F.broadcast(chosen), "id").select("id", measure("text").alias("features"), "label")
-    sample = examples.distinct().orderBy(F.xxhash64("id"), "id", "features").limit(max_examples).toArrow()
+    sample = examples.distinct().orderBy(draw, "id", "features").limit(max_examples).toArrow()
     matrix = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     return AdditiveModel.fit(matrix, sample["label"].to_numpy(), boosting)
 
