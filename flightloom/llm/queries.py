@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{name}.parquet")
 
 
+def sql_of(name: str) -> str:
+    """What a query returns, stated a second time in SQL for DuckDB. The tests compare the two."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text("utf-8")
+
+
 def is_held_out() -> Column:
     """True for the fifth of the documents that no model learns from."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

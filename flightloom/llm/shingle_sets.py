@@ -54,7 +54,7 @@ class ShingleSets(NamedTuple):
         return np.array([len(np.intersect1d(ours, theirs, assume_unique=True)) for ours, theirs in pairs], np.int64)
 
     def parity_bits(self) -> pa.Array:
-        """For each set, a power of two of bits, four to eight per element, each flipped by the elements it is named by.
+        """For each set, a power of two of bits, four to eight per element. Each element flips one of them.
 
         Two sets differ in at least as many elements as these differ in bits, and seldom in many more. That stays
         true when the longer one is folded onto itself with XOR.

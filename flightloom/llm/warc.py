@@ -73,8 +73,9 @@ class WebArchive:
         moment = (captured_at or datetime.now()).astimezone(UTC)
         with Workspace(pages.sparkSession) as work:
             first = F.min(F.struct(F.isnull("page_id"), "page_id", "url")).alias("first")
-            copies = pages.where(F.length("payload") >= min_revisit_bytes).groupBy("content").agg(first, F.count("*"))
-            originals = copies.where(F.col("count(1)") > 1).select("content", "first.page_id", "first.url")
+            contents = pages.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
+            copied = contents.agg(first, F.count("*").alias("copies")).where("copies > 1")
+            originals = copied.select("content", "first.page_id", "first.url")
             originals = work.table(originals.toDF("content", "original_id", "original_url"))
             records = pages.join(originals, "content", "left").withColumn("key", url_key(F.col("url")))
             write_files = partial(_write_files, self.index.folder.uri, moment, max_file_bytes)

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from flightloom.llm.frames import let, named, text_of
 
 # Thai, Lao and the East Asian scripts put no spaces between words, so each of their characters is a token.
-_UNSPACED = r"฀-໿⺀-鿿"
+_UNSPACED = r"\u0E00-\u0EFF\u2E80-\u9FFF"
 _SEPARATORS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
 WORDS = rf"[^{_SEPARATORS}{_UNSPACED}]+|[{_UNSPACED}]"
 CHARACTERS = rf"[^{_SEPARATORS}]"
@@ -116,11 +115,11 @@ def _sliding(values: Column, width: int, combine: Callable[[Column, Column, int]
         half = length // 2
 
         def doubled(halves: Column) -> Column:
-            parts = [(halves, half, half)] + [(singles, length - 1, 1)] * (length % 2)
-            return F.transform(
-                halves,
-                lambda first, i: reduce(lambda x, part: combine(x, F.get(part[0], i + part[1]), part[2]), parts, first),
-            )
+            def from_position(first_half: Column, i: Column) -> Column:
+                both = combine(first_half, F.get(halves, i + half), half)
+                return combine(both, F.get(singles, i + length - 1), 1) if length % 2 else both
+
+            return F.transform(halves, from_position)
 
         return let(fold(singles, half), doubled)
 

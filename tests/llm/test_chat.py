@@ -45,7 +45,7 @@ def test_attachments_become_ordered_placeholders_with_references_and_token_count
 
 
 def test_any_text_or_role_survives_the_round_trip_and_forges_no_control_string(spark):
-    bits = ["<", "|", "\\", "\n", "im_end|>", "<|im_start|>", "<|newline|>", "﻿😀", ""]
+    bits = ["<", "|", "\\", "\n", "im_end|>", "<|im_start|>", "<|newline|>", "\ufeff😀", ""]
     hostile = ["".join(chosen) for chosen in product(bits, repeat=2)]
     pairs = list(product(hostile, bits))
     rows = [(1, turn, "assistant", said(*pair)) for turn, pair in enumerate(pairs)]

@@ -42,7 +42,8 @@ def brute_force(text: str | None, containment: float) -> tuple:
     for item_id, item in ((item_id, words_of(item, WORD)) for item_id, item in set(ITEMS)):
         size, width = min(10, len(item)), min(3, len(item))
         places, vocabulary = range(size - width + 1), set(item)
-        starts = [at for at in range(len(words) - size + 1) if len(vocabulary.intersection(words[at : at + 3])) > 0]
+        known = [word in vocabulary for word in words]
+        starts = [at for at in range(len(words) - size + 1) if 2 * sum(known[at : at + size]) > size]
         for window in {tuple(item[i : i + size]) for i in range(len(item) - size + 1)}:
             for at in starts:
                 equal = sum(window[i : i + width] == tuple(words[at + i : at + i + width]) for i in places)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import base64
 import hashlib
 import zlib
-from importlib.resources import files
 
 import duckdb
 import pandas as pd
@@ -33,7 +32,7 @@ def test_a_query_matches_its_sql(spark, sample_dir, query):
     with duckdb.connect() as database:
         for name in ("documents", "benchmark"):
             database.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
-        expected = database.sql((files("flightloom.llm") / "sql" / f"{query.__name__}.sql").read_text())
+        expected = database.sql(queries.sql_of(query.__name__))
         assert_same_result(query(spark, sample_dir), expected.to_arrow_table())
 
 
