@@ -87,7 +87,8 @@ def merge_staged_flights(draft: Draft, records: DataFrame) -> None:
     with totalled_table(screened, records=F.sum("copies")) as (arrived, totals):
         draft.advance(ROWS_READ, totals["records"])
         excluded = join_on_key(draft.scan_table(EXCLUDED_FLIGHTS, with_file=True), arrived, NATURAL_KEY, "left_semi")
-        for name, stored, key in (("_fact", _facts_for(draft, arrived), FACT_KEY), ("_excluded", excluded, NATURAL_KEY)):
+        facts = _facts_for(draft, arrived)
+        for name, stored, key in (("_fact", facts, FACT_KEY), ("_excluded", excluded, NATURAL_KEY)):
             arrived = join_on_key(arrived, stored.select(*key, F.struct("*").alias(name)), key, "left")
         earlier = arrived.where("coalesce(src_seq < least(_fact.src_seq, _excluded.src_seq), true)")
         with totalled_table(earlier, unknown=F.expr("count_if(reason IS NULL AND _fact IS NULL)")) as (winners, totals):

@@ -77,7 +77,7 @@ class Folder:
 class ScratchFolder(Folder):
     """A folder that this process makes for itself inside a shared one. It goes when the JVM ends.
 
-    This is the only place where the library removes files.
+    The library removes no files but those of its own scratch space.
     """
 
     _NAME = f"flightloom-{uuid.uuid4().hex}"

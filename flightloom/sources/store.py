@@ -145,7 +145,8 @@ class Draft(Version):
         """
         write = self._new_write()
         routed = rows.withColumn("write", F.when(accepted, write).otherwise(f"{write}-refused"))
-        _in_order(routed, table, ["write"]).write.mode("append").partitionBy("write").parquet(self._root.path(table.name))
+        routed = _in_order(routed, table, ["write"])
+        routed.write.mode("append").partitionBy("write").parquet(self._root.path(table.name))
         self._add_folders(table, f"{table.name}/write={write}")
         refused = self._root.glob(f"{table.name}/write={write}-refused")
         return self.spark.read.schema(rows.schema).parquet(*map(self._root.path, refused))
@@ -164,15 +165,11 @@ class Draft(Version):
 
         Only the files that lose a row are rewritten, so `outgoing` must have been read `with_file`.
         """
-        files = sorted(file for (file,) in outgoing.select(FILE).distinct().collect())
+        files = {file for (file,) in outgoing.select(FILE).distinct().collect()}
         key, incoming = list(table.primary_key), conform_types(incoming, table)
         if files:
-            incoming = self._read(table, files).join(outgoing.select(key), key, "left_anti").unionByName(incoming)
-            with self._listing_lock:
-                listed = set(self.folders[table.name])
-                opened = listed & set(map(_folder_of, files))
-                listed.update(file for folder in opened for file in self._root.glob(f"{folder}/part-*"))
-                self.folders[table.name] = sorted(listed - opened - set(files))
+            rewritten = self._read(table, self._unlist(table, files))
+            incoming = rewritten.join(outgoing.select(key), key, "left_anti").unionByName(incoming)
         self.append_table(table, incoming)
 
     def scan_written(self, table: Table) -> DataFrame:
@@ -193,6 +190,15 @@ class Draft(Version):
     def _new_write(self) -> str:
         return f"v{self.number}-{uuid.uuid4().hex[:12]}"
 
+    def _unlist(self, table: Table, files: set[str]) -> list[str]:
+        """Take files out of a table. Returns their paths, or their folder's where it loses them all."""
+        opened = set(self.folders[table.name]) & set(map(_folder_of, files))
+        staying = {file for folder in opened for file in self._root.glob(f"{folder}/part-*")} - files
+        with self._listing_lock:
+            self.folders[table.name] = sorted(staying.union(self.folders[table.name]) - opened - files)
+        emptied = opened - set(map(_folder_of, staying))
+        return sorted(emptied | {file for file in files if _folder_of(file) not in emptied})
+
     def _add_folders(self, table: Table, pattern: str) -> None:
         written = self._root.glob(pattern)
         with self._listing_lock:
