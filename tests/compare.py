@@ -12,14 +12,12 @@ from pyspark.sql import DataFrame
 
 from flightloom.specs import with_definitions
 
-TABLES = "flights airlines airports flight_lines airline_lines airport_lines flight_feed airport_updates".split()
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            database.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(sql).to_arrow_table()
 
 
