@@ -107,8 +107,9 @@ def test_later_deliveries_and_upkeep(spark, folder, capsys):
 
 def test_streams(spark, folder):
     run_in(folder, "stream-staging", landing=folder / "files", staging=folder / "streamed")
-    for command in ("stream-star", "stream-facts", "stream-reports"):
-        run_in(folder, command)
+    run_in(folder, "stream-star")
+    run_in(folder, "stream-facts")
+    run_in(folder, "stream-reports", landing=folder / "feed")
     assert len(stored(spark, folder / "streamed", FLIGHTS)) == 12
     assert len(stored(spark, folder / "warehouse", FACT_FLIGHTS)) == 9
     assert stored(spark, folder / "target", STREAMED_FLIGHTS, "src_seq") == [(50,)]
