@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -80,5 +81,17 @@ def utc_date(timestamp: Column) -> Column:
     return F.date_from_unix_date((midnight / _MICROSECONDS_PER_DAY).cast("int"))
 
 
+def on_dates(column: str, dates: Collection[datetime.date]) -> Column:
+    """Whether a date column has one of the dates, in a form that lets a scan skip the others.
+
+    On its way into a scan, a date that the Gregorian reform of 1582 skipped would turn into another one.
+    So dates that old are compared as text, which stays outside the scan.
+    """
+    recent = ", ".join(f"DATE '{date}'" for date in dates if date.year > 1582)
+    old = ", ".join(f"'{date}'" for date in dates if date.year <= 1582)
+    cases = {f"{column} IN ({recent})": recent, f"{column} < DATE '1583-01-01' AND string({column}) IN ({old})": old}
+    return F.expr(" OR ".join(filter(cases.get, cases)) or "false")
+
+
 def _nth(names: Sequence[str], position: Column) -> Column:
     return F.when(position.between(1, len(names)), F.element_at(F.lit(list(names)), position))

@@ -11,6 +11,7 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightloom.functions.dates import on_dates
 from flightloom.plans.star import Star
 
 # What can be selected by code or flag: its column among the staged flights, and its attribute in the star.
@@ -32,5 +33,6 @@ def select_staged(flights: DataFrame, selection: str, value: datetime.date | str
 def select_facts(star: Star, selection: str, value: datetime.date | str | int) -> DataFrame:
     """The same among the facts."""
     if selection == "date":
-        return star.facts.where(f"year = {value.year} AND month = {value.month} AND flight_date = DATE '{value}'")
+        month = star.facts.where(f"year = {value.year} AND month = {value.month}")
+        return month.where(on_dates("flight_date", [value]))
     return star.facts.where(star.having(_SELECTABLE[selection][1], value))

@@ -26,6 +26,7 @@ from pathlib import PurePosixPath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightloom.functions.dates import on_dates
 from flightloom.operators.cleaning import conform_types
 from flightloom.schema import Field, Table
 from flightloom.session import scratch_location
@@ -94,8 +95,7 @@ class Version:
     def scan_dates(self, table: Table, dates: Collection[datetime.date], with_file: bool = False) -> DataFrame:
         """Read some `flight_date`s of a table that is partitioned by month, skipping the data of other days."""
         months = {(date.year, date.month) for date in dates}
-        listed = ", ".join(f"DATE '{date.isoformat()}'" for date in dates)
-        return self.scan_table(table, months, with_file).where(f"flight_date IN ({listed})" if dates else "false")
+        return self.scan_table(table, months, with_file).where(on_dates("flight_date", dates))
 
     def _read(self, table: Table, paths: Sequence[str], with_file: bool = False) -> DataFrame:
         reader = self.spark.read.schema(table.schema)
