@@ -137,7 +137,8 @@ def _verified(candidates: DataFrame) -> DataFrame:
 
 def _bit_filter(work: Workspace, shingles: DataFrame) -> Broadcast:
     """64-bit words in which the bit named by the low bits of each `shingle` is set."""
-    bits = min(_MAX_FILTER_BITS, max(20, (4096 * shingles.count()).bit_length()))
+    distinct = shingles.select(F.approx_count_distinct("shingle")).first()[0]
+    bits = min(_MAX_FILTER_BITS, max(20, (2048 * distinct).bit_length()))
     bit = F.col("shingle").bitwiseAND((1 << bits) - 1)
     mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.bitwiseAND(63).cast("int"))
     filled = shingles.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(mask).alias("mask")).toArrow()

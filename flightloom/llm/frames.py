@@ -16,6 +16,16 @@ from flightloom.session import materialize, temporary_table
 ROWS_PER_BUCKET = 50_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of 2 MB, unless the session names a size of its own.
+
+    Spark's default is 64 MB, and a running task holds several copies of its batch outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "2m")
 
 
 class Workspace(ExitStack):
@@ -30,6 +40,7 @@ class Workspace(ExitStack):
         self.spark = spark
 
     def __enter__(self) -> Workspace:
+        limit_arrow_batches(self.spark)
         self.callback(self.spark.conf.set, _SHUFFLE_CLEANUP, self.spark.conf.get(_SHUFFLE_CLEANUP))
         self.spark.conf.set(_SHUFFLE_CLEANUP, "true")
         return self

@@ -22,7 +22,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightloom.llm.arrays import LETTER, Texts, as_lists, reduce_segments, small_batches
-from flightloom.llm.frames import Workspace, let, named, private_name, row_digest, text_of, unpack, without_keys
+from flightloom.llm.frames import (
+    Workspace,
+    let,
+    limit_arrow_batches,
+    named,
+    private_name,
+    row_digest,
+    text_of,
+    unpack,
+    without_keys,
+)
 from flightloom.llm.urls import host_of
 from flightloom.session import materialize
 
@@ -95,6 +105,7 @@ def fit_language_model(docs: DataFrame, *, text_column: str = "text", label_colu
 
     Only the summed counts are collected, at most 65,536 for each of at most `MAX_LANGUAGES`.
     """
+    limit_arrow_batches(docs.sparkSession)
     labelled = docs.select(named(label_column).cast("string").alias("label"), text_of(text_column).alias("text"))
     labelled = labelled.where(~F.col("label").isin("", UNDETERMINED))
     languages = sorted(row.label for row in labelled.select("label").distinct().limit(MAX_LANGUAGES + 1).collect())

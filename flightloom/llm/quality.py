@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flightloom.llm import arrays
 from flightloom.llm.additive_model import AdditiveModel, Boosting
 from flightloom.llm.arrays import Texts, Words, byte_class, reduce_segments, run_starts
-from flightloom.llm.frames import named, seeded_fraction, text_of
+from flightloom.llm.frames import limit_arrow_batches, named, seeded_fraction, text_of
 
 FEATURES = (
     "bytes",
@@ -59,6 +59,7 @@ def fit_quality_model(
     and only the measures are collected. Rows with a null id or label are skipped, several labels of one id are
     averaged, and repeated rows count once. Without examples, the model gives every text one half.
     """
+    limit_arrow_batches(docs.sparkSession)
     known = labels.select(named(id_column).alias("id"), (named(label_column).cast("double") > 0).alias("good")).dropna()
     # Thinning to about twice the bound comes first, so the labels that are shuffled don't grow with the table.
     draw, ids = seeded_fraction(0, F.col("id")), known.select(F.approx_count_distinct("id")).scalar()
@@ -82,6 +83,7 @@ def score_quality(docs: DataFrame, model: AdditiveModel, *, text_column: str = "
     Nothing is shuffled. Null and empty texts get the score of a text whose measures are all 0, equal texts get
     equal scores, and an empty table stays empty.
     """
+    limit_arrow_batches(docs.sparkSession)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
