@@ -8,15 +8,17 @@ No single index can hold the corpus, so it is cut into shards in such a way that
    Neighbouring anchors mostly choose the same shard, so a copied passage travels in one segment.
 3. Each shard gets a run-length index, whose matching statistics mark the long matches. Hashes only route
    the text; what is removed is decided on the bytes.
-4. An anchor with too many occurrences is crowded. Its segments are reduced to the distinct ones, which go
-   through the same steps with longer anchors. At the latest when an anchor is the whole window, a crowd is
-   nothing but copies. So no shard grows with the corpus, and nothing is left out.
+4. An anchor with many occurrences is crowded. Its segments are reduced to the distinct ones, which get a shard
+   of their own. If even those are too many, they go through the same steps with longer anchors. At the latest
+   when an anchor is the whole window, a crowd is nothing but copies. So no shard grows with the corpus, and
+   nothing is left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +40,23 @@ _SEGMENTS = "key string, first long, shard long, crowded boolean, data binary, c
 _STARTS = "key string, first long, last long"
 
 
+class ShardLimits(NamedTuple):
+    """An anchor with more than `crowd` occurrences gets its own shard, of at most `crowd_bytes`.
+
+    They bound the memory of an index, and don't change the result.
+    """
+
+    crowd: int = 64
+    crowd_bytes: int = 1 << 20
+
+
 def remove_repeats(
-    docs: DataFrame, length: int = 400, *, id_column: str = "doc_id", text_column: str = "text", crowd: int = 64
+    docs: DataFrame,
+    length: int = 400,
+    *,
+    limits: ShardLimits = ShardLimits(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """Remove each byte that is covered by a string of `length` bytes which also starts anywhere else.
 
@@ -48,15 +65,14 @@ def remove_repeats(
 
     All occurrences go, the first too. They may overlap or lie in the same text, but never cross texts. Null,
     empty and short texts lose nothing. Repeated rows are copies of each other, ids may be null or shared, and
-    an empty table gives an empty one. `crowd` is the most occurrences of an anchor that one shard takes; it
-    doesn't change the result.
+    an empty table gives an empty one.
     """
-    if length < 1 or crowd < 1:
-        raise ValueError("length and crowd must be positive")
+    if length < 1:
+        raise ValueError("length must be positive")
     key, data = row_key(id_column, text_column), text_of(text_column).cast("binary")
     with Workspace(docs.sparkSession) as work:
         pieces = docs.select(key.alias("key"), data.alias("data"), F.lit(False).alias("copied"))
-        starts = _repeated_starts(work, pieces, length, length // 2, crowd)
+        starts = _repeated_starts(work, pieces, length, length // 2, limits)
         span = F.struct(F.col("first").alias("start"), (F.col("last") + length).alias("end"))
         covered = materialize(starts.groupBy("key").agg(F.collect_set(span).alias("spans")))
 
@@ -74,16 +90,17 @@ def _outside(data: Column, spans: Column) -> Column:
     return F.concat_ws("", gaps).cast("binary")
 
 
-def _repeated_starts(work: Workspace, pieces: DataFrame, length: int, slack: int, crowd: int) -> DataFrame:
+def _repeated_starts(work: Workspace, pieces: DataFrame, length: int, slack: int, limits: ShardLimits) -> DataFrame:
     """The ranges (`key`, `first`, `last`) of positions at which a repeated window starts.
 
     `pieces` has `data`, and is `copied` where one row stands for several. Anchors are `slack` bytes shorter
     than windows.
     """
     anchors = work.table(pieces.mapInArrow(partial(_find_anchors, length=length, slack=slack), _ANCHORS))
-    home = F.min(F.xxhash64("key", F.floor(F.col("first") / _STRETCH_BYTES))).alias("shard")
-    shared = anchors.groupBy("anchor").agg(home, (F.count("*") > crowd).alias("crowded"), F.sum("occurrences"))
-    shared = shared.where(F.col("sum(occurrences)") > 1).select("anchor", "shard", "crowded")
+    crowded, home = F.count("*") > limits.crowd, F.min(F.xxhash64("key", F.floor(F.col("first") / _STRETCH_BYTES)))
+    shard = F.when(crowded, F.col("anchor")).otherwise(home).alias("shard")
+    shared = anchors.groupBy("anchor").agg(shard, crowded.alias("crowded"), F.sum("occurrences").alias("occurrences"))
+    shared = shared.where("occurrences > 1").drop("occurrences")
     shared, crowded_anchors = work.counted_table(shared, F.col("crowded"))
 
     route = F.struct("first", "last", "shard", "crowded")
@@ -91,21 +108,30 @@ def _repeated_starts(work: Workspace, pieces: DataFrame, length: int, slack: int
     routed = pieces.join(work.table(routes), "key")
     segments = work.table(routed.mapInArrow(partial(_cut_segments, length=length), _SEGMENTS))
 
-    shards = segments.where("NOT crowded").repartition("shard").sortWithinPartitions("shard")
-    found = shards.mapInArrow(partial(_mark_long_matches, length=length), _STARTS)
+    def indexed(shards: DataFrame) -> DataFrame:
+        shards = shards.repartition("shard").sortWithinPartitions("shard")
+        return shards.mapInArrow(partial(_mark_long_matches, length=length), _STARTS)
+
+    found = indexed(segments.where("NOT crowded"))
     if not crowded_anchors:
         return found
 
     crowds, digest = segments.where("crowded"), F.substring(F.sha2("data", 256), 1, 32)
-    distinct = crowds.groupBy("data").agg(((F.count("*") > 1) | F.bool_or("copied")).alias("copied"))
-    distinct = work.table(distinct.withColumn("key", digest))
-    if slack:
-        inner = work.table(_repeated_starts(work, distinct, length, slack // 16, crowd))
+    distinct = crowds.groupBy("shard", "data").agg(((F.count("*") > 1) | F.bool_or("copied")).alias("copied"))
+    distinct = work.table(distinct.withColumns({"key": digest, "first": F.lit(0).cast("bigint")}))
+    sizes = distinct.groupBy("shard").agg(F.sum(F.length("data")).alias("bytes"))
+    overfull, count = work.counted_table(sizes.where(F.col("bytes") > limits.crowd_bytes))
+    if count and slack:
+        refined = _repeated_starts(work, distinct.join(overfull, "shard", "left_semi"), length, slack // 16, limits)
+        inner = indexed(distinct.join(overfull, "shard", "left_anti")).union(refined)
     else:
-        inner = distinct.where("copied").selectExpr("key", "0L AS first", "0L AS last")
-    inner = inner.toDF("digest", "lowest", "highest")
+        inner = indexed(distinct)
+
+    # Merged before they are handed back, a distinct segment's ranges cost each of its copies about one row.
+    ranges = F.collect_list(F.struct(F.col("first").alias("start"), (F.col("last") + 1).alias("end")))
+    inner = work.table(inner.groupBy(F.col("key").alias("digest")).agg(merged_spans(ranges).alias("ranges")))
     placed = crowds.select("key", "first", digest.alias("digest")).join(inner, "digest")
-    return found.union(placed.selectExpr("key", "first + lowest", "first + highest"))
+    return found.union(placed.select("*", F.inline("ranges")).selectExpr("key", "first + start", "first + end - 1"))
 
 
 def _find_anchors(batches: Iterable[pa.RecordBatch], length: int, slack: int) -> Iterator[pa.RecordBatch]:

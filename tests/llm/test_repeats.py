@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flightloom.llm.arrays import Texts
-from flightloom.llm.repeats import remove_repeats
+from flightloom.llm.repeats import ShardLimits, remove_repeats
 from flightloom.llm.run_index import RunLengthIndex
 from tests.llm.corpus import cluttered, odd_documents, ordered, prose, table
 
@@ -64,7 +64,7 @@ def test_removal_matches_brute_force_through_every_level_of_crowding(spark):
     ]
     rows = [(i, text, "en", "web") for i, text in enumerate(texts)] + odd_documents()
     docs = cluttered(table(spark, rows), "removed", "kept")
-    result = remove_repeats(docs, 64, crowd=3)
+    result = remove_repeats(docs, 64, limits=ShardLimits(crowd=3, crowd_bytes=300))
 
     assert result.columns == docs.columns
     found = [(row.doc_id, [tuple(span) for span in row.removed], bytes(row.kept)) for row in result.collect()]
