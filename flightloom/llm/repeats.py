@@ -31,6 +31,7 @@ from flightloom.llm.run_index import RunLengthIndex
 from flightloom.session import materialize
 
 _STRETCH_BYTES = 4096
+_PERIODIC_PART_BYTES = 256
 _SCAN_BYTES = 1 << 14
 _INDEX_BYTES = 1 << 17
 _HASH_BASE = 0x9E3779B97F4A7C15
@@ -150,13 +151,25 @@ def _find_anchors(batches: Iterable[pa.RecordBatch], length: int, slack: int) ->
 
         anchors = anchors[np.searchsorted(changes, first, side="right") - 1].view(np.int64)
         first, last = first - bounds[rows], last - bounds[rows]
-        heads = run_starts(anchors, rows, first // _STRETCH_BYTES)
+        heads = run_starts(anchors, rows, _periodic_parts(run_starts(anchors, rows), first, last, slack))
         counts = np.diff(heads, append=len(first))
         occurrences = counts + batch["copied"].to_numpy(zero_copy_only=False)[rows[heads]]
         columns = [anchors[heads], batch["key"].take(rows[heads]), first[heads], last[heads + counts - 1], occurrences]
         yield pa.record_batch(columns, ["anchor", "key", "first", "last", "occurrences"])
 
 
+def _periodic_parts(runs: np.ndarray, first: np.ndarray, last: np.ndarray, slack: int) -> np.ndarray:
+    """Number the parts in which each run of ranges with one anchor is merged.
+
+    Only a run's two ends see the text around it, so they stay apart. The parts between them are then the same
+    wherever that period occurs, however long it lasts, and a crowd of them reduces to a few.
+    """
+    counts = np.diff(runs, append=len(first))
+    after_start = first - 1 - np.repeat(last[runs], counts)
+    before_end = np.repeat(last[runs + counts - 1], counts) - last
+    return np.where(before_end <= slack, -2, np.maximum(after_start // _PERIODIC_PART_BYTES, -1))
+
+
 def _minimizers(data: np.ndarray, length: int, slack: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows of `data` at which the anchor moves to another place, and the anchors from there on."""
     span = min(len(data), _SCAN_BYTES + length - 1)

@@ -57,6 +57,7 @@ def test_removal_matches_brute_force_through_every_level_of_crowding(spark):
         f"{prose(5, 30)}1{prose(6, 30)}2{prose(5, 30)}",
         "ab" * 32 + "a",
         "cd" * 33,
+        *(f"{prose(90 + i, 9)}{' the' * (15 + 37 * i)}{prose(100 + i, 9)}" for i in range(8)),
         # Together these two would repeat the third, but matches don't cross texts.
         *(prose(7, 20)[:40], prose(7, 20)[40:80], prose(7, 20)[:80]),
         # The repeat ends within a character.
