@@ -125,15 +125,17 @@ def _components(work: Workspace, docs: DataFrame, sketches: DataFrame, nodes: Da
     components = connected_components(work, confirmed(_neighbours(entries, forest)))
     bitmaps = texts.mapInArrow(partial(_bitmaps, forest=forest), "node long, size long, bitmap binary")
     # One link joins two components, so a sweep first tries their likeliest pairs. If it held any back, the next
-    # sweep tries more, for those components that are still apart.
-    bitmaps, tries, held_back = work.table(bitmaps), 4, True
-    while held_back:
+    # sweep tries more in those regions, for the components that are still apart.
+    bitmaps, tries = work.table(bitmaps), 4
+    while True:
         swept = _sweep(work, _with_component(entries, components), bitmaps, forest, tries)
         pairs, held_back = work.counted_table(swept, F.col("more"))
         links, count = work.counted_table(confirmed(pairs))
         components = connected_components(work, components.union(links)) if count else components
+        if not held_back:
+            return components
+        entries = work.table(entries.join(pairs.where("more"), "region", "left_semi"))
         tries *= forest.block_size + 1
-    return components
 
 
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -174,7 +176,8 @@ def _sweep(work: Workspace, members: DataFrame, bitmaps: DataFrame, forest: Fore
     dealt = members.join(regions, "region").join(bitmaps, "node")
     dealt = dealt.select("region", "component", *bitmaps.columns, block.alias("block"), F.explode(meets).alias("meets"))
     tiles = dealt.groupBy("region", F.least("block", "meets"), F.greatest("block", "meets"))
-    return tiles.applyInArrow(lambda tile: _possible_links(tile, forest, tries), "node long, other long, more boolean")
+    schema = "region long, node long, other long, more boolean"
+    return tiles.applyInArrow(lambda tile: _possible_links(tile, forest, tries), schema)
 
 
 def _sketch(batches: Iterable[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
@@ -228,7 +231,8 @@ def _possible_links(tile: pa.Table, forest: Forest, tries: int) -> pa.Table:
         between[frozenset((components[one], components[other]))].append((-bound, nodes[one], nodes[other]))
     chosen = [(*pair[1:], len(pairs) > tries) for pairs in between.values() for pair in sorted(pairs)[:tries]]
     kind = pa.struct([("node", pa.int64()), ("other", pa.int64()), ("more", pa.bool_())])
-    return pa.Table.from_struct_array(pa.array(chosen, kind))
+    region = pa.repeat(tile["region"][0], len(chosen))
+    return pa.Table.from_struct_array(pa.array(chosen, kind)).add_column(0, "region", region)
 
 
 def _unrefuted_pairs(tile: pa.Table, forest: Forest) -> Iterator[tuple[float, int, int]]:
