@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightloom.llm.frames import (
+    ROWS_PER_BUCKET,
     Workspace,
     bucket_count,
     named,
@@ -18,7 +19,13 @@ from flightloom.session import materialize
 
 
 def interleave_into_shards(
-    rows: DataFrame, shards: int, *, seed: int = 0, id_column: str = "doc_id", source_column: str = "source"
+    rows: DataFrame,
+    shards: int,
+    *,
+    seed: int = 0,
+    crowd: int = ROWS_PER_BUCKET,
+    id_column: str = "doc_id",
+    source_column: str = "source",
 ) -> DataFrame:
     """Add each row's `shard` and its `slot` there, both counted from 0 without gaps.
 
@@ -29,17 +36,22 @@ def interleave_into_shards(
 
     Null is a source like any other, and ids may be null or shared. Each of several equal rows gets its own,
     independently shuffled place. An empty table stays empty, and with few rows some shards do. The result is the
-    same however the input is partitioned.
+    same however the input is partitioned. More than `crowd` copies of one row are spread over several tasks,
+    which costs the rows a second shuffle and doesn't change the result.
     """
-    if shards < 1:
-        raise ValueError("shards must be positive")
+    if min(shards, crowd) < 1:
+        raise ValueError("shards and crowd must be positive")
     key, place = private_name(), private_name()
     source, identity = (named(column).cast("string") for column in (source_column, id_column))
     keyed = rows.withColumn(key, F.struct(source.alias("source"), identity.alias("id"), row_digest(rows).alias("row")))
     with Workspace(rows.sparkSession) as work:
-        copies = work.table(keyed.groupBy(F.col(key).alias("key")).count())
-        places = materialize(_places(work, copies, shards, seed)).toDF(key, place)
-    placed = keyed.dropDuplicates([key]).join(places, key)
+        copies, crowds = work.counted_table(keyed.groupBy(F.col(key).alias("key")).count(), F.col("count") > crowd)
+        total = copies.agg(F.sum("count")).first()[0] or 1
+        each = _each_copy(copies, total, crowd if crowds else None)
+        places = materialize(_places(work, each, total, shards, seed)).toDF(key, place)
+    distinct = keyed.dropDuplicates([key])
+    # As a stored table it is a plain side of the join, which lets Spark split the places of a crowd.
+    placed = (materialize(distinct) if crowds else distinct).join(places, key)
     return placed.withColumns({name: F.col(place)[name] for name in ("shard", "slot")}).drop(key, place)
 
 
@@ -49,12 +61,19 @@ def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) ->
     parts.sortWithinPartitions("shard", "part", "slot").write.partitionBy("shard", "part").parquet(path)
 
 
-def _places(work: Workspace, copies: DataFrame, shards: int, seed: int) -> DataFrame:
-    """One (`key`, place) for each of the `count` copies of a key."""
-    total = copies.agg(F.sum("count")).first()[0] or 1
-    buckets, one = bucket_count(copies.sparkSession, total), F.lit(1).alias("amount")
+def _each_copy(copies: DataFrame, total: int, run: int | None) -> DataFrame:
+    """One (`key`, `copy`) for each of the `count` copies of a key. Each `run` of them may go to another task."""
+    first, last = F.lit(1), F.col("count")
+    if run:
+        copies = copies.withColumn("first", F.explode(F.sequence(first, last, F.lit(run))))
+        copies = copies.repartition(bucket_count(copies.sparkSession, total), "key", "first")
+        first, last = F.col("first"), F.least(last, F.col("first") + run - 1)
+    return copies.select("key", F.explode(F.sequence(first, last)).alias("copy"))
 
-    each = copies.select("key", F.explode(F.sequence(F.lit(1), "count")).alias("copy"))
+
+def _places(work: Workspace, each: DataFrame, total: int, shards: int, seed: int) -> DataFrame:
+    """The `key` and the place of each of the `total` copies."""
+    buckets, one = bucket_count(each.sparkSession, total), F.lit(1).alias("amount")
     draw = seeded_fraction(seed, F.coalesce("key.id", F.col("key.row").cast("string")), F.col("copy"))
     shuffled = each.select("*", F.col("key.source").alias("group"), draw.alias("fraction"), one)
     ranked, sizes = running_totals(shuffled, buckets, "key", "copy")

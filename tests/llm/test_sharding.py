@@ -5,9 +5,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from flightloom.llm.sharding import interleave_into_shards, write_shards
 from tests.llm.corpus import cluttered, odd_documents, ordered, table, tuples
+from tests.plans import session_settings
 
 SHARDS = 7
 ROWS = [(i, f"text {i}", "en", "hot" if i < 600 else ("news", None)[i % 2]) for i in range(850)]
@@ -39,6 +41,22 @@ def test_places_depend_on_the_seed_but_not_on_partitioning(spark, sharded):
     assert same == tuples(sharded, *places) != other
 
 
+def test_a_crowd_of_equal_rows_is_spread_over_tasks_and_keeps_its_places(spark):
+    docs = spark.range(9000).selectExpr("if(id % 3 = 0, 0, id) AS doc_id", "'web' AS source")
+    in_miniature = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+    }
+    with session_settings(spark, in_miniature):
+        rows = interleave_into_shards(docs, SHARDS, crowd=70).withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in rows if row.doc_id == 0).values()) < 1500
+    unsplit = tuples(interleave_into_shards(docs, SHARDS), "doc_id", "shard", "slot")
+    assert ordered((row.doc_id, row.shard, row.slot) for row in rows) == unsplit
+
+
 def test_shards_are_written_in_the_order_of_their_slots(sharded, tmp_path):
     write_shards(sharded.select("doc_id", "shard", "slot"), str(tmp_path / "shards"), rows_per_file=50)
     files = sorted(Path(tmp_path, "shards", "shard=2").glob("part=*/*.parquet"))
