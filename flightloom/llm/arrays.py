@@ -59,7 +59,8 @@ class Texts(NamedTuple):
 
     def excerpts(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The bytes between each start and its end."""
-        data = self.data.data
+        # Not a memoryview: Arrow never releases one, so a worker would hold every batch that it has scanned.
+        data = self.data.tobytes()
         return pa.array([data[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
 
 

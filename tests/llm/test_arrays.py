@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import weakref
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -61,3 +63,10 @@ def test_small_batches_keep_every_row_whole_and_in_order():
     strings = ["a" * 30, None, "b" * 500, "", "c" * 60, "d" * 60]
     parts = [part["text"].to_pylist() for part, _ in small_batches([pa.record_batch([strings], ["text"])], "text", 100)]
     assert len(parts) > 2 and sum(parts, []) == strings
+
+
+def test_excerpts_do_not_keep_their_batch_in_memory():
+    texts = texts_of(["One two", "Three"]).lowered()
+    batch, excerpts = weakref.ref(texts.data), texts.excerpts(np.array([0, 4, 7]), np.array([3, 4, 12]))
+    del texts
+    assert excerpts.to_pylist() == [b"one", b"", b"three"] and batch() is None
