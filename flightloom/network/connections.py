@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightloom.functions.clock import clock_time, minute_of_day
-from flightloom.operators.graph import materialize_and_measure
+from flightloom.operators.graph import Passes
 from flightloom.plans.cleaning import Staging, accepted_flights
 from flightloom.reports.cube_views import MAIN_HUB
 from flightloom.session import materialize
@@ -44,24 +44,26 @@ def reachable_from(legs: DataFrame, hub: str, connection_minutes: int = MIN_CONN
 
     leg_count = 1
     candidates = arrivals(legs.where(F.col("origin_airport") == hub), leg_count)
-    while True:
-        best = candidates.groupBy(stop).agg(
-            F.min("arrives").alias("arrives"),
-            F.min("fewest_legs").alias("fewest_legs"),
-            (~F.min("arrives").eqNullSafe(F.min("best_before"))).alias("improved"),
-        )
-        reached, improvements = materialize_and_measure(best, F.count_if("improved"))
-        if not improvements:
-            return reached.select(*stop, clock_time(F.col("arrives")).alias("earliest_arrival"), "fewest_legs")
-        ready = reached.where("improved").select(
-            "flight_date",
-            F.col("iata_code").alias("origin_airport"),
-            (F.col("arrives") + connection_minutes).alias("ready_at"),
-        )
-        onward = legs.join(ready, ["flight_date", "origin_airport"]).where(F.col("leaves") >= F.col("ready_at"))
-        leg_count += 1
-        known = reached.drop("improved").withColumn("best_before", F.col("arrives"))
-        candidates = known.unionByName(arrivals(onward, leg_count))
+    with Passes() as passes:
+        while True:
+            best = candidates.groupBy(stop).agg(
+                F.min("arrives").alias("arrives"),
+                F.min("fewest_legs").alias("fewest_legs"),
+                (~F.min("arrives").eqNullSafe(F.min("best_before"))).alias("improved"),
+            )
+            reached, improvements = passes.advance(best, F.count_if("improved"))
+            if not improvements:
+                earliest = clock_time(F.col("arrives")).alias("earliest_arrival")
+                return materialize(reached.select(*stop, earliest, "fewest_legs"))
+            ready = reached.where("improved").select(
+                "flight_date",
+                F.col("iata_code").alias("origin_airport"),
+                (F.col("arrives") + connection_minutes).alias("ready_at"),
+            )
+            onward = legs.join(ready, ["flight_date", "origin_airport"]).where(F.col("leaves") >= F.col("ready_at"))
+            leg_count += 1
+            known = reached.drop("improved").withColumn("best_before", F.col("arrives"))
+            candidates = known.unionByName(arrivals(onward, leg_count))
 
 
 def same_day_connections(spark: SparkSession, location: str, hub: str = MAIN_HUB) -> DataFrame:

@@ -7,17 +7,23 @@ short and means that a lost executor costs one pass at most.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from flightloom.session import materialize
+from flightloom.session import materialize, temporary_table
 
 
-def materialize_and_measure(rows: DataFrame, metric: Column) -> tuple[DataFrame, object]:
-    """Write one pass's result, taking the aggregate that decides whether to go on from the same job."""
-    observation = Observation()
-    return materialize(rows.observe(observation, metric.alias("metric"))), observation.get["metric"]
+class Passes(ExitStack):
+    """Holds the result of an iteration's latest pass until the block ends, so disk use doesn't grow with passes."""
+
+    def advance(self, rows: DataFrame, metric: Column) -> tuple[DataFrame, object]:
+        """Write the next pass's result, taking the aggregate that decides whether to go on from the same job."""
+        observation = Observation()
+        with self.pop_all():
+            table = self.enter_context(temporary_table(rows.observe(observation, metric.alias("metric"))))
+        return table, observation.get["metric"]
 
 
 def shortest_hops(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -30,17 +36,18 @@ def shortest_hops(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     pair = [*within, "source", "target"]
     is_path = F.col("source") != F.col("target")
     direct = edges.where(is_path).select(pair).distinct().withColumn("hops", F.lit(1))
-    known, longest = materialize_and_measure(direct, F.max("hops"))
-    horizon = 1
-    while longest == horizon:
-        stride = max(1, horizon // 2)
-        frontier = known.where(F.col("hops") == horizon).select(*within, "source", F.col("target").alias("_via"))
-        onward = known.where(F.col("hops") <= stride).withColumnRenamed("source", "_via")
-        extended = frontier.join(onward, [*within, "_via"]).select(*pair, (F.col("hops") + horizon).alias("hops"))
-        shortest = known.unionByName(extended.where(is_path)).groupBy(pair).agg(F.min("hops").alias("hops"))
-        known, longest = materialize_and_measure(shortest, F.max("hops"))
-        horizon += stride
-    return known
+    with Passes() as passes:
+        known, longest = passes.advance(direct, F.max("hops"))
+        horizon = 1
+        while longest == horizon:
+            stride = max(1, horizon // 2)
+            frontier = known.where(F.col("hops") == horizon).select(*within, "source", F.col("target").alias("_via"))
+            onward = known.where(F.col("hops") <= stride).withColumnRenamed("source", "_via")
+            extended = frontier.join(onward, [*within, "_via"]).select(*pair, (F.col("hops") + horizon).alias("hops"))
+            shortest = known.unionByName(extended.where(is_path)).groupBy(pair).agg(F.min("hops").alias("hops"))
+            known, longest = passes.advance(shortest, F.max("hops"))
+            horizon += stride
+        return materialize(known)
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, steps_per_check: int = 8) -> DataFrame:
@@ -61,11 +68,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
     passed_on = 1 + damping * F.sum(F.col("visits") * F.col("share"))
     before = F.max(F.when(F.col("node") == F.col("target"), F.col("visits")))
     visits, change = nodes.withColumn("visits", F.lit(1 / (1 - damping))), float("inf")
-    # Scaling by the sum can double the relative error.
-    while change is not None and change > tolerance / 2:
-        for _ in range(steps_per_check):
-            arrivals = links.join(visits, "node").groupBy("target")
-            visits = arrivals.agg(passed_on.alias("visits"), F.abs(passed_on - before).alias("change"))
-            visits = visits.withColumnRenamed("target", "node")
-        visits, change = materialize_and_measure(visits, F.max("change"))
-    return visits.select("node", (F.col("visits") / visits.select(F.sum("visits")).scalar()).alias("score"))
+    with Passes() as passes:
+        # Scaling by the sum can double the relative error.
+        while change is not None and change > tolerance / 2:
+            for _ in range(steps_per_check):
+                arrivals = links.join(visits, "node").groupBy("target")
+                visits = arrivals.agg(passed_on.alias("visits"), F.abs(passed_on - before).alias("change"))
+                visits = visits.withColumnRenamed("target", "node")
+            visits, change = passes.advance(visits, F.max("change"))
+        score = F.col("visits") / visits.select(F.sum("visits")).scalar()
+        return materialize(visits.select("node", score.alias("score")))

@@ -5,12 +5,14 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from flightloom.network.connections import reachable_from, timetable
 from flightloom.network.rotations import delay_chains
 from flightloom.network.routes import airport_rank
-from flightloom.operators.graph import page_rank, shortest_hops
+from flightloom.operators.graph import Passes, page_rank, shortest_hops
 from flightloom.plans.cleaning import Staging
+from flightloom.sources.files import Folder
 from flightloom.specs import spec_sql
 from tests.builders import frame, record, small_tables, tuples, write_tables
 from tests.compare import assert_same_result, run_sql
@@ -27,6 +29,18 @@ def exact_page_rank(edges: list[tuple]) -> dict:
     return dict(zip(nodes, np.linalg.matrix_power(steps, 1000)[0]))
 
 
+def test_only_the_latest_pass_stays_on_disk(spark):
+    files = []
+    with Passes() as passes:
+        rows = spark.range(3)
+        for step in range(3):
+            rows, highest = passes.advance(rows.selectExpr("id + 1 AS id"), F.max("id"))
+            files.append(rows.inputFiles()[0].rsplit("/", 1))
+            assert highest == step + 3
+            assert [Folder(spark, folder).exists(name) for folder, name in files] == [False] * step + [True]
+    assert not any(Folder(spark, folder).exists(name) for folder, name in files)
+
+
 def test_hops_have_no_upper_limit_and_ignore_cycles(spark):
     ring = [(node, (node + 1) % 30) for node in range(30)]
     hops = shortest_hops(frame(spark, "source int, target int", [*ring, *ring, (3, 3)]))
