@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightloom.llm.frames import named
-from flightloom.llm.task_files import Row, TaskFolder, map_rows
+from flightloom.llm.task_files import Row, TaskFolder, deal_places, map_rows
 from flightloom.llm.urls import reversed_host, url_key
 from flightloom.sources.files import Folder
 
@@ -76,8 +76,7 @@ class CaptureIndex:
         ranges = ranges.distinct().repartitionByRange("low").sortWithinPartitions("low")
         find_blocks = partial(_find_blocks, self.folder.uri, parts)
         blocks = map_rows(ranges, find_blocks, "file string, offset long, length long, low string, high string")
-        blocks = blocks.repartition("file", "offset").sortWithinPartitions("file", "offset")
-        return map_rows(blocks, partial(_read_blocks, self.folder.uri), CAPTURE)
+        return map_rows(deal_places(blocks), partial(_read_blocks, self.folder.uri), CAPTURE)
 
 
 def _write_part(uri: str, block_lines: int, captures: Iterator[Row]) -> Iterator[Row]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 import zlib
@@ -13,15 +14,20 @@ from typing import Any
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from flightloom.session import materialize
+
 Row = dict[str, Any]
 
 _GZIP = 31
 _BATCH_ROWS, _BATCH_BYTES = 2048, 4 << 20
 # Members this close together are fetched in one request, up to a size.
 _GAP_BYTES, _READ_BYTES = 64 << 10, 4 << 20
+# Members that begin in the same stretch of a file are read by one task.
+_STRETCH_BITS, _TASK_BYTES = 18, 32 << 20
 
 
 class TaskFolder:
@@ -69,6 +75,18 @@ class MemberWriter:
         return {"file": self.name, "offset": offset, "length": self.size - offset}
 
 
+def deal_places(places: DataFrame) -> DataFrame:
+    """Spread rows with a `file` and an `offset` over tasks, each in the order that `read_members` needs.
+
+    Spark would size the tasks by these rows, which are tiny beside what they point to. So the number of tasks
+    follows the stretches of the files that have to be read.
+    """
+    places, stretch = materialize(places), F.xxhash64("file", F.shiftright("offset", _STRETCH_BITS))
+    touched_bytes = places.select(F.approx_count_distinct(stretch)).first()[0] << _STRETCH_BITS
+    tasks = max(places.sparkSession.sparkContext.defaultParallelism, math.ceil(touched_bytes / _TASK_BYTES))
+    return places.repartition(tasks, stretch).sortWithinPartitions("file", "offset")
+
+
 def map_rows(rows: DataFrame, transform: Callable[[Iterator[Row]], Iterable[Row]], schema: str) -> DataFrame:
     """Stream the rows of each partition through a generator, in Arrow batches both ways."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from flightloom.llm.capture_index import CAPTURE, CaptureIndex
 from flightloom.llm.frames import Workspace, named, text_of
-from flightloom.llm.task_files import Row, TaskFolder, map_rows
+from flightloom.llm.task_files import Row, TaskFolder, deal_places, map_rows
 from flightloom.llm.urls import url_key
 from flightloom.session import materialize
 
@@ -86,9 +86,8 @@ class WebArchive:
 
         A revisit has no `payload`, but the size and digest of the full one and the page that it `refers_to`.
         """
-        places = captures.select("url", "file", "offset", "length").repartition("file", F.shiftright("offset", 20))
-        read = partial(_read_records, self.index.folder.uri)
-        return map_rows(places.sortWithinPartitions("file", "offset"), read, RECORD)
+        places = deal_places(captures.select("url", "file", "offset", "length"))
+        return map_rows(places, partial(_read_records, self.index.folder.uri), RECORD)
 
     def fetch_pages(self, captures: DataFrame) -> DataFrame:
         """`page_id`, `url` and `html` of each capture. A revisit takes its HTML from the response it refers to."""

@@ -13,6 +13,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from flightloom.llm.task_files import deal_places
 from flightloom.llm.urls import url_key
 from flightloom.llm.warc import WebArchive
 from tests.llm.corpus import cluttered, ordered, prose, table, tuples
@@ -89,6 +90,13 @@ def test_a_lookup_reads_only_the_blocks_that_can_match(spark, location, tmp_path
     assert tuples(in_domain, "url") == ordered((PAGES[i][1],) for i in (120, 125, 127))
 
 
+def test_reading_tasks_follow_the_size_of_the_records_not_of_their_places(spark):
+    places = spark.range(8192).select(F.lit("one large file").alias("file"), (F.col("id") * 2**18).alias("offset"))
+    tasks = deal_places(places).groupBy(F.spark_partition_id()).agg(F.collect_list("offset")).collect()
+    assert sum(len(offsets) for _, offsets in tasks) == 8192
+    assert all(offsets == sorted(offsets) and len(offsets) * 2**18 < 64 * 2**20 for _, offsets in tasks)
+
+
 def test_url_keys(spark):
     keys = {
         "https://user@WWW.Blog.Example.com.:443/A?b=2&a=1#top": "com,example,blog)/a?a=1&b=2",
