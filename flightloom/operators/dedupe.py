@@ -1,7 +1,8 @@
 """Finding and removing repeated rows. Null keys are equal to each other.
 
 Every operator reduces each task's rows before the shuffle, so a key that holds a third of the table
-sends one row per task, not all its copies, to the task that decides it.
+sends one row per task, not all its copies, to the task that decides it. Wide rows pass a join before that, where
+Spark splits such a key over many tasks.
 """
 
 from __future__ import annotations
@@ -21,12 +22,21 @@ def dedupe_keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def collapse_copies(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+def collapse_copies(rows: DataFrame, keys: Sequence[str], position: str, wide: bool = False) -> DataFrame:
     """The row with the lowest unique `position` of each key, and in `copies` how many rows had that key.
 
     Each column is its own aggregate, so Spark drops those that nobody reads. If only numbers remain
-    it needs no sort, which makes this faster than `dedupe_keep_first` for all but wide rows.
+    it needs no sort, which makes this faster than `dedupe_keep_first`.
+
+    Sorting all of a task's rows fills its memory if they are `wide`. They are then read twice: the keys' hashes are
+    counted first, and only rows that share a hash are compared. The others have no copy, and no task holds them.
     """
+    if wide:
+        counts = rows.groupBy(F.xxhash64(*keys).alias("_hash")).count()
+        repeated = counts.where(F.col("count") > 1).select("_hash").hint("shuffle_hash")
+        same_hash = F.xxhash64(*keys) == F.col("_hash")
+        single = rows.join(repeated, same_hash, "left_anti").withColumn("copies", F.lit(1).cast("bigint"))
+        return collapse_copies(rows.join(repeated, same_hash, "left_semi"), keys, position).unionByName(single)
     firsts = (F.expr(f"min_by(`{name}`, `{position}`) AS `{name}`") for name in rows.columns if name not in keys)
     return rows.groupBy(*keys).agg(*firsts, F.count("*").alias("copies"))
 

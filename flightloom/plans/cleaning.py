@@ -96,9 +96,9 @@ def flight_date() -> Column:
     return assemble_date(*map(F.col, DATE_PARTS))
 
 
-def first_records(flights: DataFrame) -> DataFrame:
+def first_records(flights: DataFrame, wide: bool = False) -> DataFrame:
     """The earliest record of each flight and its number of `copies`, however far apart they lie."""
-    return collapse_copies(flights, NATURAL_KEY, "src_seq")
+    return collapse_copies(flights, NATURAL_KEY, "src_seq", wide)
 
 
 def screen(records: DataFrame, lists: CodeLists) -> DataFrame:

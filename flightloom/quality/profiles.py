@@ -39,7 +39,7 @@ def dedupe_flights(spark: SparkSession, location: str) -> DataFrame:
     """The first record of each flight, unchanged, with the number of `copies` that were staged."""
     # All the columns are wanted, and they move faster as one value than as two dozen.
     details = F.struct(*(name for name in FLIGHT_RECORD.columns if name not in NATURAL_KEY)).alias("details")
-    first = first_records(scan_table(spark, location, FLIGHTS).select("src_seq", *NATURAL_KEY, details))
+    first = first_records(scan_table(spark, location, FLIGHTS).select("src_seq", *NATURAL_KEY, details), wide=True)
     return first.select("*", "details.*").select(*FLIGHTS.columns, "copies")
 
 

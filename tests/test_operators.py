@@ -141,3 +141,15 @@ def test_stratified_sample_draws_the_lowest_tickets_of_each_stratum(spark):
 
     assert tuples(stratified_sample(rows.repartition(3), ["stratum"], "id", one_in=50, seed=3)) == sample
     assert tuples(stratified_sample(rows, ["stratum"], "id", one_in=50, seed=4)) != sample
+
+
+def test_wide_rows_collapse_by_their_keys_even_where_hashes_agree(spark):
+    # A hash skips nulls, so these first two keys share one.
+    records = [("k", None, 1, "a"), (None, "k", 2, "b"), ("k", "k", 9, "c"), ("k", "k", 3, None), ("K", "k", 4, "d")]
+    rows = frame(spark, "one string, other string, position bigint, value string", records).repartition(3)
+    assert tuples(dedupe.collapse_copies(rows, ["one", "other"], "position", wide=True)) == [
+        (None, "k", 2, "b", 1),
+        ("K", "k", 4, "d", 1),
+        ("k", None, 1, "a", 1),
+        ("k", "k", 3, None, 2),
+    ]

@@ -72,6 +72,12 @@ def test_copies_are_reduced_before_the_shuffle(spark, small_dir):
     assert re.search(r"row_number\(\), 1, Partial", plan_of(dedupe_keep_first(copies, ["key"], ["id"])))
 
 
+def test_whole_flights_are_sorted_only_if_they_may_have_a_copy(spark, small_dir):
+    plan = plan_of(REPORTS["dedupe_flights"](spark, small_dir))
+    sorted_inputs = re.findall(r"- Sort \(\d+\)\n[ :]*\+- (\w+(?: Left\w+)?)", plan)
+    assert sorted_inputs == ["Exchange", "ShuffledHashJoin LeftSemi"]
+
+
 def test_dimensions_beyond_the_size_limit_are_not_broadcast(spark, small_dir):
     expected = tuples(REPORTS["state_flows"](spark, small_dir))
     with session_settings(spark, LARGE_INPUT):
