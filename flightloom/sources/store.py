@@ -131,7 +131,7 @@ class Draft(Version):
         """Add rows, matching columns by name and applying declared defaults."""
         folder = f"{table.name}/write={self._new_write()}"
         rows = conform_types(rows, table)
-        if table.partition_by:
+        if table.cluster_by or table.partition_by:
             # Rebalancing splits a large cluster over many tasks and merges small ones, without sampling the rows.
             rows = rows.hint("rebalance", *(table.cluster_by or table.partition_by))
         writer = _in_order(rows, table, table.partition_by).write

@@ -82,6 +82,7 @@ FLIGHTS = Table(
     "flights",
     (Field("src_seq", "bigint", required=True), *FLIGHT_RECORD.fields),
     primary_key=("src_seq",),
+    cluster_by=DATE_PARTS,
     sort_by=(*DATE_PARTS, "airline_code"),
     interleave=("origin_airport", "destination_airport"),
 )

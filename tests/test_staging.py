@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
-from flightloom.plans.staging import AIRLINE_FILES, FLIGHT_FILES, assign_files, load_staging, staging_counts
+from flightloom.plans.staging import (
+    AIRLINE_FILES,
+    FLIGHT_FILES,
+    assign_files,
+    import_flights,
+    load_staging,
+    staging_counts,
+)
+from flightloom.sources.store import FILE, TableStore
 from flightloom.tables import AIRLINES, FLIGHTS, REJECTED_LINES
-from tests.builders import FLIGHT_HEADER, csv_line, record, tuples
+from tests.builders import FLIGHT_HEADER, csv_line, frame, record, tuples
+from tests.plans import session_settings
 
 
 def test_staging_a_source_again_replaces_its_rows_and_rejects_and_no_others(spark, tmp_path):
@@ -36,3 +45,13 @@ def test_every_csv_file_is_staged_or_reported_and_no_backup_is_loaded(spark, tmp
 
     assert assign_files(names, {FLIGHT_FILES: "flights*"})[FLIGHT_FILES] == names[1:3]
     assert "2015_02.csv" in caplog.text
+
+
+def test_one_large_split_of_flights_is_sorted_by_many_tasks(spark, tmp_path):
+    records = [record(src_seq=i, month=i % 12 + 1, day=i % 25 + 1, flight_number=i) for i in range(3000)]
+    flights = frame(spark, FLIGHTS, records).coalesce(1)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        version = import_flights(flights, TableStore(spark, str(tmp_path)))
+    files = version.scan_table(FLIGHTS, with_file=True).groupBy(FILE).count()
+    assert max(rows for _, rows in files.collect()) < len(records) / 4
+    assert tuples(version.scan_table(FLIGHTS)) == tuples(flights)
