@@ -1,4 +1,4 @@
-"""Table profiles, each taken in one scan whatever the number of columns."""
+"""Table profiles. Those of single columns take one scan, whatever the number of columns."""
 
 from __future__ import annotations
 
@@ -68,14 +68,21 @@ def dependency_profile(rows: DataFrame, attributes: Mapping[str, Column]) -> Dat
 
     Only rows in which neither is null are compared. `violating_rows` is the fewest to remove so that no value of
     the determinant has two of the dependent. Each pair of values is counted once, and serves both directions.
+
+    Each pair of attributes is read by tasks of its own, which take only its columns and hold at most one count
+    per row, however many attributes there are. So `rows` is read once per pair; materialize it if it is costly.
     """
     names = list(attributes)
-    pairs = [F.struct(F.lit(i), F.lit(j), names[i], names[j]) for i, j in combinations(range(len(names)), 2)]
-    pair_type = "struct<one: int, other: int, value: string, other_value: string>"
-    cells = rows.select(*(value.alias(name) for name, value in attributes.items()))
-    cells = cells.select(F.inline(F.array(*(pair.cast(pair_type) for pair in pairs)))).dropna()
+
+    def cells_of(one: int, other: int) -> DataFrame:
+        pair = rows.select(F.lit(one), F.lit(other), *(attributes[names[i]].cast("string") for i in (one, other)))
+        return pair.toDF("one", "other", "value", "other_value")
+
+    cells = union_all(cells_of(*pair) for pair in combinations(range(len(names)), 2))
+    # A filter on nulls would be pushed below the attributes, and compute them twice.
+    counts = cells.groupBy(cells.columns).agg(F.expr("count(value, other_value) AS count")).where("count > 0")
     directions = "stack(2, one, other, value, other, one, other_value) AS (one, other, value)"
-    directed = cells.groupBy(cells.columns).count().selectExpr(directions, "count")
+    directed = counts.selectExpr(directions, "count")
     values = directed.groupBy("one", "other", "value").agg(F.sum("count").alias("rows"), F.max("count").alias("most"))
 
     # A row without counts keeps a pair in the result when nothing can be compared.
