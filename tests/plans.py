@@ -7,6 +7,7 @@ from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from types import SimpleNamespace
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -39,7 +40,14 @@ def watched_work(spark: SparkSession) -> Iterator[SimpleNamespace]:
     latest = as_list(queries.executionsList(max(0, queries.executionsCount() - 100), 100))
     executed = [query for query in latest if query.submissionTime() >= started]
     ids = {stage for query in executed for stage in as_list(query.stages())}
-    stages = [context.statusStore().lastStageAttempt(stage) for stage in ids]
+    stages = []
+    for stage in ids:
+        try:
+            stages.append(context.statusStore().lastStageAttempt(stage))
+        except Py4JJavaError as error:
+            # A long session forgets its skipped stages first, even recent ones. They moved no records.
+            if error.java_exception.getClass().getSimpleName() != "NoSuchElementException":
+                raise
     work.plans = [query.physicalPlanDescription() for query in executed]
     work.shuffled_records = sum(stage.shuffleWriteRecords() for stage in stages)
     work.read_records = sum(stage.inputRecords() for stage in stages)
