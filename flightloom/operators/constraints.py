@@ -93,8 +93,8 @@ def count_violations(table: Table, rows: DataFrame, parents: Mapping[str, DataFr
     """One row per declared constraint: `table_name`, `rule`, `column_name`, `violations`, `rows_checked`.
 
     `parents` holds, by name, the tables that foreign keys point to. Row rules and foreign keys share
-    one scan. So does a lone `bigint` key, whose values are counted in a bitmap per block of ids before
-    anything is shuffled. Other unique keys take another scan, and only their own columns are shuffled.
+    one scan. Unique keys take another, of only their own columns. The values of a lone `bigint` key are
+    counted in a bitmap per block of ids before anything is shuffled.
     """
     linked = rows
     row_counts = {(rule.name, rule.column): f"count_if({rule.broken})" for rule in declared_rules(table)}
@@ -113,11 +113,10 @@ def count_violations(table: Table, rows: DataFrame, parents: Mapping[str, DataFr
     if [field.type for key in table.unique_keys for field in table.pick(*key)] == ["bigint"]:
         ((name,),) = table.unique_keys
         distinct = f"bitmap_count(bitmap_construct_agg(`{name}` & {2**_BITMAP_BITS - 1}))"
-        row_counts["unique", name] = f"count(`{name}`) - {distinct}"
-        counts = [F.expr(count).alias(f"_{place}") for place, count in enumerate(["count(*)", *row_counts.values()])]
-        blocks = linked.groupBy(F.shiftright(name, _BITMAP_BITS)).agg(*counts)
-        rows_checked, *sums = (f"coalesce(sum(_{place}), 0)" for place in range(len(counts)))
-        return tally(blocks, dict(zip(row_counts, sums)), rows_checked)
+        figures = F.count("*").alias("_rows"), F.expr(f"count(`{name}`) - {distinct} AS _surplus")
+        blocks = rows.groupBy(F.shiftright(name, _BITMAP_BITS)).agg(*figures)
+        unique = tally(blocks, {("unique", name): "coalesce(sum(_surplus), 0)"}, "coalesce(sum(_rows), 0)")
+        return tally(linked, row_counts).unionByName(unique) if row_counts else unique
 
     key_counts = {}
     for key in table.unique_keys:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +44,22 @@ log = logging.getLogger(__name__)
 _REPORT_COLUMNS = list(dict.fromkeys(("report_id", "reported_at", *FACT_SOURCE, *FACT_KEY)))
 
 
+class FactChanges(NamedTuple):
+    """Changes not yet written: the id and file of each fact that goes, the facts that come, and their flights."""
+
+    outgoing: DataFrame
+    incoming: DataFrame
+    flights: DataFrame
+
+    def then(self, later: FactChanges) -> FactChanges:
+        """Both changes as one. A fact that comes with these and goes with the `later` ones never had a file."""
+        return FactChanges(
+            self.outgoing.unionByName(later.outgoing.where(F.col(FILE).isNotNull())),
+            self.incoming.join(later.outgoing, "flight_id", "left_anti").unionByName(later.incoming),
+            self.flights.unionByName(later.flights, allowMissingColumns=True),
+        )
+
+
 def append_new_flights(feed: DataFrame, warehouse: TableStore) -> Version:
     """Add the reported flights that the star lacks, each from its first usable report."""
     draft = warehouse.draft()
@@ -65,34 +82,36 @@ def merge_flight_corrections(feed: DataFrame, warehouse: TableStore) -> Version:
     return draft.publish()
 
 
-def merge_reports(draft: Draft, feed: DataFrame) -> None:
-    """What `merge_flight_corrections` does, within a draft."""
-    with _matched_to_facts(draft, latest_reports(_admit_reports(draft, feed))) as (reports, unknown):
-        changes = reports.where(F.col("_stored.report_id").isNull() | (report_version() > F.col("_stored")))
-        updates = changes.where(F.col("flight_id").isNotNull())
-        draft.replace_rows(FACT_FLIGHTS, outgoing=updates, incoming=_facts_from(draft, changes, unknown, "report_id"))
+def merge_reports(draft: Draft, feed: DataFrame, pending: FactChanges | None = None) -> None:
+    """What `merge_flight_corrections` does, within a draft. `pending` changes come first, and are written with it."""
+    with _matched_to_facts(draft, latest_reports(_admit_reports(draft, feed)), pending) as (reports, unknown):
+        newer = reports.where(F.col("_stored.report_id").isNull() | (report_version() > F.col("_stored")))
+        updated = newer.where(F.col("flight_id").isNotNull()).select("flight_id", FILE)
+        changes = FactChanges(updated, _facts_from(draft, newer, unknown, "report_id"), newer)
         draft.advance(ROWS_READ, unknown)
-        _settle(draft, changes)
+        _write_changes(draft, pending.then(changes) if pending else changes)
 
 
-def merge_staged_flights(draft: Draft, records: DataFrame) -> None:
+def merge_staged_flights(draft: Draft, records: DataFrame, feed: DataFrame | None = None) -> None:
     """Load more staged records, so that the star is as if they had been there from the start.
 
     A record counts if it lies earlier in the source than the one that its flight has so far. It then takes that
     one's place among the facts or the excluded flights, but never overwrites what a report has said.
+
+    A `feed` that came with the records is merged after them, and the facts are rewritten once for both.
     """
     first = cleaning.first_records(records.select("src_seq", *FACT_SOURCE))
     screened = cleaning.fill_operated(screen(first, CodeLists.of_warehouse(draft)))
     add_dates(draft, records)
-    with totalled_table(screened, records=F.sum("copies")) as (arrived, totals):
+    with totalled_table(screened, records=F.sum("copies"), sound=F.count_if(F.isnull("reason"))) as (arrived, totals):
         draft.advance(ROWS_READ, totals["records"])
-        excluded = join_on_key(draft.scan_table(EXCLUDED_FLIGHTS, with_file=True), arrived, NATURAL_KEY, "left_semi")
-        facts = _facts_for(draft, arrived)
-        for name, stored, key in (("_fact", facts, FACT_KEY), ("_excluded", excluded, NATURAL_KEY)):
-            arrived = join_on_key(arrived, stored.select(*key, F.struct("*").alias(name)), key, "left")
-        earlier = arrived.where("coalesce(src_seq < least(_fact.src_seq, _excluded.src_seq), true)")
-        with totalled_table(earlier, unknown=F.expr("count_if(reason IS NULL AND _fact IS NULL)")) as (winners, totals):
-            _replace_first_records(draft, winners, totals["unknown"])
+        with _earlier_records(draft, arrived, totals["sound"]) as (contested, fresh, unknown):
+            changes = _replace_first_records(draft, contested, fresh, unknown)
+            if feed is None:
+                _write_changes(draft, changes)
+            else:
+                with temporary_table(changes.incoming) as incoming:
+                    merge_reports(draft, feed, changes._replace(incoming=incoming))
 
 
 def fact_origin() -> Column:
@@ -158,50 +177,87 @@ def _admit_reports(draft: Draft, feed: DataFrame) -> DataFrame:
     return usable
 
 
-def _facts_for(draft: Draft, flights: DataFrame) -> DataFrame:
-    """The stored facts of the flights in a temporary table, with their files.
+def _flight_hash() -> Column:
+    """A number that all facts and screened records of one flight share. Joins sort it much faster than the key."""
+    return F.xxhash64(*(F.col(field.name).cast(field.type) for field in FACT_FLIGHTS.pick(*FACT_KEY)))
+
+
+def _sift(rows: DataFrame, flights: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows that may belong to one of `flights`, or with "left_anti" those that can't. Only keys prove a match."""
+    return rows.join(flights.select(_flight_hash().alias("_hash")), _flight_hash() == F.col("_hash"), how)
+
+
+def _facts_for(draft: Draft, flights: DataFrame, pending: FactChanges | None = None) -> DataFrame:
+    """The facts that may belong to the flights in a temporary table, with their files, after any `pending` changes.
 
     Spark knows that table's size. A small delivery is broadcast and the stored facts are only scanned;
     a large one is joined by shuffle.
     """
-    stored = draft.scan_dates(FACT_FLIGHTS, dates_of(flights), with_file=True)
-    return join_on_key(stored, flights.select(*FACT_KEY), FACT_KEY, "left_semi")
+    facts = _sift(draft.scan_dates(FACT_FLIGHTS, dates_of(flights), with_file=True), flights)
+    if not pending:
+        return facts
+    staying = facts.join(pending.outgoing, "flight_id", "left_anti")
+    return staying.unionByName(_sift(pending.incoming, flights), allowMissingColumns=True)
 
 
 @contextmanager
-def _matched_to_facts(draft: Draft, one_per_flight: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+def _matched_to_facts(
+    draft: Draft, one_per_flight: DataFrame, pending: FactChanges | None = None
+) -> Iterator[tuple[DataFrame, int]]:
     """Reports, each with the `flight_id`, `src_seq`, file and `_stored` version of its fact, and how many have none."""
     with temporary_table(one_per_flight) as reports:
         lineage = "flight_id", "src_seq", FILE, report_version().alias("_stored")
-        matched = join_on_key(reports, _facts_for(draft, reports).select(*FACT_KEY, *lineage), FACT_KEY, "left")
+        facts = _facts_for(draft, reports, pending).select(*FACT_KEY, *lineage)
+        matched = join_on_key(reports, facts, FACT_KEY, "left")
         with totalled_table(matched, unknown=F.count_if(F.col("flight_id").isNull())) as (table, totals):
             yield table, totals["unknown"]
 
 
-def _replace_first_records(draft: Draft, winners: DataFrame, unknown: int) -> None:
-    """Put records in the place of the `_fact` or the `_excluded` row, if any, that their flight had."""
+@contextmanager
+def _earlier_records(draft: Draft, arrived: DataFrame, sound: int) -> Iterator[tuple[DataFrame, DataFrame, int]]:
+    """The records that no stored one precedes, in two parts, and how many of the `sound` ones need a new id.
+
+    The first part has the `_fact` and the `_excluded` row, if any, of each flight. The second has flights that
+    the star has never seen, which are neither joined by key nor written again.
+    """
+    excluded = screen(draft.scan_table(EXCLUDED_FLIGHTS, with_file=True), CodeLists.of_warehouse(draft))
+    excluded = _sift(excluded, arrived).select(*FACT_KEY, F.struct(*NATURAL_KEY, "src_seq", FILE).alias("_excluded"))
+    facts = _facts_for(draft, arrived).select(*FACT_KEY, F.struct("*").alias("_fact"))
+    with temporary_table(facts.unionByName(excluded, allowMissingColumns=True)) as stored:
+        met = _sift(arrived, stored)
+        for name, key in (("_fact", FACT_KEY), ("_excluded", NATURAL_KEY)):
+            rivals = stored.where(F.col(name).isNotNull()).select(*(f"{name}.{part}" for part in key), name)
+            met = join_on_key(met, rivals, key, "left")
+        is_earlier = "coalesce(src_seq < least(_fact.src_seq, _excluded.src_seq), true)"
+        unnumbered = F.expr(f"count_if(reason IS NULL AND NOT (_fact IS NULL AND {is_earlier}))")
+        with totalled_table(met, unnumbered=unnumbered) as (contested, totals):
+            yield contested.where(is_earlier), _sift(arrived, stored, "left_anti"), sound - totals["unnumbered"]
+
+
+def _replace_first_records(draft: Draft, contested: DataFrame, fresh: DataFrame, unknown: int) -> FactChanges:
+    """Put records in the place of the `_fact` or the `_excluded` row, if any, that their flight had.
+
+    The excluded flights are written, and the changes to the facts are returned.
+    """
+    winners = contested.unionByName(fresh, allowMissingColumns=True)
     passes, reported = F.col("reason").isNull(), F.col("_fact.report_id").isNotNull()
     loaded = winners.where(passes & ~reported).withColumn("flight_id", F.col("_fact.flight_id"))
     retraced = F.col("_fact").withField("src_seq", F.when(passes, F.col("src_seq")))
-    kept = winners.where(reported).select(retraced.alias("fact")).select("fact.*").drop(FILE)
-    incoming = conform_types(_facts_from(draft, loaded, unknown, "src_seq"), FACT_FLIGHTS).unionByName(kept)
+    kept = contested.where(reported).select(retraced.alias("fact")).select("fact.*").drop(FILE)
+    incoming = _facts_from(draft, loaded, unknown, "src_seq").unionByName(kept)
 
     def displaced(name: str) -> DataFrame:
-        return winners.where(F.col(name).isNotNull()).select(f"{name}.*")
+        return contested.where(F.col(name).isNotNull()).select(f"{name}.*")
 
-    run_together(
-        draft.spark,
-        lambda: draft.replace_rows(FACT_FLIGHTS, outgoing=displaced("_fact"), incoming=incoming),
-        lambda: draft.replace_rows(EXCLUDED_FLIGHTS, outgoing=displaced("_excluded"), incoming=winners.where(~passes)),
-    )
-    _settle(draft, winners)
+    draft.replace_rows(EXCLUDED_FLIGHTS, outgoing=displaced("_excluded"), incoming=winners.where(~passes))
+    return FactChanges(displaced("_fact").select("flight_id", FILE), incoming, winners)
 
 
 def _facts_from(draft: Draft, matched: DataFrame, unknown: int, position: str) -> DataFrame:
     """The facts for matched flights. A known one keeps its id, and the `unknown` others take the next ids."""
     is_new = F.col("flight_id").isNull()
     numbered = _number_facts(draft, matched.where(is_new), unknown, position)
-    return as_facts(draft, matched.where(~is_new).unionByName(numbered))
+    return conform_types(as_facts(draft, matched.where(~is_new).unionByName(numbered)), FACT_FLIGHTS)
 
 
 def _number_facts(draft: Draft, flights: DataFrame, count: int, position: str) -> DataFrame:
@@ -209,6 +265,11 @@ def _number_facts(draft: Draft, flights: DataFrame, count: int, position: str) -
     return assign_fact_keys(flights, position, "flight_id", after=draft.advance(LAST_FLIGHT_ID, count))
 
 
+def _write_changes(draft: Draft, changes: FactChanges) -> None:
+    draft.replace_rows(FACT_FLIGHTS, changes.outgoing, changes.incoming)
+    _settle(draft, changes.flights)
+
+
 def _settle(draft: Draft, changed_facts: DataFrame) -> None:
     """Check what was written, and bring the daily summary in step if there is one."""
     steps = [lambda: enforce_on_written(draft, [DIM_DATE, FACT_FLIGHTS])]

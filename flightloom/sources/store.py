@@ -38,6 +38,15 @@ Partition = tuple[int | str, ...]
 # The column that says which file a stored row lies in.
 FILE = "_file"
 
+# Shifts and masks that move the 32 bits of a number apart, until each has a free bit beside it.
+_BIT_SPACING = {
+    16: 0x0000FFFF0000FFFF,
+    8: 0x00FF00FF00FF00FF,
+    4: 0x0F0F0F0F0F0F0F0F,
+    2: 0x3333333333333333,
+    1: 0x5555555555555555,
+}
+
 
 def scan_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
     """Read a table that was published at `location`, or delivered there as `<name>.parquet`."""
@@ -287,13 +296,16 @@ def _in_order(rows: DataFrame, table: Table, folders: Sequence[str]) -> DataFram
     if not table.interleave:
         return rows.sortWithinPartitions(*folders, *table.sort_by) if table.sort_by else rows
 
-    def spaced_bits(field: Field) -> str:
-        digits = f"rpad(hex(`{field.name}`), 6, '0')" if field.type == "string" else f"hex(`{field.name}`)"
-        # Reading binary digits in base 4 leaves a free bit beside each.
-        return f"try_cast(conv(conv({digits}, 16, 2), 4, 10) AS BIGINT)"
+    def number(field: Field) -> Column:
+        name = f"`{field.name}`"
+        value = f"conv(rpad(hex({name}), 6, '0'), 16, 10)" if field.type == "string" else name
+        return F.expr(f"CAST({value} AS BIGINT) & {2**32 - 1}")
 
-    one, other = map(spaced_bits, table.pick(*table.interleave))
-    rows = rows.withColumn("_curve", F.expr(f"shiftleft({one}, 1) | {other}"))
+    halves = dict(zip(("_one", "_other"), map(number, table.pick(*table.interleave)), strict=True))
+    rows = rows.withColumns(halves)
+    for shift, mask in _BIT_SPACING.items():
+        rows = rows.withColumns({half: F.expr(f"({half} | shiftleft({half}, {shift})) & {mask}") for half in halves})
+    rows = rows.withColumn("_curve", F.expr("shiftleft(_one, 1) | _other")).drop(*halves)
     return rows.sortWithinPartitions(*folders, *table.sort_by, "_curve").drop("_curve")
 
 

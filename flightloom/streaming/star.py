@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightloom.plans.incremental import merge_reports, merge_staged_flights
+from flightloom.session import temporary_table
 from flightloom.sources.store import Draft, TableStore
 from flightloom.streaming.runner import publish_batches
 from flightloom.tables import FACT_SOURCE, FLIGHT_FEED
@@ -25,8 +26,12 @@ def start_star_load(
 
 
 def _load_batch(draft: Draft, batch: DataFrame) -> None:
-    records, reports = batch.select(F.count("src_seq"), F.count("report_id")).first()
-    if records:
-        merge_staged_flights(draft, batch.where(F.col("src_seq").isNotNull()))
-    if reports:
-        merge_reports(draft, batch.where(F.col("report_id").isNotNull()).select(FLIGHT_FEED.columns))
+    # No filter reaches a batch's sources, so each use of it reads both streams. The reports are taken out once.
+    seen = Observation()
+    counted = batch.observe(seen, F.count("src_seq").alias("records"), F.count("report_id").alias("reports"))
+    with temporary_table(counted.where(F.col("report_id").isNotNull()).select(FLIGHT_FEED.columns)) as feed:
+        records, reports = map(seen.get.get, ("records", "reports"))
+        if records:
+            merge_staged_flights(draft, batch.where(F.col("src_seq").isNotNull()), feed if reports else None)
+        elif reports:
+            merge_reports(draft, feed)

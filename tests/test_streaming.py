@@ -118,6 +118,34 @@ def test_reports_read_a_streamed_star_and_a_correction_rewrites_one_file(spark,
     assert tuples(store.latest().scan_table(EXCLUDED_FLIGHTS), "src_seq") == [(0,), (9,), (11,)]
 
 
+def test_a_batch_of_records_and_reports_writes_the_facts_once(spark, small_dir, tmp_path):
+    staging, store = Staging.read(spark, small_dir), TableStore(spark, str(tmp_path / "warehouse"))
+    create_empty_star(staging.airlines, staging.airports, store)
+
+    def deliver(flights: list, feed: list) -> list[tuple]:
+        for table, rows in ((FLIGHTS, flights), (FLIGHT_FEED, feed)):
+            frame(spark, table, rows).write.mode("append").parquet(str(tmp_path / table.name))
+        streams = (stream_parquet(spark, str(tmp_path / table.name), table) for table in (FLIGHTS, FLIGHT_FEED))
+        start_star_load(*streams, store).awaitTermination()
+        return tuples(store.latest().scan_table(FACT_FLIGHTS), "flight_id", "flight_number", "src_seq", "report_id")
+
+    def records(*positions: int, **values) -> list[dict]:
+        return [record(src_seq=position, flight_number=position % 10, **values) for position in positions]
+
+    def feed(*numbers: int) -> list[dict]:
+        return [report(number, flight_number=number) for number in numbers]
+
+    loaded = deliver([*records(51, 52, 53, 54), *records(59, origin_airport="X")], feed(1, 5))
+    assert loaded == [(1, 1, 51, 1), (2, 2, 52, None), (3, 3, 53, None), (4, 4, 54, None), (5, 5, None, 5)]
+
+    # Flight 4 loses its fact to a broken record and gets a new one by a report. The two flights 9 differ.
+    later = [*records(12, 63, 65, 66), *records(14, cancelled=2), *records(19, origin_airport="Y")]
+    merged = deliver(later, feed(2, 3, 4))
+    assert merged == [(1, 1, 51, 1), (2, 2, 12, 2), (3, 3, 53, 3), (5, 5, 65, 5), (6, 6, 66, None), (7, 4, None, 4)]
+    assert tuples(store.latest().scan_table(EXCLUDED_FLIGHTS), "src_seq") == [(14,), (19,), (59,)]
+    assert len(store.root.glob(f"{FACT_FLIGHTS.name}/write=*")) == 2
+
+
 def test_the_monitor_counts_a_report_once_however_late_its_copy(deliver, lists):
     start = partial(monitors.start_code_mismatch_monitor, lists=lists)
     old = report(1, hour=23, origin_airport=None)
